@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from railtally.errors import EmptyResultError
 from railtally.operators import deliveries, trips
 from railtally.operators.announcements import days_before, days_in, on_days
+from railtally.operators.history import with_day_file_name
 from railtally.runtime import cached, checkpoint
+from railtally.sources.day_files import write_day_files
 from railtally.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -70,6 +72,13 @@ def build_days(
     return report
 
 
+def publish_day_files(built: Sequence[BuiltDay], store: Store) -> int:
+    """Write the stored trips of each built day as its day file, for the history, and return their number."""
+    stored = store.daily_trips.read(day.ingest_date for day in built if day.trips)
+    write_day_files(with_day_file_name(stored), store.day_files_path)
+    return stored.count()
+
+
 def mirror_days(built: DataFrame, store: Store, days: Sequence[date]) -> None:
     """Make these days hold exactly the `built` trips, so that a day which has lost them all is emptied."""
     store.daily_trips.replace(built)

@@ -1,5 +1,6 @@
 """Keeping the trip history: consolidated whole, merged date by date, or rebuilt from raw days."""
 
+import json
 import logging
 from datetime import date
 from itertools import batched
@@ -41,7 +42,7 @@ def _replace_history(filed: DataFrame, store: Store) -> Consolidation:
 def consolidate(store: Store) -> Consolidation:
     """Replace the history with the most complete row per train and date among the store's day files."""
     day_files = read_day_files(store.spark, store.day_files_path)
-    return _replace_history(day_files.trips, store)._replace(unreadable_files=tuple(day_files.unreadable))
+    return _replace_history(day_files.rows, store)._replace(unreadable_files=tuple(day_files.unreadable))
 
 
 def merge_day_files(filed: DataFrame, store: Store) -> list[date]:
@@ -61,15 +62,14 @@ def backfill(
 
     Finished days are noted after each job, and a backfill that was stopped skips them unless `resume` is off.
     """
-    progress = f"{store.root}/state/backfilled_days.txt"
-    noted = files.read_note(store.spark, progress) if resume else None
-    finished = set(map(date.fromisoformat, (noted or "").split()))
-    days = days_in(announcements)
-    for portion in batched([day for day in days if day not in finished], days_per_job):
-        report = write_days(announcements, register, store, portion)
-        store.daily_trips.replace_with_nothing(day.ingest_date for day in report if not day.trips)
-        finished.update(portion)
-        files.write_note(store.spark, progress, "\n".join(map(str, sorted(finished))))
-    consolidation = _replace_history(with_day_file_name(store.daily_trips.read(days)), store)
-    files.write_note(store.spark, progress, "")
+    progress = f"{store.root}/state/backfilled_days.json"
+    trips_by_day = json.loads((resume and files.read_note(store.spark, progress)) or "{}")
+    remaining = [day for day in days_in(announcements) if str(day) not in trips_by_day]
+    for days in batched(remaining, days_per_job):
+        report = write_days(announcements, register, store, days)
+        trips_by_day.update({str(day.ingest_date): day.trips for day in report})
+        files.write_note(store.spark, progress, json.dumps(trips_by_day))
+    written = store.daily_trips.read(day for day, trips in trips_by_day.items() if trips)
+    consolidation = _replace_history(with_day_file_name(written), store)
+    files.write_note(store.spark, progress, "{}")
     return consolidation

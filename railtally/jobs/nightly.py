@@ -11,8 +11,6 @@ from pyspark.errors import PySparkException
 from railtally.errors import RailtallyError
 from railtally.jobs import daily_trips, history, landing, planned_trips
 from railtally.operators.announcements import days_before
-from railtally.operators.history import with_day_file_name
-from railtally.sources.day_files import write_day_files
 from railtally.sources.store import Store
 from railtally.sources.tables import read_bodies, read_register
 
@@ -52,7 +50,7 @@ def run_nightly(
 
     def fetch() -> int:
         landed = landing.land_feed(read_bodies(spark, data_dir, "feed_responses"), store, as_of)
-        return store.raw_days.read(day.ingest_date for day in landed if day.succeeded).count()
+        return sum(day.rows for day in landed)
 
     def fetch_planned() -> int:
         return landing.land_snapshots(read_bodies(spark, data_dir, "planned_documents"), store, as_of).count()
@@ -60,9 +58,7 @@ def run_nightly(
     def process() -> int:
         days = None if process_days == "all" else process_days or days_before(as_of)
         built = daily_trips.build_days(store.raw_days.read(days), read_register(spark, data_dir), store, days)
-        written = store.daily_trips.read(day.ingest_date for day in built if day.trips)
-        write_day_files(with_day_file_name(written), store.day_files_path)
-        return written.count()
+        return daily_trips.publish_day_files(built, store)
 
     def transform_planned() -> int:
         tomorrow = as_of + timedelta(days=1)

@@ -5,7 +5,7 @@ import math
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.measures import confusion_counts, confusion_rates, ratio_or_zero
@@ -14,7 +14,7 @@ from railtally.models.classifiers import CLASSIFIERS, LOGISTIC_MAX_ITERATIONS, f
 from railtally.models.dataset import Dataset
 from railtally.models.splits import SEED, is_training
 from railtally.models.tuning import FULL_GRID, Grid, Trial, search_grid
-from railtally.operators.curves import classification_report, roc_areas
+from railtally.operators.curves import classification_report, roc_areas, roc_curve
 from railtally.runtime import checkpoint, in_parallel
 
 log = logging.getLogger(__name__)
@@ -27,10 +27,16 @@ class Training(NamedTuple):
     trials: list[Trial]
     scores: DataFrame
 
-    def test_metrics(self) -> Row | None:
-        """Confusion counts, accuracy, precision, recall, F1 and ROC AUC on the test trips, if there are any."""
-        held_out = self.scores.where(~is_training()).withColumn("weight", F.lit(1))
-        return classification_report(held_out, ["split"]).drop("split").first()
+    def _held_out(self) -> DataFrame:
+        return self.scores.where(~is_training()).withColumn("weight", F.lit(1))
+
+    def test_metrics(self) -> DataFrame:
+        """One row: confusion counts, accuracy, precision, recall, F1 and ROC AUC on the test trips."""
+        return classification_report(self._held_out(), ["split"]).drop("split")
+
+    def test_roc_curve(self) -> DataFrame:
+        """The ROC curve of the test trips."""
+        return roc_curve(self._held_out())
 
 
 class LogisticFit(NamedTuple):
@@ -52,7 +58,7 @@ def tune_and_fit(history: DataFrame, grid: Grid = FULL_GRID, seed: int = SEED) -
 def train(history: DataFrame, model_path: str, grid: Grid = FULL_GRID, seed: int = SEED) -> Training:
     """Tune, refit, evaluate and save the delay model."""
     training = tune_and_fit(history, grid, seed)
-    log.info("On the test trips: %s", training.test_metrics())
+    log.info("On the test trips: %s", training.test_metrics().first())
     training.model.save(model_path)
     return training
 

@@ -22,13 +22,14 @@ class Scaling:
     @classmethod
     def fit(cls, matrix: DataFrame) -> "Scaling":
         """Measure all features in one pass. A constant feature is centred exactly, and divided by 1."""
-
-        def moments(name: str) -> Column:
-            constant = F.array(F.coalesce(F.min(name), F.lit(0.0)), F.lit(1.0))
-            return F.when(F.min(name) < F.max(name), F.array(F.avg(name), F.stddev_pop(name))).otherwise(constant)
-
-        measured = matrix.agg(*[moments(name).alias(name) for name in FEATURES]).first()
-        return cls({name: tuple(measured[name]) for name in FEATURES})
+        values = matrix.select(F.posexplode(F.array(*FEATURES)).alias("feature_no", "value"))
+        varies = F.min("value") < F.max("value")
+        measured = values.groupBy("feature_no").agg(
+            F.when(varies, F.avg("value")).otherwise(F.min("value")),
+            F.when(varies, F.stddev_pop("value")).otherwise(1.0),
+        )
+        found = {number: (mean, deviation) for number, mean, deviation in measured.collect()}
+        return cls({name: found.get(number, (0.0, 1.0)) for number, name in enumerate(FEATURES)})
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Scaling":

@@ -31,9 +31,7 @@ class Grid(NamedTuple):
 
 FULL_GRID = Grid()
 # A search that takes seconds rather than hours, for routine retraining.
-QUICK_GRID = Grid(
-    rounds=(10, 15, 20), max_depth=(4,), learning_rate=(0.3,), column_share=(0.7,), positive_weight=(3.5,)
-)
+QUICK_GRID = Grid(rounds=(6, 8, 10), max_depth=(4,), learning_rate=(0.5,), column_share=(0.7,), positive_weight=(3.5,))
 
 
 class Trial(NamedTuple):

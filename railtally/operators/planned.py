@@ -97,7 +97,7 @@ def _endpoint_columns() -> dict[str, Column]:
     """What a trip takes from its `start` and `end` stop."""
 
     def station(stop: str) -> Column:
-        first_announced = F.nullif(trimmed(F.substring_index(f"{stop}.announced", ",", 1)), F.lit(""))
+        first_announced = trimmed(F.substring_index(f"{stop}.announced", ",", 1))
         return F.coalesce(f"{stop}.location_signature", first_announced, F.lit(UNKNOWN_STATION))
 
     start, end = F.col(f"start.place.{_TIME}"), F.col(f"end.place.{_TIME}")
@@ -139,10 +139,11 @@ def _summarize_trips(stops: DataFrame) -> DataFrame:
         F.sum(F.col("merged_records") - 1).alias("duplicates"),
     )
     votes = (
-        dated.select(*_TRIP, stacked({name: F.col(name) for name in _VOTED}, "attribute", "value"))
+        dated.select(*_TRIP, "merged_records", stacked({name: F.col(name) for name in _VOTED}, "attribute", "value"))
         .where(F.col("value").isNotNull())
         .groupBy(*_TRIP, "attribute", "value")
-        .agg(F.count("*").alias("votes"))
+        # Counting the column that the visits sum lets both branches share the deduplication's shuffle.
+        .agg(F.count("merged_records").alias("votes"))
     )
     visit = F.when(F.col("location_signature").isNotNull(), F.struct("first_visit", "location_signature"))
     ballot = F.struct(-F.col("votes"), "value")
@@ -166,7 +167,7 @@ def _summarize_trips(stops: DataFrame) -> DataFrame:
 
 def route_paths(stops: DataFrame) -> DataFrame:
     """Each planned trip's stations in order of first visit, with its cancellation flag and commonest attributes."""
-    return _summarize_trips(stops).select(
+    return _summarize_trips(stops.withColumn("merged_records", F.lit(1))).select(
         *schemas.PLANNED_TRIP_KEY, "stops_count", "through_stations", "any_canceled", *_VOTED
     )
 

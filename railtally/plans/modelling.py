@@ -129,6 +129,16 @@ def train_delay_model(spark: SparkSession, data_dir: str, grid: Grid = QUICK_GRI
     return scored.select(*TRIP_KEY, "split", "label", "delay_probability", "predicted_delay")
 
 
+def holdout_metrics(spark: SparkSession, data_dir: str, grid: Grid = QUICK_GRID) -> DataFrame:
+    """The tuned model's confusion counts and rates on the trips that it never saw."""
+    return training.tune_and_fit(_history(spark, data_dir), grid).test_metrics()
+
+
+def holdout_roc_curve(spark: SparkSession, data_dir: str, grid: Grid = QUICK_GRID) -> DataFrame:
+    """The tuned model's ROC curve on the trips that it never saw, for weighing delays found against false alarms."""
+    return training.tune_and_fit(_history(spark, data_dir), grid).test_roc_curve()
+
+
 def feature_importance(spark: SparkSession, data_dir: str, grid: Grid = QUICK_GRID) -> DataFrame:
     """The features, ranked by how much the tuned model relies on them."""
     model = training.tune_and_fit(_history(spark, data_dir), grid).model

@@ -13,12 +13,12 @@ SELECT
     round_even(date_diff('microsecond', start_planned, end_planned) / 6e5, 0) / 100 AS duration_minutes,
     coalesce(
         head.location_signature,
-        nullif(regexp_replace(split_part(head.from_locations, ',', 1), '[\t-\r\x{85}\p{Z}]+$', ''), ''),
+        regexp_replace(split_part(head.from_locations, ',', 1), '[\t-\r\x{85}\p{Z}]+$', ''),
         '<UNKNOWN>'
     ) AS start_station,
     coalesce(
         tail.location_signature,
-        nullif(regexp_replace(split_part(tail.to_locations, ',', 1), '[\t-\r\x{85}\p{Z}]+$', ''), ''),
+        regexp_replace(split_part(tail.to_locations, ',', 1), '[\t-\r\x{85}\p{Z}]+$', ''),
         '<UNKNOWN>'
     ) AS end_station,
     head.operator AS start_operator,

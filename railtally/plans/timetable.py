@@ -3,8 +3,10 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railtally import schemas
+from railtally.functions.times import local_time
 from railtally.jobs import landing, planned_trips
 from railtally.operators import planned, profiling, reconciliation, snapshots
 from railtally.sources.store import Store
@@ -59,6 +61,14 @@ def curate_planned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.planned_trips.read()
 
 
+def latest_planned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest copy that is published for the day after the last save, from older snapshots if need be."""
+    store, documents = Store.scratch(spark), _documents(spark, data_dir)
+    tomorrow = documents.agg(F.date_add(local_time(F.max("modified_at")).cast("date"), 1)).first()[0]
+    planned_trips.curate_documents(documents, read_register(spark, data_dir), store, tomorrow)
+    return spark.read.schema(schemas.PLANNED_TRIPS).parquet(store.latest_planned_path)
+
+
 def dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many planned stops and daily trips each stage of deduplication removes."""
     return reconciliation.dedup_audit(_distinct_stops(spark, data_dir), read_table(spark, data_dir, "daily_trips"))

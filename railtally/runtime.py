@@ -23,7 +23,10 @@ _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a Python call site for every column expression doubles the time to build a plan.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Files written by pandas hold times in nanoseconds, which Spark can read only as numbers.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
+    # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

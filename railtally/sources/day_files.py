@@ -5,34 +5,15 @@ here lies under `file_name=<name>`, so that a single job writes any number of th
 of a copied-in file of that name.
 """
 
-import logging
-from collections import defaultdict
-from functools import partial, reduce
-from typing import NamedTuple
-
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from railtally import schemas
 from railtally.operators.conform import conform_trips
 from railtally.operators.history import is_day_file
-from railtally.runtime import in_parallel, local_table
 from railtally.sources import files
+from railtally.sources.loose_files import LooseFiles, read_loose_files
 from railtally.sources.partitions import PartitionedTable
 
-log = logging.getLogger(__name__)
-
-# Spark's error conditions for a file that is itself at fault. Any other failure must stop the job.
-_BROKEN_FILE_CONDITIONS = ("CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA", "CANNOT_MERGE_SCHEMAS")
-
-
-class DayFiles(NamedTuple):
-    trips: DataFrame
-    unreadable: list[str]
-
 
 def _own_files(spark: SparkSession, folder: str) -> PartitionedTable:
     return PartitionedTable(spark, folder, schemas.FILED_TRIPS, ["file_name"])
@@ -43,49 +24,9 @@ def write_day_files(filed: DataFrame, folder: str) -> None:
     _own_files(filed.sparkSession, folder).replace(filed)
 
 
-def read_day_files(spark: SparkSession, folder: str) -> DayFiles:
-    """The trips of all readable day files in the standard layout, each with its `file_name`.
-
-    Files are grouped by the layout in their footers, so the plan has one scan per layout and not per file.
-    """
+def read_day_files(spark: SparkSession, folder: str) -> LooseFiles:
+    """The trips of all readable day files in the standard layout. Fails if one lacks a key column."""
     entries = {name: f"{folder}/{name}" for name in files.list_names(spark, folder)}
     entries.update(_own_files(spark, folder).folders())
     paths = {name: path for name, path in entries.items() if is_day_file(name)}
-
-    by_layout = defaultdict(list)
-    for name, layout in zip(paths, in_parallel(spark, partial(_layout_of, spark), paths.values()), strict=True):
-        by_layout[layout].append(name)
-    if unreadable := by_layout.pop(None, []):
-        log.warning("Skipped unreadable day files: %s", ", ".join(unreadable))
-
-    file_name = _entry_name(files.depth(spark, folder))
-    scans = [
-        conform_trips(
-            spark.read.schema(layout).parquet(*map(paths.get, names)).withColumn("file_name", file_name), names[0]
-        ).select(schemas.FILED_TRIPS.names)
-        for layout, names in by_layout.items()
-    ]
-    trips = reduce(DataFrame.unionByName, scans) if scans else local_table(spark, [], schemas.FILED_TRIPS)
-    return DayFiles(trips, unreadable)
-
-
-def _layout_of(spark: SparkSession, path: str) -> StructType | None:
-    """The schema in a data set's footers, or None if one of them is broken."""
-    try:
-        return spark.read.option("mergeSchema", True).parquet(path).schema
-    except (Py4JJavaError, PySparkException) as error:
-        if any(condition in str(error) for condition in _BROKEN_FILE_CONDITIONS):
-            return None
-        raise
-
-
-def _entry_name(folder_depth: int) -> Column:
-    """The name of the day file that a row was read from, taken from the URI of its part file."""
-
-    def unescaped(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    pattern = rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{folder_depth}}}/([^/]+)"
-    entry = unescaped(F.regexp_extract("_metadata.file_path", pattern, 1))
-    own_prefix = "file_name="
-    return F.when(entry.startswith(own_prefix), unescaped(F.substr(entry, F.lit(len(own_prefix) + 1)))).otherwise(entry)
+    return read_loose_files(spark, folder, paths, schemas.FILED_TRIPS, conform_trips)

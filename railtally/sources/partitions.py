@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from railtally.runtime import local_table
 from railtally.sources import files
 
+# One input split still gives files of megabytes when it is cut into this many partitions.
+MAX_FILES_PER_TASK = 32
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -44,7 +47,7 @@ class PartitionedTable:
         """Replace the partitions that `rows` has rows for, and leave all others alone.
 
         `regroup` shuffles the rows into files of even size, splitting large partitions over many tasks. Skip
-        it for rows that already arrive partition by partition.
+        it for rows that come straight from a scan, partition by partition or with few partitions in all.
         """
         rows = rows.select(self.schema.names)
         if regroup:

@@ -1,13 +1,61 @@
-"""Comparing results, whichever engine or order they come in."""
+"""Running queries and comparing results, whichever engine or order they come in."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from railtally import schemas
+from railtally.plans.catalog import all_queries
+
+# Keeps small test data in many partitions and out of broadcasts, as large data would be.
+AS_AT_SCALE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+class Result(NamedTuple):
+    columns: list[str]
+    rows: list[Row]
+
+
+@contextmanager
+def running(spark: SparkSession, names: Iterable[str], data_dir: str) -> Iterator[dict[str, Future]]:
+    """Start these queries side by side. On small tables each mostly waits for Spark to schedule it."""
+
+    def run(name: str) -> Result:
+        result = all_queries()[name](spark, data_dir)
+        return Result(result.columns, result.collect())
+
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(run, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for one block."""
+    before = {name: spark.conf.get(name) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def pairwise_auc(labels: Iterable[int], scores: Iterable[float]) -> float | None:
+    """ROC AUC by its definition: every late score against every other, equal ones counting half."""
+    labels, scores = np.array(list(labels)), np.array(list(scores))
+    late, other = scores[labels == 1], scores[labels == 0]
+    return float((np.sign(late[:, None] - other).mean() + 1) / 2) if late.size and other.size else None
 
 
 def database_over(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -48,9 +96,8 @@ def assert_rows(found: DataFrame | Iterable, expected: DataFrame | Iterable) ->
     assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: Result, sql: str, data_dir: str) -> None:
     """A result has the columns and rows that DuckDB gives for the SQL."""
-    with database_over(data_dir) as database:
-        expected = database.sql(sql)
-        assert result.columns == expected.columns
-        assert_rows(result, expected.fetchall())
+    expected = database_over(data_dir).sql(sql)
+    assert result.columns == expected.columns
+    assert_rows(result.rows, expected.fetchall())
