@@ -15,9 +15,9 @@ from railtally.functions.times import LOCAL_ZONE
 from railtally.jobs import daily_trips, history, landing, nightly, planned_trips, publishing, training
 from railtally.models.splits import SEED
 from railtally.models.tuning import FULL_GRID, QUICK_GRID, Grid
-from railtally.operators.announcements import LOOKBACK_DAYS
+from railtally.operators.announcements import LOOKBACK_DAYS, days_in
 from railtally.operators.backtest import backtest_runs
-from railtally.operators.deliveries import MIN_ROW_RATIO
+from railtally.operators.deliveries import DELIVERY, MIN_ROW_RATIO
 from railtally.plans.catalog import all_queries
 from railtally.runtime import build_session
 from railtally.sources.day_files import read_day_files, write_day_files
@@ -36,6 +36,11 @@ def _stored_history(store: Store) -> DataFrame:
     return read_parquet(store.spark, store.history.path, schemas.TRIPS)
 
 
+def _print_rows(summary: DataFrame) -> None:
+    for row in summary.collect():
+        print(json.dumps(row.asDict(), default=str))
+
+
 def _nightly(store: Store, args: argparse.Namespace) -> None:
     """Run the five nightly steps."""
     steps = [args.only] if args.only else [step for step in nightly.STEPS if step not in args.skip]
@@ -70,16 +75,20 @@ def _import_files(store: Store, args: argparse.Namespace) -> None:
 
 
 def _refetch(store: Store, args: argparse.Namespace) -> None:
-    """Apply refetched days to the raw store, and quarantine thin ones."""
+    """Apply refetched days to the raw store and rebuild their trips. Thin refetches are quarantined."""
     refetches = read_table(store.spark, args.data, "announcement_refetches")
-    landing.apply_sound_refetches(store.raw_days.read(), refetches, store, args.min_ratio).show(truncate=False)
+    verdicts = landing.apply_sound_refetches(store.raw_days.read(), refetches, store, args.min_ratio)
+    _print_rows(verdicts.orderBy(DELIVERY))
+    days, register = days_in(verdicts.where("accepted")), read_register(store.spark, args.data)
+    _print_rows(daily_trips.rebuild_days(store.raw_days.read(days), register, store, days).orderBy("ingest_date"))
+    daily_trips.publish_day_files(days, store)
 
 
 def _build_trips(store: Store, args: argparse.Namespace) -> None:
     """Build the trips of raw days, and write their day files."""
     register = read_register(store.spark, args.data)
     built = daily_trips.build_days(store.raw_days.read(), register, store, args.dates, args.as_of, not args.no_impute)
-    daily_trips.publish_day_files(built, store)
+    daily_trips.publish_day_files([day.ingest_date for day in built if day.trips], store)
 
 
 def _curate_planned(store: Store, args: argparse.Namespace) -> None:
@@ -121,8 +130,7 @@ def _score(store: Store, args: argparse.Namespace) -> None:
 
 def _backtest(store: Store, args: argparse.Namespace) -> None:
     """Check exported predictions against the history."""
-    for run in backtest_runs(store.predictions.read(), _stored_history(store), args.run_id).orderBy("run_id").collect():
-        print(json.dumps(run.asDict()))
+    _print_rows(backtest_runs(store.predictions.read(), _stored_history(store), args.run_id).orderBy("run_id"))
 
 
 def _stream(store: Store, args: argparse.Namespace) -> None:

@@ -9,10 +9,13 @@ _CLOCK_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 
 
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
 def instant_to_utc(instant: Column) -> Column:
     """The UTC clock reading of a zoned timestamp."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
 
 
 def parse_utc(text: Column) -> Column:
@@ -47,6 +50,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
+def epoch_seconds(time: Column) -> Column:
+    """Seconds since 1970, as an exact decimal."""
+    return seconds_between(_epoch(), time)
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """Signed, fractional minutes from `start` to `end`."""
     return seconds_between(start, end).cast("double") / 60

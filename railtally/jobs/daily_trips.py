@@ -1,7 +1,7 @@
 """Building, and rebuilding, the trips of landed days."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -72,9 +72,9 @@ def build_days(
     return report
 
 
-def publish_day_files(built: Sequence[BuiltDay], store: Store) -> int:
-    """Write the stored trips of each built day as its day file, for the history, and return their number."""
-    stored = store.daily_trips.read(day.ingest_date for day in built if day.trips)
+def publish_day_files(days: Iterable[date], store: Store) -> int:
+    """Write the stored trips of each of these days as its day file, for the history, and return their number."""
+    stored = store.daily_trips.read(days)
     write_day_files(with_day_file_name(stored), store.day_files_path)
     return stored.count()
 
@@ -85,14 +85,12 @@ def mirror_days(built: DataFrame, store: Store, days: Sequence[date]) -> None:
     store.daily_trips.replace_with_nothing(set(days) - set(days_in(built)))
 
 
-def rebuild_refetched(stored: DataFrame, refetches: DataFrame, register: DataFrame, store: Store) -> DataFrame:
-    """Rebuild only the days that were fetched again, and return per landed day how its trips changed."""
+def rebuild_days(delivered: DataFrame, register: DataFrame, store: Store, days: Sequence[date]) -> DataFrame:
+    """Rebuild these days from their newest deliveries, and return per delivered day how its trips changed."""
 
     def trips_per_day(name: str) -> DataFrame:
         return store.daily_trips.read().groupBy("ingest_date").agg(F.count("*").alias(name))
 
-    days = days_in(refetches)
-    delivered = stored.unionByName(refetches, allowMissingColumns=True)
     newest = deliveries.newest_rows(deliveries.raw_rows(on_days(delivered, days)))
     with cached(trips.build_trips(newest, register)) as rebuilt:
         # The old trips are about to be overwritten, so all that is said of them is settled first.
@@ -105,6 +103,6 @@ def rebuild_refetched(stored: DataFrame, refetches: DataFrame, register: DataFra
         .join(changes, "ingest_date", "left")
         .join(trips_per_day("trips_after"), "ingest_date", "left")
         .fillna(0)
-        .withColumn("rebuilt", F.col("ingest_date").isin(days))
+        .withColumn("rebuilt", F.col("ingest_date").isin(list(days)))
         .select("ingest_date", "rebuilt", "trips_before", "trips_after", "added", "removed", "changed")
     )

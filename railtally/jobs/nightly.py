@@ -58,7 +58,7 @@ def run_nightly(
     def process() -> int:
         days = None if process_days == "all" else process_days or days_before(as_of)
         built = daily_trips.build_days(store.raw_days.read(days), read_register(spark, data_dir), store, days)
-        return daily_trips.publish_day_files(built, store)
+        return daily_trips.publish_day_files([day.ingest_date for day in built if day.trips], store)
 
     def transform_planned() -> int:
         tomorrow = as_of + timedelta(days=1)

@@ -16,7 +16,7 @@ from railtally.schemas import TRIP_KEY
 _TWO_LABELS = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 _MAX_TRIPS_PER_TASK = 1_000_000
-_TRIPS_WORTH_A_TASK = 10_000
+_TRIPS_WORTH_A_TASK = 2_500
 
 
 def feature_matrix(history: DataFrame) -> tuple[DataFrame, CategoryEncoder]:

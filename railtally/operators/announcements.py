@@ -60,16 +60,16 @@ def flatten_announcements(announcements: DataFrame) -> DataFrame:
 
 def hourly_volume(announcements: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Rows per landed day and local hour. Hours and days without any show as 0, so that losses stand out."""
-    kind = F.col("kind")
+    kind, time = F.col("kind"), "advertised_time_at_location"
+    counted = {"departures": kind == DEPARTURES, "arrivals": kind == ARRIVALS, "other_rows": kind.isNull()}
+    # Timetables use few distinct times, so counting by time first spares most rows the costly zone conversion.
     counts = (
         with_kind(announcements)
-        .groupBy("ingest_date", F.hour(local_time("advertised_time_at_location", zone)).alias("local_hour"))
-        .agg(
-            F.count_if(kind == DEPARTURES).alias("departures"),
-            F.count_if(kind == ARRIVALS).alias("arrivals"),
-            F.count_if(kind.isNull()).alias("other_rows"),
-            F.count("*").alias("total_rows"),
-        )
+        .groupBy("ingest_date", time)
+        .agg(*[F.count_if(condition).alias(name) for name, condition in counted.items()])
+        .groupBy("ingest_date", F.hour(local_time(time, zone)).alias("local_hour"))
+        .agg(*[F.sum(name).alias(name) for name in counted])
+        .withColumn("total_rows", sum(map(F.col, counted)))
     )
     hours = (
         announcements.agg(F.sequence(F.min("ingest_date"), F.max("ingest_date")).alias("days"))

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from railtally.functions.reshape import as_rows, record, stacked
 from railtally.functions.sketches import distinct_sketch
+from railtally.functions.times import epoch_seconds
 from railtally.operators.distributions import exact_quantiles
 from railtally.operators.ranking import with_position
 from railtally.runtime import local_table
@@ -28,13 +29,19 @@ def _as_scalar(field: T.StructField) -> Column:
     value = F.col(field.name)
     if _is_nested(field):
         return F.to_json(value)
+    if isinstance(field.dataType, T.TimestampNTZType):
+        return epoch_seconds(value)
     # Adding zero turns -0.0 into 0.0.
     return value + 0 if isinstance(field.dataType, T.DoubleType | T.FloatType) else value
 
 
+def _as_scalars(rows: DataFrame) -> DataFrame:
+    return rows.select(*[_as_scalar(field).alias(field.name) for field in rows.schema])
+
+
 def _value_frequencies(rows: DataFrame) -> DataFrame:
     """How often each column takes each value, null included."""
-    texts = {field.name: _as_scalar(field).cast("string") for field in rows.schema}
+    texts = {name: F.col(name).cast("string") for name in rows.columns}
     return rows.select(stacked(texts, "column_name", "column_value")).groupBy("column_name", "column_value").count()
 
 
@@ -70,7 +77,7 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def column_variety(rows: DataFrame) -> DataFrame:
     """Nulls and exact distinct values per column, null being a value, and the ten least and most varied."""
     varieties = (
-        _value_frequencies(rows)
+        _value_frequencies(_as_scalars(rows))
         .groupBy("column_name")
         .agg(
             F.sum(F.when(F.col("column_value").isNull(), F.col("count"))).alias("null_rows"),
@@ -95,8 +102,7 @@ def estimated_variety(rows: DataFrame) -> DataFrame:
         estimate = F.hll_sketch_estimate(distinct_sketch(F.col(field.name))) + (nulls > 0).cast("bigint")
         return record(column_name=field.name, is_nested=_is_nested(field), null_rows=nulls, distinct_estimate=estimate)
 
-    scalars = rows.select(*[_as_scalar(field).alias(field.name) for field in rows.schema])
-    return scalars.agg(as_rows(map(summary, rows.schema)))
+    return _as_scalars(rows).agg(as_rows(map(summary, rows.schema)))
 
 
 def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -57,27 +57,38 @@ def with_running_totals(
     size, each range is summed on its own, and only the ranges' subtotals meet. `order` must not tie within
     a group. The range bounds come from a sample, so the cut is checkpointed for both of its readers.
     """
-    ranged = checkpoint(
-        rows.repartitionByRange(*group, *order).withColumn(
-            "_range", F.struct(F.spark_partition_id().alias("_number"), *group)
-        )
-    )
-    whole_group = Window.partitionBy(*[f"_range.{name}" for name in group])
-    earlier_ranges = whole_group.orderBy("_range._number").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy("_range")
+    ranged = checkpoint(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    piece = ["_range", *group]
+    piece_key = F.struct(*piece).alias("_piece")
+
+    whole_group = Window.partitionBy(*group)
+    earlier_pieces = whole_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # Only a range's first and last group can reach into another range, which bounds this table.
+    carried = (
+        ranged.groupBy(piece)
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
         .select(
-            "_range",
-            *[F.coalesce(F.sum(name).over(earlier_ranges), F.lit(0)).alias(f"running_{name}") for name in amounts],
-            *[F.sum(name).over(whole_group).alias(f"total_{name}") for name in amounts],
+            piece_key,
+            F.count("*").over(whole_group).alias("_pieces"),
+            *[F.sum(name).over(earlier_pieces).alias(f"_before_{name}") for name in amounts],
+            *[F.sum(name).over(whole_group).alias(f"_all_{name}") for name in amounts],
         )
+        .where(F.col("_pieces") > 1)
+    )
+
+    in_piece = Window.partitionBy(*piece).orderBy(*order)
+    so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_piece = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = []
+    for name, amount in amounts.items():
+        totals.append((F.coalesce(f"_before_{name}", F.lit(0)) + F.sum(amount).over(so_far)).alias(f"running_{name}"))
+        totals.append(F.coalesce(f"_all_{name}", F.sum(amount).over(whole_piece)).alias(f"total_{name}"))
+    return (
+        ranged.repartitionById(max(1, ranged.rdd.getNumPartitions()), "_range")
+        .select("*", piece_key)
+        .join(F.broadcast(carried), "_piece", "left")
+        .select(*rows.columns, *totals)
     )
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        f"running_{name}": F.col(f"running_{name}") + F.sum(amount).over(so_far) for name, amount in amounts.items()
-    }
-    return ranged.join(offsets, "_range").withColumns(running).drop("_range")
 
 
 def with_position(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from railtally.functions.reshape import record
 from railtally.functions.text import ARRIVALS, DEPARTURES
-from railtally.functions.times import minutes_between, seconds_between
+from railtally.functions.times import epoch_seconds, minutes_between, seconds_between
 from railtally.operators.announcements import with_kind
 
 _TRAIN = "advertised_train_ident"
@@ -19,11 +19,10 @@ def stitch_runs(announcements: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     """
     gap_seconds = max_gap_hours * 3600
     time = F.col("advertised_time_at_location")
-    since_epoch = seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), time).cast("bigint")
     events = (
         with_kind(announcements)
         .where(F.col(_TRAIN).isNotNull() & time.isNotNull() & F.col("kind").isNotNull())
-        .withColumn("slot", F.floor(since_epoch / gap_seconds))
+        .withColumn("slot", F.floor(epoch_seconds(time).cast("bigint") / gap_seconds))
     )
     slots = _chain_slots(_summarize_slots(events), gap_seconds)
 

@@ -38,17 +38,17 @@ def schedule_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.schedule_features(_history(spark, data_dir))
 
 
-def fit_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_category_codes(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """The saved integer code of every category value, with one code per column for unknown values."""
-    path = scratch_folder(spark)
+    path = save_to or scratch_folder(spark)
     categories.fit_codes(features.history_inputs(_history(spark, data_dir))).write.parquet(path)
     return spark.read.schema(categories.CODES).parquet(path)
 
 
-def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_feature_matrix(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """Each trip's 13 features and its label. The order of the features is saved alongside."""
     matrix, _ = feature_matrix(_history(spark, data_dir))
-    files.write_note(spark, f"{scratch_folder(spark)}/feature_names.txt", "\n".join(FEATURES))
+    files.write_note(spark, f"{save_to or scratch_folder(spark)}/feature_names.txt", "\n".join(FEATURES))
     return matrix
 
 
@@ -72,12 +72,12 @@ def split_train_test(
     return splits.with_folds(splits.with_split(labelled, seed, test_share), seed)
 
 
-def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_features(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """The features of all trips, scaled by the saved means and deviations of the training trips."""
     matrix, _ = feature_matrix(_history(spark, data_dir))
     matrix = splits.with_split(matrix)
     scaling = Scaling.fit(matrix.where(splits.is_training()))
-    scaling.to_table(spark).write.parquet(scratch_folder(spark))
+    scaling.to_table(spark).write.parquet(save_to or scratch_folder(spark))
     return matrix.withColumns(scaling.columns()).select(*TRIP_KEY, "split", *FEATURES)
 
 

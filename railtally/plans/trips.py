@@ -7,6 +7,7 @@ from railtally import schemas
 from railtally.errors import EmptyResultError
 from railtally.jobs import daily_trips, history, nightly
 from railtally.operators import runs, trips
+from railtally.operators.announcements import days_in
 from railtally.runtime import local_table
 from railtally.schemas import BIGINT, DATE, INT, STRING, struct
 from railtally.sources.day_files import write_day_files
@@ -43,9 +44,11 @@ def split_fully_canceled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_refetched_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all days, rebuild those that were fetched again, and count how their trips changed."""
     store = Store.scratch(spark)
-    first, register = read_table(spark, data_dir, "announcements"), read_register(spark, data_dir)
+    first, refetches = (read_table(spark, data_dir, name) for name in ("announcements", "announcement_refetches"))
+    register = read_register(spark, data_dir)
     daily_trips.write_days(first, register, store)
-    return daily_trips.rebuild_refetched(first, read_table(spark, data_dir, "announcement_refetches"), register, store)
+    delivered = first.unionByName(refetches, allowMissingColumns=True)
+    return daily_trips.rebuild_days(delivered, register, store, days_in(refetches))
 
 
 def trip_rejection_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,9 @@ def start_stream(
     return writer.trigger(**trigger).foreachBatch(handle).start()
 
 
-def log_batch(rows: DataFrame, batch_id: int, store: Store, name: str, day: str) -> tuple[list[date], DataFrame]:
+def log_batch(
+    rows: DataFrame, batch_id: int, store: Store, name: str, day: str, regroup: bool = True
+) -> tuple[list[date], DataFrame]:
     """Add a batch to a stream's log, and return the days it touches with all that is logged for them.
 
     The log is partitioned by `day` and batch, so a replayed batch overwrites its own rows and no others.
@@ -51,5 +53,5 @@ def log_batch(rows: DataFrame, batch_id: int, store: Store, name: str, day: str)
     log = store.table(f"streams/{name}/log", schema, day, "batch_id")
     with cached(rows):
         days = days_in(rows, day)
-        log.replace(rows.withColumn("batch_id", F.lit(batch_id)))
+        log.replace(rows.withColumn("batch_id", F.lit(batch_id)), regroup)
     return days, log.read(days)

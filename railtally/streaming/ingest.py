@@ -19,7 +19,8 @@ def land_feed(responses: DataFrame, store: Store, every: str | None = None) -> S
     name = "feed_landing"
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        _, delivered = log_batch(raw_rows(decode_responses(batch)), batch_id, store, name, "ingest_date")
+        events = raw_rows(decode_responses(batch))
+        _, delivered = log_batch(events, batch_id, store, name, "ingest_date", regroup=False)
         apply_deliveries(delivered, store)
 
     return start_stream(responses, store, name, land, every)
@@ -30,7 +31,7 @@ def refresh_trips(deliveries: DataFrame, register: DataFrame, store: Store, ever
     name = "trip_refresh"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        days, delivered = log_batch(raw_rows(batch), batch_id, store, name, "ingest_date")
+        days, delivered = log_batch(raw_rows(batch), batch_id, store, name, "ingest_date", regroup=False)
         with cached(build_trips(newest_rows(delivered), register)) as built:
             mirror_days(built, store, days)
 

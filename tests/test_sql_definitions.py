@@ -3,20 +3,23 @@
 import pytest
 
 from railtally.plans.catalog import all_queries, sql_definition
+from tests.roughen import roughen
 from tests.support import assert_matches_sql, running
 
 DEFINED = [name for name in all_queries() if sql_definition(name)]
 
 
-@pytest.fixture(scope="module")
-def data_dir(data_root):
-    return str(data_root / "sf0.01")
+@pytest.fixture(scope="module", params=["supplied", "roughened"])
+def data_dir(request, data_root, tmp_path_factory):
+    if request.param == "supplied":
+        return str(data_root / "sf0.01")
+    return roughen(data_root / "sf0.001", tmp_path_factory.mktemp("roughened"))
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
-    with running(spark, selected, data_dir) as started:
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with running(spark, [name for name in DEFINED if name in selected], data_dir) as started:
         yield started
 
 

@@ -111,7 +111,8 @@ def test_a_refetch_can_empty_a_day(store):
     first = announced(journey("1") + journey("1", day=NEXT_DAY))
     daily_trips.build_days(first, register(), store)
     refetch = table(schemas.DELIVERIES, [arrival(train="other", fetched_at=at("23:00"))])
-    changes = daily_trips.rebuild_refetched(first, refetch, register(), store)
+    delivered = first.unionByName(refetch, allowMissingColumns=True)
+    changes = daily_trips.rebuild_days(delivered, register(), store, [DAY])
     assert_rows(changes, [(DAY, True, 1, 0, 0, 1, 0), (NEXT_DAY, False, 1, 1, 0, 0, 0)])
 
 
