@@ -15,7 +15,7 @@ from railtally.functions.times import LOCAL_ZONE
 from railtally.jobs import daily_trips, history, landing, nightly, planned_trips, publishing, training
 from railtally.models.splits import SEED
 from railtally.models.tuning import FULL_GRID, QUICK_GRID, Grid
-from railtally.operators.announcements import LOOKBACK_DAYS, days_in
+from railtally.operators.announcements import LOOKBACK_DAYS, days_before, days_in
 from railtally.operators.backtest import backtest_runs
 from railtally.operators.deliveries import DELIVERY, MIN_ROW_RATIO
 from railtally.plans.catalog import all_queries
@@ -45,7 +45,7 @@ def _nightly(store: Store, args: argparse.Namespace) -> None:
     """Run the five nightly steps."""
     steps = [args.only] if args.only else [step for step in nightly.STEPS if step not in args.skip]
     days = "all" if args.process_all else args.process_dates
-    if nightly.is_aborted(nightly.run_nightly(args.data, store, args.as_of, steps, days)):
+    if nightly.is_aborted(nightly.run_nightly(args.data, store, args.as_of, steps, days, args.incremental)):
         raise RailtallyError("The nightly run was aborted.")
 
 
@@ -86,14 +86,15 @@ def _refetch(store: Store, args: argparse.Namespace) -> None:
 
 def _build_trips(store: Store, args: argparse.Namespace) -> None:
     """Build the trips of raw days, and write their day files."""
-    register = read_register(store.spark, args.data)
-    built = daily_trips.build_days(store.raw_days.read(), register, store, args.dates, args.as_of, not args.no_impute)
+    days, register = days_before(args.as_of) if args.as_of else args.dates, read_register(store.spark, args.data)
+    built = daily_trips.build_days(store.raw_days.read(days), register, store, days, impute=not args.no_impute)
     daily_trips.publish_day_files([day.ingest_date for day in built if day.trips], store)
 
 
 def _curate_planned(store: Store, args: argparse.Namespace) -> None:
     """Build planned trips from landed snapshots."""
-    planned_trips.curate_landed(read_register(store.spark, args.data), store, args.target)
+    records = planned_trips.landed_records(store, args.target)
+    planned_trips.curate_records(records, read_register(store.spark, args.data), store, args.traffic_field)
 
 
 def _consolidate(store: Store, args: argparse.Namespace) -> None:
@@ -123,7 +124,8 @@ def _train(store: Store, args: argparse.Namespace) -> None:
 
 def _score(store: Store, args: argparse.Namespace) -> None:
     """Score planned trips and export the predictions."""
-    planned = read_parquet(store.spark, store.planned_trips.path, schemas.PLANNED_TRIPS)
+    path = store.planned_trips.path if args.all_snapshots else store.latest_planned_path
+    planned = read_parquet(store.spark, path, schemas.PLANNED_TRIPS)
     register, model = read_register(store.spark, args.data), args.model or store.model_path
     publishing.score_and_export(planned, register, model, store, args.run_time, args.all_snapshots)
 
@@ -192,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     steps.add_argument("--only", choices=nightly.STEPS)
     days.add_argument("--process-dates", nargs="+", type=day, help="build these days instead of the last two")
     days.add_argument("--process-all", action="store_true", help="build every raw day")
+    command.add_argument("--incremental", action="store_true", help="merge the built days instead of consolidating")
 
     command = job("land-feed", _land_feed)
     command.add_argument("--as-of", type=day, help="land the days before this date (default: all days)")
@@ -218,6 +221,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = job("curate-planned", _curate_planned)
     command.add_argument("--target", type=day, help="the date to plan (default: every snapshot)")
+    command.add_argument("--traffic-field", choices=("Text", "Code"), default="Text", help="how to name traffic types")
 
     job("consolidate", _consolidate, reads_inputs=False)
     job("merge", _merge)

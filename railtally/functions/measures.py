@@ -17,7 +17,7 @@ def flag(condition: Column) -> Column:
 
 
 def late_label(delay_minutes: Column) -> Column:
-    """The outcome that the models learn and are judged by. An unknown delay is not late."""
+    """The outcome that the models learn and are tested on. An unknown delay is not late."""
     return flag(delay_minutes >= LATE_MINUTES)
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
-# An estimated quantile is off by at most one ten-thousandth of its group's rows.
-_QUANTILE_ACCURACY = 10_000
+# An estimated quantile is off by at most 0.05% of its group's rows.
+_QUANTILE_ACCURACY = 2_000
 
 
 def distinct_sketch(value: Column) -> Column:

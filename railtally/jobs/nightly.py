@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from railtally.errors import RailtallyError
 from railtally.jobs import daily_trips, history, landing, planned_trips
 from railtally.operators.announcements import days_before
+from railtally.operators.history import with_day_file_name
 from railtally.sources.store import Store
 from railtally.sources.tables import read_bodies, read_register
 
@@ -38,15 +39,18 @@ def run_nightly(
     as_of: date,
     steps: Collection[str] = STEPS,
     process_days: Sequence[date] | Literal["all"] | None = None,
+    incremental: bool = False,
 ) -> list[StepResult]:
     """Run the chosen steps in order, each on what the earlier ones stored. A step that writes nothing fails.
 
     `data_dir` holds the service's answers and the station register. `process_days` makes 'process' build
-    other days than the two before `as_of`.
+    other days than the two before `as_of`. With `incremental`, 'combine' merges only those days into the
+    history. Its cost then stays level as the history grows, but a trip that a refetch withdrew stays in it.
     """
     if unknown := set(steps) - set(STEPS):
         raise ValueError(f"Unknown steps: {', '.join(sorted(unknown))}")
     spark = store.spark
+    days = None if process_days == "all" else process_days or days_before(as_of)
 
     def fetch() -> int:
         landed = landing.land_feed(read_bodies(spark, data_dir, "feed_responses"), store, as_of)
@@ -56,17 +60,20 @@ def run_nightly(
         return landing.land_snapshots(read_bodies(spark, data_dir, "planned_documents"), store, as_of).count()
 
     def process() -> int:
-        days = None if process_days == "all" else process_days or days_before(as_of)
         built = daily_trips.build_days(store.raw_days.read(days), read_register(spark, data_dir), store, days)
         return daily_trips.publish_day_files([day.ingest_date for day in built if day.trips], store)
 
     def transform_planned() -> int:
         tomorrow = as_of + timedelta(days=1)
-        planned_trips.curate_landed(read_register(spark, data_dir), store, tomorrow)
+        records = planned_trips.landed_records(store, tomorrow)
+        planned_trips.curate_records(records, read_register(spark, data_dir), store)
         return store.planned_trips.read([tomorrow]).count()
 
     def combine() -> int:
-        return history.consolidate(store).rows_after
+        if not incremental:
+            return history.consolidate(store).rows_after
+        dates = history.merge_day_files(with_day_file_name(store.daily_trips.read(days)), store)
+        return store.history.read(dates).count()
 
     results = []
     actions = zip(STEPS, (fetch, fetch_planned, process, transform_planned, combine), strict=True)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from railtally.errors import EmptyResultError
 from railtally.functions.measures import ratio_or_zero
+from railtally.functions.text import ARRIVALS, DEPARTURES
 from railtally.operators import planned, snapshots
 from railtally.runtime import cached
 from railtally.sources.store import Store
@@ -23,9 +24,9 @@ class Curation(NamedTuple):
     distance_share: float
 
 
-def curate_records(records: DataFrame, register: DataFrame, store: Store) -> Curation:
+def curate_records(records: DataFrame, register: DataFrame, store: Store, traffic_field: str = "Text") -> Curation:
     """Replace the planned trips of the records' snapshots, and publish the newest stored one as the latest."""
-    stops = planned.dedup_stops(planned.normalize_stops(records))
+    stops = planned.dedup_stops(planned.normalize_stops(records, traffic_field))
     is_kept = planned.is_plausible().eqNullSafe(True)
     with cached(planned.build_planned_trips(stops, register)) as trips:
         figures = trips.agg(
@@ -51,9 +52,11 @@ def curate_documents(documents: DataFrame, register: DataFrame, store: Store, ta
     return curate_records(snapshots.planned_records(documents), register, store)
 
 
-def curate_landed(register: DataFrame, store: Store, target: date | None = None) -> Curation:
-    """Curate every snapshot landed in the store, or only the one that stands for `target`."""
-    records = store.snapshots.read()
-    if target:
-        records = snapshots.for_target(records, store.saved_snapshots(), target)
-    return curate_records(records, register, store)
+def landed_records(store: Store, target: date | None = None) -> DataFrame:
+    """The records of every snapshot landed in the store, or only of the one that stands for `target`."""
+    if target is None:
+        return store.snapshots.read()
+    if all(store.snapshots.holds(target, source) for source in (ARRIVALS, DEPARTURES)):
+        return store.snapshots.read([target])
+    log.warning("The timetable of %s is incomplete; the snapshots saved last stand in for what it lacks", target)
+    return snapshots.for_target(store.snapshots.read(), store.saved_snapshots(), target)

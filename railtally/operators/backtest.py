@@ -75,7 +75,7 @@ def backtest_runs(predictions: DataFrame, history: DataFrame, run_id: str | None
 
 
 def backtest_segments(predictions: DataFrame, history: DataFrame) -> DataFrame:
-    """Hits and misses by operator, destination county and traffic type, judging each trip by its latest run."""
+    """Hits and misses by operator, destination county and traffic type, counting only each trip's latest run."""
     require_columns(predictions, MATCH_KEY, "the predictions")
     per_run = predictions.groupBy(*MATCH_KEY, "run_id").agg(
         F.count_if(F.col("predicted_delay") == 0).alias("on_time"),

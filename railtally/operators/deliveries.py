@@ -56,7 +56,7 @@ def newest_rows(raw: DataFrame) -> DataFrame:
     return rows_of(raw, F.broadcast(newest_sides(raw)), [*SIDE, "fetched_at"])
 
 
-def judge_refetches(stored: DataFrame, refetches: DataFrame, min_ratio: float = MIN_ROW_RATIO) -> DataFrame:
+def vet_refetches(stored: DataFrame, refetches: DataFrame, min_ratio: float = MIN_ROW_RATIO) -> DataFrame:
     """Accept or refuse each refetch by its size against the day's last accepted delivery.
 
     Each verdict depends on the ones before it, so a day's row counts are folded in order of `fetched_at`.

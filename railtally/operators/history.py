@@ -51,9 +51,10 @@ def merge_trips(history: DataFrame, filed: DataFrame) -> DataFrame:
     offered = day_file_rows(filed).select(*schemas.FILED_TRIPS.names, F.lit(True).alias("is_new"))
     candidates = history.withColumn("is_new", F.lit(False)).unionByName(offered, allowMissingColumns=True)
     stored = F.max(F.when(~F.col("is_new"), F.struct("file_name", "merge_action"))).alias("stored")
+    is_as_stored = F.col("stored.file_name").eqNullSafe(F.col("file_name"))
     action = (
         F.when(F.col("stored").isNull(), "inserted")
-        .when(F.col("stored.file_name").eqNullSafe(F.col("file_name")), F.coalesce("stored.merge_action", F.lit("kept")))
+        .when(is_as_stored, F.coalesce("stored.merge_action", F.lit("kept")))
         .otherwise("replaced")
     )
     winners = keep_last(candidates, schemas.TRIP_KEY, [*_merit(), "is_new"], stored)

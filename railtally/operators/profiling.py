@@ -19,6 +19,8 @@ from railtally.operators.ranking import with_position
 from railtally.runtime import local_table
 from railtally.schemas import INT, STRING, struct
 
+_MERGING_TASKS = 512
+
 
 def _is_nested(field: T.StructField) -> bool:
     return isinstance(field.dataType, T.ArrayType | T.StructType | T.MapType)
@@ -96,13 +98,21 @@ def column_variety(rows: DataFrame) -> DataFrame:
 
 def estimated_variety(rows: DataFrame) -> DataFrame:
     """Exact nulls and estimated distinct values per column, from one scan that shuffles only sketches."""
+    # Sketches are merged in two steps, so that no task receives those of every scan task.
+    portions = _as_scalars(rows).groupBy((F.spark_partition_id() % _MERGING_TASKS).alias("_portion"))
+    sketched = portions.agg(
+        *[
+            record(nulls=F.count_if(F.isnull(name)), sketch=distinct_sketch(F.col(name))).alias(name)
+            for name in rows.columns
+        ]
+    )
 
     def summary(field: T.StructField) -> Column:
-        nulls = F.count("*") - F.count(field.name)
-        estimate = F.hll_sketch_estimate(distinct_sketch(F.col(field.name))) + (nulls > 0).cast("bigint")
+        nulls = F.coalesce(F.sum(f"{field.name}.nulls"), F.lit(0))
+        estimate = F.hll_sketch_estimate(F.hll_union_agg(f"{field.name}.sketch")) + (nulls > 0).cast("bigint")
         return record(column_name=field.name, is_nested=_is_nested(field), null_rows=nulls, distinct_estimate=estimate)
 
-    return _as_scalars(rows).agg(as_rows(map(summary, rows.schema)))
+    return sketched.agg(as_rows(map(summary, rows.schema)))
 
 
 def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -29,7 +29,7 @@ def apply_refetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guard_thin_refetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each refetch by its size, so that a failed fetch is quarantined instead of wiping out a good day."""
+    """Vet each refetch by its size, so that a failed fetch is quarantined instead of wiping out a good day."""
     store = Store.scratch(spark)
     first = read_table(spark, data_dir, "announcements")
     landing.apply_deliveries(first, store)

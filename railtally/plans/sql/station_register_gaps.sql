@@ -11,7 +11,10 @@ SELECT
     count(DISTINCT location_signature) AS spellings,
     min(ingest_date) AS first_seen,
     max(ingest_date) AS last_seen
-FROM (SELECT *, upper(regexp_replace(location_signature, '[\t-\r\x{85}\p{Z}]', '', 'g')) AS station_code FROM announcements)
+FROM (
+    SELECT *, upper(regexp_replace(location_signature, '[\t-\r\x{85}\p{Z}]', '', 'g')) AS station_code
+    FROM announcements
+)
 LEFT JOIN @station_dimension USING (station_code)
 WHERE station_code IS NOT NULL AND gap IS NOT NULL
 GROUP BY ALL

@@ -23,6 +23,7 @@ _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Files written by pandas hold times in nanoseconds, which Spark can read only as numbers.
     "spark.sql.legacy.parquet.nanosAsLong": "true",

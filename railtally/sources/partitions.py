@@ -32,6 +32,11 @@ class PartitionedTable:
         names = [name for name in files.list_names(self.spark, self.path) if name.startswith(prefix)]
         return {unquote(name.removeprefix(prefix)): f"{self.path}/{name}" for name in names}
 
+    def holds(self, *values: object) -> bool:
+        """Whether the partition with these plain values, one per partition column, is stored."""
+        levels = [f"{column}={value}" for column, value in zip(self.partitioned_by, values, strict=True)]
+        return files.exists(self.spark, "/".join([self.path, *levels]))
+
     def read(self, keys: Iterable | None = None) -> DataFrame:
         """The rows of these keys, or all rows. Other keys' files are not even listed. No table means no rows."""
         if keys is None:

@@ -17,6 +17,7 @@ from railtally.runtime import local_table
 
 DAY = date(2026, 10, 20)
 NEXT_DAY = DAY + timedelta(days=1)
+AS_OF, TOMORROW = DAY + timedelta(days=2), DAY + timedelta(days=3)
 
 _serial = count(1)
 
@@ -131,3 +132,19 @@ def response(text: str | None, night: int = 21, day: date = DAY, status: int | N
 def document(source: str, *records: dict, day: date = DAY, **columns) -> dict:
     values = (next(_serial), day, source, at("07:00", day - timedelta(days=1)), body(*records))
     return {**dict(zip(schemas.PLANNED_DOCUMENTS.names, values)), **columns}
+
+
+def night_inputs(folder: Path, plan_for: date = TOMORROW) -> str:
+    """The inputs of the night of `AS_OF`: one reported trip, one planned trip and two day files."""
+    events = [reported("Avgang"), reported("Ankomst", "09:00"), reported("Passage")]
+    return write_inputs(
+        folder,
+        # The second day's only answer is a made-up error page.
+        feed_responses=[response(body(*events), 22), response("<html></html>", 22, NEXT_DAY)],
+        planned_documents=[
+            document("departures", stop("08:00", day=plan_for), stop("23:00", day=plan_for), day=plan_for),
+            document("arrivals", stop("09:00", "Bb", plan_for), day=plan_for),
+        ],
+        daily_trips=[trip("superseded", file_name=day_file(20)), trip("older", file_name=day_file(19))],
+        station_info=STATIONS,
+    )

@@ -20,8 +20,8 @@ def test_times_become_utc_and_junk_becomes_null():
         "2026-03-08T02:30:00": datetime(2026, 3, 8, 2, 30),
         "2026-10-25T01:30:00.250Z": datetime(2026, 10, 25, 1, 30, 0, 250000),
     }
-    junk = ["2026-02-30T10:00:00", "2026-10-25T24:00:00", "2026-10-25", "2026", "now", "2026-10-25T01:30:00\n", "", None]
-    check(times.parse_utc, "string", {**cases, **dict.fromkeys(junk)})
+    junk = ["2026-02-30T10:00:00", "2026-10-25T24:00:00", "2026-10-25", "2026", "now", "2026-10-25T01:30:00\n", ""]
+    check(times.parse_utc, "string", {**cases, **dict.fromkeys([*junk, None])})
 
 
 def test_service_days_follow_the_clock_changes():

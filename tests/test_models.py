@@ -5,6 +5,7 @@ import random
 import shutil
 from collections import Counter
 from datetime import date, datetime, timedelta
+from operator import itemgetter
 from statistics import fmean
 
 import numpy as np
@@ -163,7 +164,8 @@ class TestLearnedQueries:
     @pytest.mark.parametrize("model_name", [*classifiers.CLASSIFIERS, "delay_model"])
     def test_models_find_the_planted_signal_in_held_out_trips(self, rows_of, model_name):
         rows = rows_of(f"train_{model_name}")
-        assert [(row.split, row.label) for row in rows] == [(row.split, row.label) for row in rows_of("split_train_test")]
+        expected = [(row.split, row.label) for row in rows_of("split_train_test")]
+        assert [(row.split, row.label) for row in rows] == expected
         assert all(row.predicted_delay == (row.delay_probability > 0.5) for row in rows)
         *_, recall, _, area = metrics(in_split(rows, "test"))
         assert area >= 0.65
@@ -206,15 +208,19 @@ class TestLearnedQueries:
 
     def test_every_planned_trip_is_scored_alike_in_batch_and_stream(self, rows_of):
         batch, stream = rows_of("score_planned_trips"), rows_of("stream_score_planned_trips")
-        shown = ["advertised_train_ident", "operator", "distance_km"]
-        assert_rows(([row[name] for name in shown] for row in batch), ([row[name] for name in shown] for row in PLANNED))
+        shown = itemgetter("advertised_train_ident", "operator", "distance_km")
+        assert_rows(map(shown, batch), map(shown, PLANNED))
         assert_rows(stream, ([row[name] for name in stream[0].asDict()] for row in batch))
 
     def test_the_forward_backtest_counts_what_happened(self, rows_of):
         late = {(t["advertised_train_ident"], t["departure_advertised"]): t["delay_minutes"] == 12 for t in OUTCOMES}
         expected = []
         for day in {row["snapshot_date"] for row in PLANNED}:
-            scored = {(r[1], r.start_planned): r.delay_probability for r in rows_of("score_planned_trips") if r[0] == day}
+            scored = {
+                (row.advertised_train_ident, row.start_planned): row.delay_probability
+                for row in rows_of("score_planned_trips")
+                if row.snapshot_date == day
+            }
             pairs = [(int(late[key]), score) for key, score in scored.items() if key in late]
             expected.append((day, len(scored), len(pairs), sum(label for label, _ in pairs), *metrics(pairs)))
         assert_rows(rows_of("forward_backtest"), expected)

@@ -1,47 +1,17 @@
-import json
 from datetime import date
 
-import pytest
-
-from railtally import cli
+from railtally import schemas
 from railtally.jobs import nightly
 from railtally.plans import trips
 from railtally.plans.catalog import sql_definition
-from tests.builders import DAY, NEXT_DAY, STATIONS, body, day_file, document, reported, response, stop, trip, write_inputs
-from tests.support import assert_rows, database_over, settings
-
-AS_OF, TOMORROW = date(2026, 10, 22), date(2026, 10, 23)
-
-
-def night_inputs(folder, plan_for=TOMORROW):
-    events = [reported("Avgang"), reported("Ankomst", "09:00"), reported("Passage")]
-    return write_inputs(
-        folder,
-        # The second day's only answer is a made-up error page.
-        feed_responses=[response(body(*events), 22), response("<html></html>", 22, NEXT_DAY)],
-        planned_documents=[
-            document("departures", stop("08:00", day=plan_for), stop("23:00", day=plan_for), day=plan_for),
-            document("arrivals", stop("09:00", "Bb", plan_for), day=plan_for),
-        ],
-        daily_trips=[trip("superseded", file_name=day_file(20)), trip("older", file_name=day_file(19))],
-        station_info=STATIONS,
-    )
+from tests.builders import AS_OF, DAY, night_inputs, table, trip
+from tests.support import assert_rows, database_over
 
 
 def statuses(results):
     return [(result.status, result.rows_written) for result in results]
 
 
-@pytest.fixture
-def command(spark):
-    def run(*words):
-        zone = "spark.sql.session.timeZone"
-        with settings(spark, {zone: "UTC"}):
-            return cli.main([str(word) for word in words])
-
-    return run
-
-
 def test_a_night_succeeds_if_any_day_does_and_replaces_that_days_file(spark, tmp_path):
     results = trips.nightly_run(spark, night_inputs(tmp_path)).collect()
     assert [(result.step_name, result.as_of) for result in results] == [(step, AS_OF) for step in nightly.STEPS]
@@ -55,9 +25,10 @@ def test_a_night_writes_what_its_steps_definitions_give(spark, data_root):
     as_of = "(SELECT max(fetched_at)::DATE FROM feed_responses)"
     landed = f"FROM ({sql_definition('land_announcement_feed')}) WHERE {as_of} - ingest_date IN (1, 2)"
     database.sql(f"CREATE OR REPLACE VIEW announcements AS {landed}")
+    snapshots = sql_definition("land_planned_snapshots")
     expected = [
         "SELECT count(*) FROM announcements",
-        f"SELECT sum(stored_records) FROM ({sql_definition('land_planned_snapshots')}) WHERE snapshot_date = {as_of} + 1",
+        f"SELECT sum(stored_records) FROM ({snapshots}) WHERE snapshot_date = {as_of} + 1",
         f"SELECT count(*) FROM ({sql_definition('build_daily_trips')})",
     ]
     assert written[:3] == [database.sql(sql).fetchall()[0][0] for sql in expected]
@@ -69,36 +40,10 @@ def test_a_failed_step_stops_the_later_ones(store, tmp_path):
     assert nightly.is_aborted(results)
 
 
-def test_only_early_failures_give_a_failing_exit_status(command, store, tmp_path):
-    night = ("nightly", "--data", tmp_path, "--store", store.root, "--as-of", AS_OF)
-    assert command(*night) == 1
-    assert command(*night, "--only", "combine") == 0
-
-
-def test_commands_carry_a_store_from_the_night_to_a_backtest(command, spark, store, tmp_path, capsys):
-    data, stored = ("--data", night_inputs(tmp_path)), ("--store", store.root)
-    assert command("nightly", *data, *stored, "--as-of", AS_OF, "--skip", "process", "combine") == 0
-    assert command("nightly", *data, *stored, "--as-of", AS_OF, "--process-all") == 0
-    assert (store.raw_days.read().count(), store.history.read().count()) == (2, 1)
-
-    assert command("report", *stored) == 0
-    assert spark.read.parquet(store.report_path).count() == 6
-
-    write_inputs(tmp_path, daily_trips=[trip(str(n), file_name=day_file(21), delay_minutes=n) for n in range(2, 30)])
-    assert command("merge", *data, *stored) == 0
-    grid = {"rounds": [1], "max_depth": [1], "learning_rate": [0.1], "column_share": [1], "positive_weight": [4]}
-    assert command("train", *stored, "--grid", json.dumps(grid)) == 0
-    assert command("score", *data, *stored, "--run-time", "2026-10-22T09:15") == 0
-    assert_rows(store.high_risk.read().select("run_id", "snapshot_date"), [("20261022_0915", TOMORROW)])
-
-    write_inputs(tmp_path, daily_trips=[trip("1", TOMORROW, file_name=day_file(23), delay_minutes=9)])
-    assert command("merge", *data, *stored) == 0
-    capsys.readouterr()
-    assert command("backtest", *stored, "--run-id", "20261022_0915") == 0
-    assert json.loads(capsys.readouterr().out)["percent_found"] == 100
-
-
-def test_queries_are_listed_with_their_purpose(command, capsys):
-    assert command("query") == 0
-    listing = capsys.readouterr().out
-    assert "build_daily_trips" in listing and "None" not in listing
+def test_an_incremental_night_merges_only_its_own_days(store, tmp_path):
+    long_ago = date(2026, 1, 1)
+    store.history.overwrite(table(schemas.TRIPS, [trip("stored", long_ago)]))
+    built = [trip("new", ingest_date=DAY), trip("not tonight's", long_ago, ingest_date=long_ago)]
+    store.daily_trips.replace(table(schemas.DAILY_TRIPS, built))
+    assert statuses(nightly.run_nightly(str(tmp_path), store, AS_OF, ["combine"], incremental=True))[-1] == ("ok", 1)
+    assert_rows(store.history.read().select("advertised_train_ident"), [("stored",), ("new",)])

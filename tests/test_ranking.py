@@ -54,6 +54,7 @@ def test_exact_quantiles_equal_numpy():
 
 
 def test_keep_first_treats_null_keys_as_equal_and_can_put_nulls_last():
-    rows = table("key string, time int, note string", [(None, None, "a"), (None, 5, "b"), ("k", 2, "c"), ("k", 1, None)])
+    reports = [(None, None, "a"), (None, 5, "b"), ("k", 2, "c"), ("k", 1, None)]
+    rows = table("key string, time int, note string", reports)
     kept = ranking.keep_first(rows, ["key"], ranking.nulls_last("time"), F.count("*").alias("copies"))
     assert_rows(kept, [(None, 5, "b", 2), ("k", 1, None, 2)])

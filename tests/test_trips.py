@@ -124,5 +124,8 @@ def test_runs_break_only_at_gaps_beyond_six_hours():
         departure("11:59:00.000001", day=NEXT_DAY, activity_id="moved"),
     ]
     lone = at("11:59:00.000001", NEXT_DAY)
-    expected = [("1", at("17:59"), at("05:59", NEXT_DAY), "Aa", "Bb", 1.5, 2, 2), ("1", lone, lone, "Aa", None, None, 1, 1)]
+    expected = [
+        ("1", at("17:59"), at("05:59", NEXT_DAY), "Aa", "Bb", 1.5, 2, 2),
+        ("1", lone, lone, "Aa", None, None, 1, 1),
+    ]
     assert_rows(runs.stitch_runs(announced(events * 2)), expected)
