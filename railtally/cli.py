@@ -15,8 +15,8 @@ from railtally.functions.times import LOCAL_ZONE
 from railtally.jobs import daily_trips, history, landing, nightly, planned_trips, publishing, training
 from railtally.models.splits import SEED
 from railtally.models.tuning import FULL_GRID, QUICK_GRID, Grid
-from railtally.operators.announcements import LOOKBACK_DAYS, days_before, days_in
 from railtally.operators.backtest import backtest_runs
+from railtally.operators.days import LOOKBACK_DAYS, days_before, days_in
 from railtally.operators.deliveries import DELIVERY, MIN_ROW_RATIO
 from railtally.plans.catalog import all_queries
 from railtally.runtime import build_session

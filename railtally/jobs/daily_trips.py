@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from railtally.errors import EmptyResultError
 from railtally.operators import deliveries, trips
-from railtally.operators.announcements import days_before, days_in, on_days
+from railtally.operators.days import days_before, days_in, on_days
 from railtally.operators.history import with_day_file_name
 from railtally.runtime import cached, checkpoint
 from railtally.sources.day_files import write_day_files

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from railtally.errors import EmptyResultError
 from railtally.jobs.daily_trips import write_days
-from railtally.operators.announcements import days_in
+from railtally.operators.days import days_in
 from railtally.operators.history import day_file_rows, merge_trips, most_complete, with_day_file_name
 from railtally.sources import files
 from railtally.sources.day_files import read_day_files

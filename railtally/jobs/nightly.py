@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from railtally.errors import RailtallyError
 from railtally.jobs import daily_trips, history, landing, planned_trips
-from railtally.operators.announcements import days_before
+from railtally.operators.days import days_before
 from railtally.operators.history import with_day_file_name
 from railtally.sources.store import Store
 from railtally.sources.tables import read_bodies, read_register

@@ -51,16 +51,12 @@ class Dataset:
         """
         matrix, encoder = feature_matrix(history)
         matrix = with_split(matrix, seed, test_share).select(*TRIP_KEY, "split", "label", *FEATURES)
+        if folds:
+            matrix = with_folds(matrix, seed)
+        matrix = checkpoint(matrix.repartition(_task_count(history.count()), *TRIP_KEY).sortWithinPartitions(TRIP_KEY))
         scaling = Scaling.fit(matrix.where(is_training()))
-        rows = (
-            (with_folds(matrix, seed) if folds else matrix)
-            .repartition(_task_count(history.count()), *TRIP_KEY)
-            .sortWithinPartitions(TRIP_KEY)
-            .withColumn("features", scaling.vector())
-            .withMetadata("label", _TWO_LABELS)
-            .drop(*FEATURES)
-        )
-        return cls(checkpoint(rows), encoder, scaling, seed)
+        rows = matrix.withColumn("features", scaling.vector()).withMetadata("label", _TWO_LABELS).drop(*FEATURES)
+        return cls(rows, encoder, scaling, seed)
 
     @property
     def training(self) -> DataFrame:

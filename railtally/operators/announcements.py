@@ -1,7 +1,4 @@
-"""Selecting, flattening and counting raw announcements."""
-
-from collections.abc import Sequence
-from datetime import date, timedelta
+"""Classifying, flattening and counting raw announcements."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,24 +9,6 @@ from railtally.functions.sketches import distinct_sketch
 from railtally.functions.text import ARRIVALS, DEPARTURES, activity_kind, station_code
 from railtally.functions.times import LOCAL_ZONE, hour_start, local_time
 
-# The service keeps correcting a day for about this long, so each night fetches that many days again.
-LOOKBACK_DAYS = 2
-
-
-def days_before(as_of: date, lookback: int = LOOKBACK_DAYS) -> list[date]:
-    """The `lookback` whole days before `as_of`, oldest first."""
-    return [as_of - timedelta(days=age) for age in range(lookback, 0, -1)]
-
-
-def days_in(rows: DataFrame, column: str = "ingest_date") -> list[date]:
-    """The dates that occur in a column, in order. The calendar bounds their number."""
-    return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
-
-
-def on_days(rows: DataFrame, days: Sequence[date] | None, column: str = "ingest_date") -> DataFrame:
-    """The rows of these days, or all rows for None. The filter prunes partitions at planning time."""
-    return rows if days is None else rows.where(F.col(column).isin(list(days)))
-
 
 def with_kind(announcements: DataFrame) -> DataFrame:
     """Add `kind`: 'departures', 'arrivals' or null."""

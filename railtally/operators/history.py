@@ -31,6 +31,12 @@ def with_day_file_name(daily_trips: DataFrame) -> DataFrame:
     return daily_trips.withColumn("file_name", F.concat(F.lit(DAY_FILE_PREFIX), stamp, F.lit(DAY_FILE_SUFFIX)))
 
 
+def with_ingest_date(filed: DataFrame) -> DataFrame:
+    """The inverse of `with_day_file_name`."""
+    stamp = F.substring("file_name", len(DAY_FILE_PREFIX) + 1, 8)
+    return filed.withColumn("ingest_date", F.try_to_date(stamp, "yyyyMMdd"))
+
+
 def _merit() -> list[Column]:
     """Orders the reports of one trip from worst to best: by filled columns, then by file name."""
     filled = sum(F.col(name).isNotNull().cast("int") for name in schemas.TRIPS.names)

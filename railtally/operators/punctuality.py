@@ -97,6 +97,7 @@ def monthly_scorecard(trips: DataFrame) -> DataFrame:
         (1 - F.try_divide(delayed, run)).alias("punctuality"),
         F.avg(F.when(_ran(), F.col("delay_minutes"))).alias("mean_delay_minutes"),
     )
+    # The window holds one row per operator.
     place = F.rank().over(Window.partitionBy("month_start").orderBy(F.desc_nulls_last("punctuality")))
     return scores.withColumn("punctuality_rank", F.when(F.col("punctuality").isNotNull(), place))
 

@@ -25,12 +25,13 @@ REQUIRED_COLUMNS = (
 )
 
 
-def trip_endpoints(announcements: DataFrame, detailed: bool = False) -> DataFrame:
+def trip_endpoints(announcements: DataFrame, *apart: str, detailed: bool = False) -> DataFrame:
     """Per train, UTC date and landed day: structs `departure` and `arrival`, and `announcement_rows`.
 
     One aggregation finds both ends, so tasks shuffle a row per group rather than per announcement. Events
     are ordered by advertised time, then id, then their other fields, which makes the choice repeatable.
-    Without `detailed`, stations, owners and the nested lists are not even read.
+    Without `detailed`, stations, owners and the nested lists are not even read. `apart` names further
+    columns to group by, until `merge_endpoints` combines their groups.
     """
     require_columns(announcements, REQUIRED_COLUMNS, "the announcements")
     arrival = {
@@ -51,7 +52,7 @@ def trip_endpoints(announcements: DataFrame, detailed: bool = False) -> DataFram
     return (
         with_missing_as_null(announcements, schemas.ANNOUNCEMENTS)
         .withColumns({"trip_start_date": arrival["advertised"].cast("date"), "kind": activity_kind("activity_type")})
-        .groupBy(schemas.DAILY_TRIP_KEY)
+        .groupBy(*schemas.DAILY_TRIP_KEY, *apart)
         .agg(
             F.min(F.when(F.col("kind") == DEPARTURES, record(**departure))).alias("departure"),
             F.max(F.when(F.col("kind") == ARRIVALS, record(**arrival))).alias("arrival"),
@@ -112,10 +113,10 @@ def timed_trips(endpoints: DataFrame, impute: bool = True) -> DataFrame:
     )
 
 
-def build_trips(announcements: DataFrame, register: DataFrame, impute: bool = True) -> DataFrame:
-    """The standard trip table of every landed day, in one shuffle and two station lookups."""
+def standard_trips(endpoints: DataFrame, register: DataFrame, impute: bool = True) -> DataFrame:
+    """The standard trip table, from detailed endpoints."""
     start = F.col("departure_advertised")
-    trips = timed_trips(trip_endpoints(announcements, detailed=True), impute).withColumns(
+    trips = timed_trips(endpoints, impute).withColumns(
         {
             "location_signature_departure": F.col("departure.signature"),
             "location_signature_arrival": F.col("arrival.signature"),
@@ -132,6 +133,11 @@ def build_trips(announcements: DataFrame, register: DataFrame, impute: bool = Tr
     return located.select(schemas.DAILY_TRIPS.names)
 
 
+def build_trips(announcements: DataFrame, register: DataFrame, impute: bool = True) -> DataFrame:
+    """The standard trip table of every landed day, in one shuffle and two station lookups."""
+    return standard_trips(trip_endpoints(announcements, detailed=True), register, impute)
+
+
 def never_ran() -> Column:
     """Whether a trip has neither an actual departure nor an actual arrival."""
     return F.col("departure_actual").isNull() & F.col("arrival_actual").isNull()

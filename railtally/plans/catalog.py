@@ -26,9 +26,10 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def sql_definition(name: str) -> str | None:
     """DuckDB SQL that states what a query returns, or None where its result is estimated or learned.
 
-    The SQL reads views named after the input tables. In its file, `@other` stands for the SQL of that name.
+    The SQL reads views named after the input tables. In its file, `@other` stands for another query's SQL, or
+    for a piece in `parts` that several of them share.
     """
-    source = _SQL_FOLDER / f"{name}.sql"
-    if not source.is_file():
-        return None
-    return re.sub(r"@(\w+)", lambda used: f"(\n{sql_definition(used[1])})", source.read_text(encoding="utf-8"))
+    for source in (_SQL_FOLDER / f"{name}.sql", _SQL_FOLDER / "parts" / f"{name}.sql"):
+        if source.is_file():
+            return re.sub(r"@(\w+)", lambda used: f"(\n{sql_definition(used[1])})", source.read_text(encoding="utf-8"))
+    return None

@@ -7,7 +7,8 @@ from railtally import schemas
 from railtally.errors import EmptyResultError
 from railtally.jobs import daily_trips, history, nightly
 from railtally.operators import runs, trips
-from railtally.operators.announcements import days_in
+from railtally.operators.days import days_in
+from railtally.operators.history import with_ingest_date
 from railtally.runtime import local_table
 from railtally.schemas import BIGINT, DATE, INT, STRING, struct
 from railtally.sources.day_files import write_day_files
@@ -86,8 +87,7 @@ def backfill_trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history rebuilt from every landed day, with the day that each trip came from."""
     store = Store.scratch(spark)
     history.backfill(read_table(spark, data_dir, "announcements"), read_register(spark, data_dir), store)
-    columns = struct(schemas.TRIPS, ingest_date=DATE)
-    return spark.read.schema(columns).parquet(store.history.path).select(columns.names)
+    return with_ingest_date(store.history.read()).select(*schemas.TRIPS.names, "ingest_date")
 
 
 def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:

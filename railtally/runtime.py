@@ -25,6 +25,8 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job or a stream's batch compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Files written by pandas hold times in nanoseconds, which Spark can read only as numbers.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     # Recording a Python call site for every column expression makes plans slow to build.

@@ -1,8 +1,13 @@
 """The stored trip history: partitioned by date, and sorted by train within each date."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from railtally import schemas
+from railtally.operators.conform import with_missing_as_null
+from railtally.operators.days import days_in
 from railtally.sources import files
 from railtally.sources.partitions import PartitionedTable
 
@@ -18,14 +23,20 @@ class HistoryTable:
         # Readers of the table skip folders that begin with an underscore.
         self._staged_rows, self._state = f"{path}/_rewrite/rows", f"{path}/_rewrite/state"
 
-    def read(self, dates: list | None = None) -> DataFrame:
+    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The trips of these dates, or all trips. Those that no merge has touched count as 'kept'."""
         return self._dates.read(dates).fillna({"merge_action": "kept"})
 
     def overwrite(self, trips: DataFrame) -> None:
-        """Replace the whole table. Sorting by ranges spreads a busy date over many tasks."""
-        writer = trips.orderBy(PUBLISHED_ORDER).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, "overwrite", "trip_start_date")
+        """Replace the whole table. The old one stays readable until the new one is written in full.
+
+        Sorting by ranges spreads a busy date over many tasks.
+        """
+        self.recover()
+        if stale := set(self._dates.folders()):
+            stale -= set(map(str, days_in(trips, "trip_start_date")))
+        self._dates.replace(with_missing_as_null(trips, schemas.HISTORY).orderBy(PUBLISHED_ORDER), regroup=False)
+        self._dates.replace_with_nothing(stale)
 
     def rewrite_dates(self, trips: DataFrame) -> None:
         """Replace some dates with trips that were worked out from the table itself.

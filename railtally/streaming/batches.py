@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from railtally.operators.announcements import days_in
+from railtally.operators.days import days_in
 from railtally.runtime import cached, scratch_folder
 from railtally.schemas import BIGINT, struct
 from railtally.sources import files
@@ -22,10 +22,11 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType, files_per
 
 
 def replay(table: DataFrame, schema: StructType, batches: int = 3) -> DataFrame:
-    """A stored table, unchanged, as a file stream of about this many batches: the way to catch a stream up."""
+    """A stored table, unchanged, as a file stream of this many batches: the way to catch a stream up."""
     spark = table.sparkSession
     inbox = scratch_folder(spark)
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(inbox)
+    # Several files per batch, so that the odd small file does not change the number of batches.
+    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches**2)).parquet(inbox)
     parts = sum(name.endswith(".parquet") for name in files.list_names(spark, inbox))
     return watch_folder(spark, inbox, schema, math.ceil(parts / batches))
 

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from railtally.jobs.daily_trips import mirror_days
 from railtally.jobs.history import merge_day_files
 from railtally.jobs.landing import apply_deliveries
+from railtally.operators import trips
 from railtally.operators.deliveries import newest_rows, raw_rows
 from railtally.operators.feed import decode_responses
-from railtally.operators.trips import build_trips
 from railtally.runtime import cached
 from railtally.sources.store import Store
 from railtally.streaming.batches import log_batch, start_stream
@@ -27,12 +27,16 @@ def land_feed(responses: DataFrame, store: Store, every: str | None = None) -> S
 
 
 def refresh_trips(deliveries: DataFrame, register: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Rebuild the daily trips of each day that a batch touches, from that day's newest deliveries."""
+    """Rebuild the daily trips of each day that a batch touches, from that day's newest deliveries.
+
+    Only each delivery's candidate endpoints are logged, so a rebuild reads about as many rows as it has trips.
+    """
     name = "trip_refresh"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        days, delivered = log_batch(raw_rows(batch), batch_id, store, name, "ingest_date", regroup=False)
-        with cached(build_trips(newest_rows(delivered), register)) as built:
+        endpoints = trips.trip_endpoints(raw_rows(batch), "kind", "fetched_at", detailed=True)
+        days, logged = log_batch(endpoints, batch_id, store, name, "ingest_date")
+        with cached(trips.standard_trips(trips.merge_endpoints(newest_rows(logged)), register)) as built:
             mirror_days(built, store, days)
 
     return start_stream(deliveries, store, name, refresh, every)

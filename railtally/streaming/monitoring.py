@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from railtally.functions.measures import confusion_counts, confusion_rates
 from railtally.operators import announcements, backtest, trips
 from railtally.operators.backtest import MATCH_KEY
+from railtally.operators.days import days_in
 from railtally.operators.punctuality import punctuality_by
 from railtally.runtime import cached, local_table
 from railtally.schemas import DAILY_TRIP_KEY
@@ -60,7 +61,7 @@ def monitor_predictions(
         ran = logged.where(is_trip).select(*MATCH_KEY, "trip_start_date", "label", F.col("batch_id").alias("ran_in"))
         pairs = predicted.join(ran, MATCH_KEY).withColumn("batch_id", F.greatest("batch_id", "ran_in"))
         with cached(pairs.where(F.col("batch_id") == batch_id)) as new_pairs:
-            dates = announcements.days_in(new_pairs, "trip_start_date")
+            dates = days_in(new_pairs, "trip_start_date")
             store.matched_pairs.replace(new_pairs)
         per_date = store.matched_pairs.read(dates).groupBy("trip_start_date")
         counts = per_date.agg(F.count("*").alias("matched_trips"), *confusion_counts())

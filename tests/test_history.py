@@ -3,6 +3,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from railtally import schemas
 from railtally.errors import EmptyResultError, MissingColumnsError
@@ -69,6 +71,14 @@ def test_the_most_complete_row_wins_and_then_the_newest(store):
     ]
 
 
+def test_every_history_file_is_sorted_by_train(store):
+    trains = [str(number * 37 % 101) for number in range(101)]
+    store.history.overwrite(filed(*[trip(train, day) for train in trains for day in (DAY, NEXT_DAY)]))
+    history.merge_day_files(filed(*[trip(f"{train}x", file_name=day_file(21)) for train in trains]), store)
+    parts = [pq.ParquetFile(part).read()[0].to_pylist() for part in Path(store.history.path).glob("*=*/*.parquet")]
+    assert sum(map(len, parts)) == 303 and all(part == sorted(part) for part in parts)
+
+
 def test_an_empty_consolidation_leaves_the_history_alone(store):
     store.history.overwrite(filed(trip("1")))
     with pytest.raises(EmptyResultError):
@@ -76,6 +86,15 @@ def test_an_empty_consolidation_leaves_the_history_alone(store):
     assert_rows(stored(store), [("1",)])
 
 
+def test_a_new_history_replaces_all_dates_but_only_once_it_is_complete(store):
+    store.history.overwrite(filed(trip("old"), trip("old", NEXT_DAY)))
+    with pytest.raises(SparkRuntimeException, match="disk full"):
+        store.history.overwrite(filed(trip("new")).withColumn("operator", F.raise_error("disk full").cast("string")))
+    assert_rows(stored(store), [("old",)] * 2)
+    store.history.overwrite(filed(trip("new")))
+    assert_rows(stored(store), [("new",)])
+
+
 def test_merging_rewrites_only_touched_dates_and_can_be_repeated(store):
     store.history.overwrite(filed(trip("full", operator="A"), trip("tied"), trip("elsewhere", NEXT_DAY)))
     untouched = sorted(Path(store.history.path).glob(f"*={NEXT_DAY}/*"))

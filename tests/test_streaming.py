@@ -6,8 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from railtally import schemas
+from railtally.models.bundle import DelayModel
+from railtally.models.classifiers import Boosting, fit_boosting
+from railtally.models.dataset import Dataset
 from railtally.sources.partitions import PartitionedTable
-from railtally.streaming import batches, ingest, monitoring
+from railtally.streaming import batches, ingest, monitoring, scoring
 from tests.builders import (
     DAY,
     NEXT_DAY,
@@ -68,7 +71,7 @@ def run_twice(monkeypatch):
 
 def test_a_table_is_replayed_whole_in_several_batches(store):
     rows, seen = table("n int", [(n % 7,) for n in range(20)]), []
-    stream = batches.replay(rows.coalesce(1), rows.schema)
+    stream = batches.replay(rows, rows.schema)
     batches.start_stream(stream, store, "probe", lambda batch, _: seen.append(batch.collect()), None).awaitTermination()
     assert len(seen) == 3
     assert_rows([row for batch in seen for row in batch], rows)
@@ -151,3 +154,21 @@ def test_each_pair_is_written_once_whichever_half_comes_first(inbox, store, run_
     run_twice(monitor, store.matched_pairs)
     assert_rows(store.prediction_accuracy.read(), [(DAY, 4, 0, 1, 1, 2, 2 / 3, 2 / 3)])
     assert store.matched_pairs.read().count() == 4
+
+
+def test_an_alert_is_raised_once_even_if_its_batch_is_replayed(inbox, store, run_twice):
+    history = [trip(str(n), distance_km=500.0 * (n % 2), delay_minutes=10.0 * (n % 2)) for n in range(100)]
+    dataset = Dataset.prepare(table(schemas.TRIPS, history))
+    stump = fit_boosting(dataset.training, settings=Boosting(rounds=1, max_depth=1, learning_rate=0.1))
+    DelayModel(dataset.encoder, dataset.scaling, stump).save(store.model_path)
+    planned = inbox(schemas.PLANNED_TRIPS)
+
+    def score():
+        return scoring.score_planned(planned.stream, register(), store.model_path, store)
+
+    planned.add(trip("far", snapshot_date=DAY, distance_km=480.0), trip("near", snapshot_date=DAY))
+    score().awaitTermination()
+    planned.add(trip("farther", snapshot_date=DAY, distance_km=900.0))
+    run_twice(score, store.alerts)
+    assert_rows(store.alerts.read().select("advertised_train_ident"), [("far",), ("farther",)])
+    assert store.live_predictions.read().count() == 3
