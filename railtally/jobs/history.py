@@ -14,6 +14,7 @@ from railtally.operators.days import days_in
 from railtally.operators.history import day_file_rows, merge_trips, most_complete, with_day_file_name
 from railtally.sources import files
 from railtally.sources.day_files import read_day_files
+from railtally.sources.history import PUBLISHED_ORDER
 from railtally.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -33,7 +34,8 @@ def _replace_history(filed: DataFrame, store: Store) -> Consolidation:
     rows_before = filed.count()
     if not rows_before:
         raise EmptyResultError("There are no daily trips; the history is left as it was.")
-    store.history.overwrite(most_complete(filed))
+    # A trip has at most one row per file, so one shuffle into ranges serves both the choice and the sorted table.
+    store.history.overwrite(most_complete(filed.repartitionByRange(*PUBLISHED_ORDER)))
     report = Consolidation(rows_before, store.history.read().count())
     log.info("Consolidated %d rows into %d trips (%.1f%% removed)", *report[:2], 100 * report.removed_share)
     return report
@@ -48,9 +50,10 @@ def consolidate(store: Store) -> Consolidation:
 def merge_day_files(filed: DataFrame, store: Store) -> list[date]:
     """Merge day-file rows into the history, reading and rewriting only their dates, and return those dates."""
     store.history.recover()
-    dates = days_in(day_file_rows(filed), "trip_start_date")
+    offered = day_file_rows(filed)
+    dates = days_in(offered, "trip_start_date")
     if dates:
-        store.history.rewrite_dates(merge_trips(store.history.read(dates), filed))
+        store.history.rewrite_dates(merge_trips(store.history.read(dates), offered))
     log.info("Merged day files into %d dates of the history", len(dates))
     return dates
 

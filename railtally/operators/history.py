@@ -1,5 +1,7 @@
 """The trip history: of all reports of a train and date, the most complete one."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from railtally.operators.ranking import keep_last
 DAY_FILE_PREFIX, DAY_FILE_SUFFIX = "trips_combined_", ".parquet"
 CANCELED_MARK, TOTAL_FILE = "_canceled", "trips_combined_total.parquet"
 
+_DETAILS = tuple(name for name in schemas.TRIPS.names if name not in schemas.TRIP_KEY)
+
 
 def is_day_file(name: str) -> bool:
     """Whether a file of this name holds a day's trips."""
@@ -37,15 +41,17 @@ def with_ingest_date(filed: DataFrame) -> DataFrame:
     return filed.withColumn("ingest_date", F.try_to_date(stamp, "yyyyMMdd"))
 
 
-def _merit() -> list[Column]:
-    """Orders the reports of one trip from worst to best: by filled columns, then by file name."""
-    filled = sum(F.col(name).isNotNull().cast("int") for name in schemas.TRIPS.names)
-    return [filled, F.col("file_name")]
+def _filled_columns() -> Column:
+    return sum(F.col(name).isNotNull().cast("int") for name in _DETAILS).alias("filled")
 
 
-def most_complete(filed: DataFrame) -> DataFrame:
-    """Per train and date, the day-file row with the fewest nulls, and among those the newest file's."""
-    return keep_last(day_file_rows(filed), schemas.TRIP_KEY, _merit())
+def most_complete(filed: DataFrame, details: Sequence[str] = _DETAILS) -> DataFrame:
+    """Per train and date, the row with the fewest nulls, and among those the newest file's.
+
+    All columns count towards completeness, but only the key, `details` and `file_name` are shuffled and kept.
+    """
+    reports = filed.select(*schemas.TRIP_KEY, *details, "file_name", _filled_columns())
+    return keep_last(reports, schemas.TRIP_KEY, ["filled", "file_name"]).drop("filled")
 
 
 def merge_trips(history: DataFrame, filed: DataFrame) -> DataFrame:
@@ -54,7 +60,7 @@ def merge_trips(history: DataFrame, filed: DataFrame) -> DataFrame:
     `merge_action` says how a row came to stand: 'inserted', 'replaced' or 'kept'. A file that is merged
     again leaves the action of its rows as it was, which makes the merge repeatable.
     """
-    offered = day_file_rows(filed).select(*schemas.FILED_TRIPS.names, F.lit(True).alias("is_new"))
+    offered = filed.select(*schemas.FILED_TRIPS.names, F.lit(True).alias("is_new"))
     candidates = history.withColumn("is_new", F.lit(False)).unionByName(offered, allowMissingColumns=True)
     stored = F.max(F.when(~F.col("is_new"), F.struct("file_name", "merge_action"))).alias("stored")
     is_as_stored = F.col("stored.file_name").eqNullSafe(F.col("file_name"))
@@ -63,7 +69,7 @@ def merge_trips(history: DataFrame, filed: DataFrame) -> DataFrame:
         .when(is_as_stored, F.coalesce("stored.merge_action", F.lit("kept")))
         .otherwise("replaced")
     )
-    winners = keep_last(candidates, schemas.TRIP_KEY, [*_merit(), "is_new"], stored)
+    winners = keep_last(candidates, schemas.TRIP_KEY, [_filled_columns(), "file_name", "is_new"], stored)
     return winners.select(*schemas.FILED_TRIPS.names, action.alias("merge_action"))
 
 

@@ -21,6 +21,8 @@ UNKNOWN_STATION = "<UNKNOWN>"
 MAX_DURATION_MINUTES = 1500
 
 _TIME = "advertised_time_at_location"
+# What deduplication looks at. A caller that needs no more can drop the rest beforehand.
+IDENTITY = ["document_id", "record_no", *SNAPSHOT, "activity_id", "advertised_train_ident", _TIME, "location_signature"]
 _TRIP = ["advertised_train_ident", "service_date", "snapshot_date"]
 _VOTED = ["operator", "train_owner", "from_locations", "to_locations"]
 

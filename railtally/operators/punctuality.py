@@ -14,6 +14,7 @@ from railtally.functions.text import ARRIVALS, activity_kind, station_code
 from railtally.functions.times import LOCAL_ZONE, local_time, minutes_between, seconds_between
 from railtally.operators.distributions import exact_quantiles
 from railtally.operators.stations import station_dimension
+from railtally.runtime import checkpoint
 
 DISTANCE_BAND_KM = 100
 
@@ -105,13 +106,14 @@ def monthly_scorecard(trips: DataFrame) -> DataFrame:
 def county_trend(trips: DataFrame) -> DataFrame:
     """Daily and seven-day punctuality per destination county, for every date that the trips span."""
     county, day = "end_station_county", "trip_start_date"
-    span = trips.agg(F.sequence(F.min(day), F.max(day))).scalar()
-    calendar = trips.select(county).distinct().withColumn("days", span).select(county, F.explode("days").alias(day))
+    counted = checkpoint(punctuality_by(trips, county, day).select(county, day, "trips", "delayed_trips"))
+    span = counted.agg(F.sequence(F.min(day), F.max(day))).scalar()
+    calendar = counted.select(county).distinct().withColumn("days", span).select(county, F.explode("days").alias(day))
     daily = (
-        trips.select(county, day, "is_delayed", F.lit(True).alias("is_trip"))
-        .unionByName(calendar, allowMissingColumns=True)
+        counted.unionByName(calendar, allowMissingColumns=True)
+        .fillna(0)
         .groupBy(county, day)
-        .agg(F.count("is_trip").alias("trips"), delayed_count().alias("delayed_trips"))
+        .agg(F.sum("trips").alias("trips"), F.sum("delayed_trips").alias("delayed_trips"))
     )
     week = Window.partitionBy(county).orderBy(day).rowsBetween(-6, 0)
     return daily.withColumns(

@@ -7,17 +7,13 @@ from railtally.functions.measures import filled_share
 from railtally.functions.reshape import as_rows, record
 from railtally.functions.text import ARRIVALS, DEPARTURES
 from railtally.functions.times import LOCAL_ZONE, local_time, minutes_between
+from railtally.operators.days import days_in, on_days
 from railtally.operators.distributions import exact_quantiles
 from railtally.operators.history import day_file_rows, most_complete
 from railtally.operators.ranking import keep_last
 from railtally.schemas import TRIP_KEY
 
 
-def _calendar(rows: DataFrame, column: str) -> DataFrame:
-    """The distinct dates of a column as `snapshot_date`: one row per day, and so fit to broadcast."""
-    return F.broadcast(rows.select(F.col(column).alias("snapshot_date")).distinct())
-
-
 def snapshot_summary(planned: DataFrame) -> DataFrame:
     """Per snapshot: its trips, the canceled share, the range and median of durations, and distance coverage."""
     totals = planned.groupBy("snapshot_date").agg(
@@ -67,7 +63,7 @@ def trip_outcomes(planned: DataFrame, filed_trips: DataFrame, zone: str = LOCAL_
         key[0], F.col("service_date").alias("trip_date"), "snapshot_date", "start_planned"
     )
     latest_plans = keep_last(plans, key, ["snapshot_date"]).drop("snapshot_date")
-    reports = most_complete(filed_trips).withColumnRenamed("trip_start_date", "trip_date")
+    reports = most_complete(day_file_rows(filed_trips), ["departure_advertised", "delay_minutes", "canceled"])
     shift = minutes_between(F.col("start_planned"), F.col("departure_advertised"))
     outcome = (
         F.when(F.col("file_name").isNull(), "not_reported")
@@ -76,11 +72,10 @@ def trip_outcomes(planned: DataFrame, filed_trips: DataFrame, zone: str = LOCAL_
         .when(shift != 0, "retimed")
         .otherwise("as_planned")
     )
-    departs_on_snapshot = local_time("departure_advertised", zone).cast("date") == F.col("snapshot_date")
+    departs_on_snapshot = local_time("departure_advertised", zone).cast("date").isin(days_in(planned, "snapshot_date"))
     return (
-        latest_plans.join(reports, key, "full")
-        .join(_calendar(planned, "snapshot_date"), departs_on_snapshot, "left")
-        .where(F.col("start_planned").isNotNull() | F.col("snapshot_date").isNotNull())
+        latest_plans.join(reports.withColumnRenamed("trip_start_date", "trip_date"), key, "full")
+        .where(F.col("start_planned").isNotNull() | departs_on_snapshot)
         .select(
             *key,
             outcome.alias("outcome"),
@@ -103,9 +98,9 @@ def stop_outcomes(stops: DataFrame, announcements: DataFrame) -> DataFrame:
     by_time = announcements.select(event).distinct().withColumn("same_time", F.lit(True))
     stands = ~F.col("called_off")
     return (
-        stops.where(F.col("activity_id").isNotNull())
+        on_days(stops, days_in(announcements), "snapshot_date")
+        .where(F.col("activity_id").isNotNull())
         .select("snapshot_date", "location_signature", "activity_id", event)
-        .join(_calendar(announcements, "ingest_date"), "snapshot_date", "left_semi")
         .join(by_id, "activity_id", "left")
         .join(by_time, "event", "left")
         .groupBy("snapshot_date", "location_signature")

@@ -23,6 +23,9 @@ REQUIRED_COLUMNS = (
     "time_at_location_with_seconds",
     "ingest_date",
 )
+# All that plain endpoints, and all that detailed ones, are made from.
+PLAIN_COLUMNS = (*REQUIRED_COLUMNS, "activity_id", "canceled", "operator")
+DETAILED_COLUMNS = (*PLAIN_COLUMNS, "train_owner", "type_of_traffic", "deviation")
 
 
 def trip_endpoints(announcements: DataFrame, *apart: str, detailed: bool = False) -> DataFrame:

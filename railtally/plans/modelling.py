@@ -17,7 +17,7 @@ from railtally.models.features import FEATURES
 from railtally.models.scaling import Scaling
 from railtally.models.tuning import QUICK_GRID, Grid
 from railtally.operators.backtest import backtest_snapshots
-from railtally.operators.history import most_complete
+from railtally.operators.history import day_file_rows, most_complete
 from railtally.runtime import local_table, scratch_folder
 from railtally.schemas import BOOLEAN, DOUBLE, INT, PLANNED_TRIP_KEY, PREDICTIONS, STRING, TRIP_KEY, struct
 from railtally.sources import files
@@ -174,4 +174,5 @@ def forward_backtest(spark: SparkSession, data_dir: str, grid: Grid = QUICK_GRID
     """Per snapshot, how a model of the past fared on the planned trips that followed."""
     model = training.tune_and_fit(_history(spark, data_dir), grid).model
     scored = model.score_planned(read_table(spark, data_dir, "planned_trips"), read_register(spark, data_dir))
-    return backtest_snapshots(scored, most_complete(read_table(spark, data_dir, "daily_trips")))
+    reported = day_file_rows(read_table(spark, data_dir, "daily_trips"))
+    return backtest_snapshots(scored, most_complete(reported, ["departure_advertised", "delay_minutes"]))

@@ -30,10 +30,8 @@ def apply_refetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guard_thin_refetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vet each refetch by its size, so that a failed fetch is quarantined instead of wiping out a good day."""
-    store = Store.scratch(spark)
-    first = read_table(spark, data_dir, "announcements")
-    landing.apply_deliveries(first, store)
-    return landing.apply_sound_refetches(first, read_table(spark, data_dir, "announcement_refetches"), store)
+    first, refetches = (read_table(spark, data_dir, name) for name in ("announcements", "announcement_refetches"))
+    return landing.apply_sound_refetches(first, refetches, Store.scratch(spark))
 
 
 def refetch_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:

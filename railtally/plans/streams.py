@@ -1,19 +1,23 @@
 """Queries that replay stored tables through a stream, and return its table once it has caught up."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from railtally import schemas
 from railtally.jobs import training
 from railtally.models.tuning import QUICK_GRID, Grid
 from railtally.operators.deliveries import side_summary
+from railtally.operators.trips import PLAIN_COLUMNS
 from railtally.sources.store import Store
 from railtally.sources.tables import read_register, read_table
 from railtally.streaming import ingest, monitoring, scoring
 from railtally.streaming.batches import replay
 
 
-def _replayed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return replay(read_table(spark, data_dir, name), schemas.INPUT_TABLES[name])
+def _replayed(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """An input table as a file stream. Columns that the stream does not read need not be copied."""
+    return replay(read_table(spark, data_dir, name).select(*columns), schemas.INPUT_TABLES[name])
 
 
 def stream_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +31,8 @@ def stream_trip_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily trips, once first deliveries and refetches have streamed in."""
     store = Store.scratch(spark)
     first, refetches = (read_table(spark, data_dir, name) for name in ("announcements", "announcement_refetches"))
-    deliveries = replay(first.unionByName(refetches, allowMissingColumns=True), schemas.DELIVERIES)
+    delivered = first.unionByName(refetches, allowMissingColumns=True).select(*ingest.TRIP_REFRESH_COLUMNS)
+    deliveries = replay(delivered, schemas.DELIVERIES)
     ingest.refresh_trips(deliveries, read_register(spark, data_dir), store).awaitTermination()
     return store.daily_trips.read()
 
@@ -42,14 +47,16 @@ def stream_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct events per advertised hour, once all announcements have streamed in."""
     store = Store.scratch(spark)
-    monitoring.count_hourly_traffic(_replayed(spark, data_dir, "announcements"), store).awaitTermination()
+    announcements = _replayed(spark, data_dir, "announcements", monitoring.TRAFFIC_COLUMNS)
+    monitoring.count_hourly_traffic(announcements, store).awaitTermination()
     return store.hourly_traffic.read().drop("event_date")
 
 
 def stream_daily_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Punctuality per date, once all announcements have streamed in."""
     store = Store.scratch(spark)
-    monitoring.track_daily_punctuality(_replayed(spark, data_dir, "announcements"), store).awaitTermination()
+    announcements = _replayed(spark, data_dir, "announcements", PLAIN_COLUMNS)
+    monitoring.track_daily_punctuality(announcements, store).awaitTermination()
     return store.daily_punctuality.read()
 
 

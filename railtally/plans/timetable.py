@@ -1,6 +1,7 @@
 """Queries on saved timetables and the planned trips made from them."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bodies(spark, data_dir, "planned_documents")
 
 
-def _distinct_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    return planned.dedup_stops(normalize_planned_stops(spark, data_dir))
+def _distinct_stops(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    return planned.dedup_stops(normalize_planned_stops(spark, data_dir).select(*columns))
 
 
 def land_planned_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,8 @@ def latest_planned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many planned stops and daily trips each stage of deduplication removes."""
-    return reconciliation.dedup_audit(_distinct_stops(spark, data_dir), read_table(spark, data_dir, "daily_trips"))
+    stops = _distinct_stops(spark, data_dir, planned.IDENTITY)
+    return reconciliation.dedup_audit(stops, read_table(spark, data_dir, "daily_trips"))
 
 
 def inspect_planned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,4 +104,5 @@ def planned_versus_actual_trips(spark: SparkSession, data_dir: str) -> DataFrame
 
 def planned_stop_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, the planned stops that were later kept, retimed, canceled or never announced."""
-    return reconciliation.stop_outcomes(_distinct_stops(spark, data_dir), read_table(spark, data_dir, "announcements"))
+    stops = _distinct_stops(spark, data_dir, planned.IDENTITY)
+    return reconciliation.stop_outcomes(stops, read_table(spark, data_dir, "announcements"))

@@ -37,6 +37,7 @@ def start_stream(
     """Feed batches to `handle`, resuming where the stream of this name stopped.
 
     With `every`, such as '5 minutes', it keeps looking for files. Without, it ends once it has caught up.
+    Spark cannot see which columns `handle` uses, so select them on `stream` for the scan to skip the others.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", f"{store.root}/streams/{name}/checkpoint")

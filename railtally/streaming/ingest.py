@@ -13,6 +13,8 @@ from railtally.runtime import cached
 from railtally.sources.store import Store
 from railtally.streaming.batches import log_batch, start_stream
 
+TRIP_REFRESH_COLUMNS = (*trips.DETAILED_COLUMNS, "fetched_at")
+
 
 def land_feed(responses: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the newest fetch of each day and kind in the raw store. The log reunites a fetch that spans batches."""
@@ -39,7 +41,7 @@ def refresh_trips(deliveries: DataFrame, register: DataFrame, store: Store, ever
         with cached(trips.standard_trips(trips.merge_endpoints(newest_rows(logged)), register)) as built:
             mirror_days(built, store, days)
 
-    return start_stream(deliveries, store, name, refresh, every)
+    return start_stream(deliveries.select(*TRIP_REFRESH_COLUMNS), store, name, refresh, every)
 
 
 def upsert_history(filed_trips: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

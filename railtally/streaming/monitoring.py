@@ -14,6 +14,8 @@ from railtally.schemas import DAILY_TRIP_KEY
 from railtally.sources.store import Store
 from railtally.streaming.batches import log_batch, start_stream
 
+TRAFFIC_COLUMNS = ("activity_id", "activity_type", "advertised_time_at_location", "canceled")
+
 
 def count_hourly_traffic(stream: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Count distinct events per advertised hour, however late or often they are announced."""
@@ -25,7 +27,7 @@ def count_hourly_traffic(stream: DataFrame, store: Store, every: str | None = No
         hours = announcements.hourly_traffic(announcements.merge_events(logged))
         store.hourly_traffic.replace(hours.withColumn("event_date", F.col("hour_start").cast("date")))
 
-    return start_stream(stream, store, name, count, every)
+    return start_stream(stream.select(*TRAFFIC_COLUMNS), store, name, count, every)
 
 
 def track_daily_punctuality(stream: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -41,7 +43,7 @@ def track_daily_punctuality(stream: DataFrame, store: Store, every: str | None =
         # A new last arrival without an actual time withdraws its trip, which may have been the date's only one.
         table.replace_with_nothing(set(dates) - {row.trip_start_date for row in figures})
 
-    return start_stream(stream, store, name, track, every)
+    return start_stream(stream.select(*trips.PLAIN_COLUMNS), store, name, track, every)
 
 
 def monitor_predictions(
