@@ -103,8 +103,10 @@ def _consolidate(store: Store, args: argparse.Namespace) -> None:
 
 
 def _merge(store: Store, args: argparse.Namespace) -> None:
-    """Merge a table of daily trips into the history."""
-    history.merge_day_files(read_table(store.spark, args.data, "daily_trips"), store)
+    """Keep a table of daily trips as day files, and merge it into the history."""
+    filed = read_table(store.spark, args.data, "daily_trips")
+    write_day_files(filed, store.day_files_path)
+    history.merge_day_files(filed, store)
 
 
 def _backfill(store: Store, args: argparse.Namespace) -> None:

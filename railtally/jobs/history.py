@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from railtally.errors import EmptyResultError
-from railtally.jobs.daily_trips import write_days
+from railtally.jobs.daily_trips import publish_day_files, write_days
 from railtally.operators.days import days_in
 from railtally.operators.history import day_file_rows, merge_trips, most_complete, with_day_file_name
 from railtally.sources import files
@@ -61,7 +61,7 @@ def merge_day_files(filed: DataFrame, store: Store) -> list[date]:
 def backfill(
     announcements: DataFrame, register: DataFrame, store: Store, days_per_job: int = 31, resume: bool = True
 ) -> Consolidation:
-    """Rebuild the trips of every landed day, and the history from them.
+    """Rebuild the trips and the day file of every landed day, and the history from them.
 
     Finished days are noted after each job, and a backfill that was stopped skips them unless `resume` is off.
     """
@@ -70,6 +70,7 @@ def backfill(
     remaining = [day for day in days_in(announcements) if str(day) not in trips_by_day]
     for days in batched(remaining, days_per_job):
         report = write_days(announcements, register, store, days)
+        publish_day_files([day.ingest_date for day in report if day.trips], store)
         trips_by_day.update({str(day.ingest_date): day.trips for day in report})
         files.write_note(store.spark, progress, json.dumps(trips_by_day))
     written = store.daily_trips.read(day for day, trips in trips_by_day.items() if trips)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from railtally.functions.reshape import stacked
 from railtally.models.features import CATEGORIES
 from railtally.operators.ranking import with_position
-from railtally.runtime import broadcast_if_small, local_table
+from railtally.runtime import BROADCAST_LIMIT_BYTES, checkpoint, local_table, size_in_bytes
 from railtally.schemas import BIGINT, INT, STRING, struct
 
 UNKNOWN = "UNKNOWN"
@@ -38,20 +38,23 @@ def fit_codes(inputs: DataFrame) -> DataFrame:
 
 
 class CategoryEncoder:
-    """Applies a table of codes, which is broadcast if it is found to be small."""
+    """Applies a table of codes. Each column's codes are measured, and broadcast only if they are small."""
 
     def __init__(self, codes: DataFrame):
-        self.codes = broadcast_if_small(codes.select(CODES.names))
-        unknown = self.codes.where(F.col("category") == UNKNOWN).collect()
-        self._unknown_codes = {f"{row.column_name}_encoded": row.code for row in unknown}
+        self.codes = checkpoint(codes.select(CODES.names))
+        per_column = self.codes.groupBy("column_name").agg(
+            F.max(F.when(F.col("category") == UNKNOWN, F.col("code"))).alias("unknown_code"),
+            (size_in_bytes() <= BROADCAST_LIMIT_BYTES).alias("is_small"),
+        )
+        self._columns = sorted(per_column.collect())
 
     def encode(self, inputs: DataFrame) -> DataFrame:
         """Replace each category column by its `_encoded` one."""
-        for name in CATEGORIES:
+        for name, _, is_small in self._columns:
             codes = self.codes.where(F.col("column_name") == name)
             lookup = codes.select(F.col("category").alias(name), F.col("code").alias(f"{name}_encoded"))
-            inputs = inputs.join(lookup, name, "left")
-        return inputs.drop(*CATEGORIES).fillna(self._unknown_codes)
+            inputs = inputs.join(F.broadcast(lookup) if is_small else lookup, name, "left")
+        return inputs.drop(*CATEGORIES).fillna({f"{name}_encoded": unknown for name, unknown, _ in self._columns})
 
 
 def unseen_categories(planned: DataFrame, history: DataFrame) -> DataFrame:

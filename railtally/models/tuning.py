@@ -70,6 +70,7 @@ def search_grid(dataset: Dataset, grid: Grid = FULL_GRID, width: int = 8) -> lis
 
     def validate(fit: tuple[Boosting, int]) -> dict[Boosting, float]:
         settings, fold = fit
+        # Test trips have no fold, and so pass neither filter.
         model = fit_boosting(dataset.rows.where(F.col("fold") != fold), dataset.seed, settings)
         by_length = f1_by_length(model, dataset.rows.where(F.col("fold") == fold), lengths)
         return {settings._replace(rounds=length): f1 for length, f1 in by_length.items()}

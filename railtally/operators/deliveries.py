@@ -11,6 +11,7 @@ from railtally import schemas
 from railtally.functions.reshape import as_rows, record
 from railtally.operators.announcements import with_kind
 from railtally.operators.conform import with_missing_as_null
+from railtally.operators.days import days_in, on_days
 from railtally.operators.ranking import keep_last
 from railtally.runtime import broadcast_if_small
 
@@ -68,6 +69,7 @@ def vet_refetches(stored: DataFrame, refetches: DataFrame, min_ratio: float = MI
     def standing_after(stored_rows: Column, new_rows: Column) -> Column:
         return F.when(is_sound(new_rows, stored_rows), new_rows).otherwise(stored_rows)
 
+    stored = on_days(stored, days_in(refetches))
     earlier = Window.partitionBy("ingest_date").orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, -1)
     sizes = (
         refetches.groupBy(DELIVERY)
@@ -88,6 +90,7 @@ def vet_refetches(stored: DataFrame, refetches: DataFrame, min_ratio: float = MI
 
 def refetch_changes(stored: DataFrame, refetches: DataFrame) -> DataFrame:
     """Per refetch, the event ids that it added, removed, changed or left as in the delivery before it."""
+    stored = on_days(stored, days_in(refetches))
     previous = F.lag("fetched_at").over(Window.partitionBy("ingest_date").orderBy("fetched_at"))
     comparison = [*DELIVERY, "previous_fetched_at"]
     # A delivery takes part in at most two comparisons: as the new side of its own, and the old side of the next.

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -75,6 +75,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def size_in_bytes() -> Column:
+    """Aggregate: about how much room the rows take, measured as JSON."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+
+
 def broadcast_if_small(summary: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Compute and measure a summary that is about to be joined back to the table it came from.
 
@@ -82,8 +87,7 @@ def broadcast_if_small(summary: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BY
     Within the limit the summary is broadcast instead; beyond it, it takes part in an ordinary shuffle join.
     """
     summary = checkpoint(summary)
-    size = summary.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(summary) if (size or 0) <= limit_bytes else summary
+    return F.broadcast(summary) if summary.agg(size_in_bytes()).first()[0] <= limit_bytes else summary
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

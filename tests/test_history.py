@@ -137,4 +137,7 @@ def test_a_stopped_backfill_resumes_with_the_days_that_are_left(store, monkeypat
         history.backfill(events, register(), store, days_per_job=1)
     history.backfill(events, register(), store, days_per_job=1)
     assert attempts == [(DAY,), (NEXT_DAY,), (NEXT_DAY,)]
-    assert_rows(stored(store, "file_name"), [("1", day_file(20)), ("2", day_file(21)), ("split", day_file(21))])
+    expected = [("1", day_file(20)), ("2", day_file(21)), ("split", day_file(21))]
+    assert_rows(stored(store, "file_name"), expected)
+    history.consolidate(store)
+    assert_rows(stored(store, "file_name"), expected)
