@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 
 # A well-known-text point: longitude, then latitude.
-_DEGREES = r"([+-]?[0-9]+(?:\.[0-9]+)?)"
-_POINT = rf"(?U)POINT\s*\(\s*{_DEGREES}\s+{_DEGREES}\s*\)"
+_POINT = r"(?U)POINT\s*\(\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s+([+-]?[0-9]+(?:\.[0-9]+)?)\s*\)"
 
 
 def parse_position(text: Column) -> Column:

@@ -1,8 +1,10 @@
 import json
+from pathlib import Path
 
 import pytest
 
 from railtally import cli, schemas
+from railtally.plans.catalog import all_queries
 from tests.builders import (
     AS_OF,
     DAY,
@@ -65,6 +67,11 @@ def test_queries_are_listed_with_their_purpose(command, capsys):
     assert "build_daily_trips" in listing and "None" not in listing
 
 
+def test_the_documentation_lists_every_query():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name, query in all_queries().items() if f"| `{name}` | {query.__doc__} |" not in documented] == []
+
+
 def test_an_archive_is_imported_and_then_kept_up(command, store, tmp_path):
     data, stored, archive = ("--data", tmp_path), ("--store", store.root), tmp_path / "archive"
     for kind, event in zip(("departures", "arrivals"), journey("1")):
