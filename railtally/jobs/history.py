@@ -2,6 +2,7 @@
 
 import json
 import logging
+from contextlib import suppress
 from datetime import date
 from itertools import batched
 from typing import NamedTuple
@@ -66,7 +67,11 @@ def backfill(
     Finished days are noted after each job, and a backfill that was stopped skips them unless `resume` is off.
     """
     progress = f"{store.root}/state/backfilled_days.json"
-    trips_by_day = json.loads((resume and files.read_note(store.spark, progress)) or "{}")
+    trips_by_day = {}
+    if resume:
+        # A note that is missing, or was cut short by the stop, only means starting over.
+        with suppress(json.JSONDecodeError):
+            trips_by_day = json.loads(files.read_note(store.spark, progress) or "")
     remaining = [day for day in days_in(announcements) if str(day) not in trips_by_day]
     for days in batched(remaining, days_per_job):
         report = write_days(announcements, register, store, days)

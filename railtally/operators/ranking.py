@@ -93,5 +93,5 @@ def with_running_totals(
 
 def with_position(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number the rows of each group from 1, like `row_number` but with a group spread over many tasks."""
-    numbered = with_running_totals(rows, group, order, {"_rows": F.lit(1)})
-    return numbered.withColumnRenamed("running__rows", name).drop("total__rows")
+    numbered = with_running_totals(rows, group, order, {name: F.lit(1)})
+    return numbered.withColumnRenamed(f"running_{name}", name).drop(f"total_{name}")

@@ -24,12 +24,12 @@ def stitch_runs(announcements: DataFrame, max_gap_hours: int = 6) -> DataFrame:
         .where(F.col(_TRAIN).isNotNull() & time.isNotNull() & F.col("kind").isNotNull())
         .withColumn("slot", F.floor(epoch_seconds(time).cast("bigint") / gap_seconds))
     )
-    slots = _chain_slots(_summarize_slots(events), gap_seconds)
+    slots = _summarize_slots(events).unionByName(_id_appearances(events), allowMissingColumns=True)
 
     # An id counts once per run: in the first of the run's slots where it appears.
     is_new = F.col("previous_slot").isNull() | (F.col("previous_slot") < F.col("first_slot"))
     runs = (
-        slots.join(_id_appearances(events), [_TRAIN, "slot"])
+        _chain_slots(slots, gap_seconds)
         .groupBy(_TRAIN, "first_slot")
         .agg(
             F.min("earliest").alias("run_start"),
@@ -72,10 +72,11 @@ def _summarize_slots(events: DataFrame) -> DataFrame:
 
 
 def _chain_slots(slots: DataFrame, gap_seconds: int) -> DataFrame:
-    """Name each slot's run by the `first_slot` of that run."""
+    """Give every row of a slot the `first_slot` of the run that the slot belongs to."""
     in_order = Window.partitionBy(_TRAIN).orderBy("slot")
-    pause = seconds_between(F.lag("latest").over(in_order), F.col("earliest"))
-    opened = slots.withColumn("opens_run", F.coalesce(pause > gap_seconds, F.lit(True)))
+    last_seen = F.max("latest").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    pause = seconds_between(last_seen, F.col("earliest"))
+    opened = slots.withColumn("opens_run", last_seen.isNull() | (pause > gap_seconds))
     return opened.withColumn("first_slot", F.max(F.when(F.col("opens_run"), F.col("slot"))).over(in_order))
 
 

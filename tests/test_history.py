@@ -48,6 +48,22 @@ def test_day_files_of_every_age_are_read_in_the_standard_layout(spark, tmp_path)
     assert_rows(found.rows.select("advertised_train_ident", "departure_advertised", "file_name"), expected)
 
 
+def test_every_kind_of_broken_day_file_is_skipped_whole(spark, tmp_path):
+    # The damage is made up for this test: no bytes, half the bytes, no parts, and one bad part among good ones.
+    key = {"advertised_train_ident": "1", "trip_start_date": DAY}
+    copy_in(tmp_path, day_file(1), **key)
+    sound = (tmp_path / day_file(1)).read_bytes()
+    (tmp_path / day_file(2)).touch()
+    (tmp_path / day_file(3)).write_bytes(sound[: len(sound) // 2])
+    (tmp_path / day_file(4)).mkdir()
+    copy_in(tmp_path / day_file(5), "a.parquet", **key)
+    (tmp_path / day_file(5) / "b.parquet").write_bytes(sound[:-1])
+
+    found = read_day_files(spark, str(tmp_path))
+    assert found.unreadable == [day_file(day) for day in (2, 3, 4, 5)]
+    assert_rows(found.rows.select("file_name"), [(day_file(1),)])
+
+
 def test_a_readable_day_file_needs_both_keys(spark, tmp_path):
     copy_in(tmp_path, day_file(1), advertised_train_ident="1")
     with pytest.raises(MissingColumnsError, match=f"{day_file(1)}: trip_start_date"):
