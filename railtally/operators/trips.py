@@ -32,13 +32,14 @@ def trip_endpoints(announcements: DataFrame, *apart: str, detailed: bool = False
     """Per train, UTC date and landed day: structs `departure` and `arrival`, and `announcement_rows`.
 
     One aggregation finds both ends, so tasks shuffle a row per group rather than per announcement. Events
-    are ordered by advertised time, then id, then their other fields, which makes the choice repeatable.
+    are ordered by advertised time, then id (null last), then their other fields, so the choice is repeatable.
     Without `detailed`, stations, owners and the nested lists are not even read. `apart` names further
     columns to group by, until `merge_endpoints` combines their groups.
     """
     require_columns(announcements, REQUIRED_COLUMNS, "the announcements")
     arrival = {
         "advertised": F.col("advertised_time_at_location"),
+        "lacks_id": F.col("activity_id").isNull(),
         "activity_id": F.col("activity_id"),
         "actual": F.col("time_at_location_with_seconds"),
         "canceled": F.coalesce("canceled", F.lit(False)),

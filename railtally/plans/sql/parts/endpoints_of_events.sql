@@ -15,7 +15,7 @@ WITH stops AS (
     SELECT *, row_number() OVER (
         PARTITION BY ingest_date, advertised_train_ident, trip_start_date
         ORDER BY
-            stop.advertised, activity_id, stop.actual NULLS FIRST, stop.canceled,
+            stop.advertised, activity_id NULLS LAST, stop.actual NULLS FIRST, stop.canceled,
             if(kind = 'departures', stop.operator, NULL) NULLS FIRST, stop.signature NULLS FIRST,
             stop.train_owner NULLS FIRST, stop.traffic NULLS FIRST, stop.deviation NULLS FIRST
     ) AS place

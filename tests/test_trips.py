@@ -59,6 +59,13 @@ def test_landed_days_never_form_a_trip_together():
     assert built([departure(), arrival(ingest_date=NEXT_DAY)]).isEmpty()
 
 
+def test_simultaneous_events_are_ordered_by_id_with_missing_ids_last():
+    ids = {"b": 60, "a": 120, None: 180}
+    events = [departure(activity_id=name, operator=name) for name in ids]
+    events += [arrival(late_by=late, activity_id=name) for name, late in ids.items()]
+    assert_rows(built(events, "operator", "delay_minutes"), [("1", "a", 3.0)])
+
+
 def test_conflicting_copies_give_the_same_trip_in_any_order():
     events = [departure(late_by=late, activity_id="d", operator=name) for late in (0, 9) for name in "AB"]
     events += [arrival(late_by=late, activity_id="a") for late in (1, 400, 7)]
