@@ -37,13 +37,16 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def read_note(spark: SparkSession, path: str) -> str | None:
-    """What `write_note` stored, or None if the file is missing."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _resolve(spark, path)
-    if not system.exists(location):
-        return None
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """What `write_note` stored, or None if the file is missing."""
+    return read_bytes(spark, path).decode() if exists(spark, path) else None
