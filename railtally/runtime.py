@@ -1,5 +1,6 @@
 """The Spark session, and the few execution habits that all jobs share."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -14,8 +15,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from railtally.errors import ConfigurationError
+from railtally.sources import files
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+_PACKED_BYTES_PER_TASK = 8 * 1024 * 1024
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -70,6 +73,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def packed(rows: DataFrame) -> DataFrame:
+    """A `checkpoint` whose small parts are read together, as Spark does with small files, by at least a task per core.
+
+    A filter or an aggregate may leave next to nothing in each of a great many partitions, and every reader of a
+    plain checkpoint would start a task for each of them.
+    """
+    spark, rows = rows.sparkSession, checkpoint(rows)
+    size = files.size(spark, rows._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, math.ceil(size / _PACKED_BYTES_PER_TASK)))
+
+
 def written(rows: DataFrame) -> DataFrame:
     """`rows` as a new Parquet table in the shared folder.
 
@@ -102,8 +116,21 @@ def broadcast_if_small(summary: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BY
     Spark estimates an aggregate by the size of its input, and would shuffle the large side to meet it.
     Within the limit the summary is broadcast instead; beyond it, it takes part in an ordinary shuffle join.
     """
-    summary = checkpoint(summary)
-    return F.broadcast(summary) if summary.agg(size_in_bytes()).first()[0] <= limit_bytes else summary
+    summary = packed(summary)
+    return F.broadcast(summary) if _is_small(summary, limit_bytes) else summary
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Drop the rows that match none of `wanted` in its columns, if that takes no shuffle, and else leave them all.
+
+    This spares a large table's aggregation the keys that a later join would discard anyway.
+    """
+    wanted = packed(wanted.distinct())
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if _is_small(wanted, limit_bytes) else rows
+
+
+def _is_small(rows: DataFrame, limit_bytes: int) -> bool:
+    return rows.agg(size_in_bytes()).first()[0] <= limit_bytes
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -1,8 +1,16 @@
 """Listing and marking folders on whichever file system a path names: local, HDFS or an object store."""
 
+from datetime import UTC, datetime
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class Status(NamedTuple):
+    size: int
+    modified_at: datetime
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
@@ -14,10 +22,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """The number of names in a path, counted from the root of its file system."""
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path from the root of its file system, without the name of that."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().getPath()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def status(spark: SparkSession, path: str) -> Status:
+    """How large a file is, and when it was last saved."""
     system, location = _resolve(spark, path)
-    return system.makeQualified(location).depth()
+    found = system.getFileStatus(location)
+    return Status(found.getLen(), datetime.fromtimestamp(found.getModificationTime() / 1000, UTC))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
