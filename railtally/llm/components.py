@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtally.operators.skew import join_spread
-from railtally.runtime import checkpoint, written
+from railtally.runtime import packed, written
 
 _EDGES = "child long, parent long"
 
@@ -36,11 +36,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     nodes meet in one task and are contracted; as each task contracts its own first, a node has at most one such edge
     per task. Then every edge moves up to its parent's parent, in a join that deals the children of a hub over tasks.
     """
-    edges = links.mapInArrow(_contract, _EDGES)
+    edges = packed(links).mapInArrow(_contract, _EDGES)
     while True:
-        edges = written(edges.repartition("child").mapInArrow(_contract, _EDGES))
+        edges = written(packed(edges.repartition("child")).mapInArrow(_contract, _EDGES))
         mentions = edges.union(edges.select("parent", F.lit(None))).toDF("parent", "above")
-        unsettled = checkpoint(
+        unsettled = packed(
             mentions.groupBy("parent")
             .agg(F.min("above").alias("above"), F.count("*").alias("mentions"))
             .where("above IS NOT NULL AND mentions > 1")

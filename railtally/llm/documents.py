@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtally.runtime import broadcast_if_small, checkpoint
+from railtally.runtime import broadcast_if_small, packed
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -38,7 +38,7 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     greatest text stays, and the other columns break ties. Only the ids are read to find out whether any repeat.
     """
     docs = docs.withColumn("doc_id", F.col("doc_id").cast("long")).where(F.col("doc_id").isNotNull())
-    repeated = checkpoint(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    repeated = packed(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if repeated.isEmpty():
         return docs
     repeated = broadcast_if_small(repeated)

@@ -22,7 +22,7 @@ from railtally.llm.components import connected_components
 from railtally.llm.documents import distinct_documents, without_documents
 from railtally.llm.shingles import shingle_corpus
 from railtally.operators.skew import join_spread
-from railtally.runtime import checkpoint, written
+from railtally.runtime import packed, written
 
 _FRAGMENT_BITS_PER_BAND = 1
 _TILE_SIDE = 500
@@ -63,14 +63,14 @@ def _index(docs: DataFrame, threshold: float, width: int) -> _Index:
     size, rest, shared = F.col("size"), F.col("rest"), F.col("shared")
     document = Window.partitionBy("doc_id")
     backwards = document.orderBy(F.desc("band"), F.desc("atom"))
-    ordered = checkpoint(
+    ordered = packed(
         atoms.join(classes.select("doc_id", F.col("n_shingles").alias("size")), "doc_id")
         .withColumns({"shared": F.sum("weight").over(document), "rest": F.sum("weight").over(backwards)})
         .where(_suffices(shared, size + shared, least))
     )
     fragment = F.struct("band", F.shiftright("atom", 64 - _FRAGMENT_BITS_PER_BAND).alias("slice")).alias("fragment")
     weights = F.map_from_entries(F.collect_list(F.struct("atom", "weight"))).alias("atoms")
-    segments = checkpoint(ordered.groupBy("doc_id", "size", fragment).agg(weights))
+    segments = packed(ordered.groupBy("doc_id", "size", fragment).agg(weights))
     entries = ordered.where(_suffices(rest, size + rest, least)).withColumn("typicality", shared / size)
     return _Index(least, classes, segments, entries.select("atom", "doc_id", size, rest, "typicality"))
 
@@ -105,7 +105,7 @@ def _candidates(index: _Index, members: DataFrame) -> DataFrame:
 def _links(index: _Index, candidates: DataFrame) -> DataFrame:
     """Count each candidate pair's overlap fragment by fragment, sum the parts, and keep the pairs that link."""
     others = index.segments.toDF("other_id", "other_size", "fragment", "other_atoms")
-    halves = checkpoint(join_spread(checkpoint(candidates), index.segments, ["doc_id"]))
+    halves = packed(join_spread(packed(candidates), index.segments, ["doc_id"]))
     common = F.map_zip_with("atoms", "other_atoms", lambda _, one, other: F.when(one == other, one).otherwise(0))
     partial_overlap = F.aggregate(F.map_values(common), F.lit(0).cast("long"), lambda total, weight: total + weight)
     overlap, both_sizes = F.col("overlap"), F.col("size") + F.col("other_size")
@@ -127,7 +127,7 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> S
     index = _index(docs, threshold, width)
     sizes = index.entries.groupBy("atom").agg(F.count("*").alias("n_members")).where("n_members > 1")
     everyone = {"group": F.col("doc_id"), "probe": F.lit(True), "n_probes": F.col("n_members")}
-    members = checkpoint(join_spread(index.entries, sizes, ["atom"]).withColumns(everyone))
+    members = packed(join_spread(index.entries, sizes, ["atom"]).withColumns(everyone))
     return SimilarPairs(_links(index, _candidates(index, members)), index.classes)
 
 
@@ -160,19 +160,24 @@ def _components(index: _Index) -> DataFrame:
     components = entries.select("doc_id", F.col("group").alias("component_id")).limit(0)
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52)
     drawn = 0
-    while not (atoms := checkpoint(_open_atoms(entries))).isEmpty():
+    while True:
+        atoms = packed(_open_atoms(entries))
+        if not (most_outsiders := atoms.agg(F.max("n_outsiders")).first()[0]):
+            return components
         is_drawn = (F.col("group") != F.col("largest_group")) & (lot * F.col("n_outsiders") < drawn)
         probes = {
             "probe": (F.col("doc_id") == F.col("hub")) | is_drawn,
             "n_probes": F.least("n_outsiders", F.lit(drawn + 1)),
         }
-        members = checkpoint(join_spread(entries, atoms, ["atom"]).withColumns(probes))
-        links = _links(index, _candidates(index, members)).select("doc_id", "other_id")
-        components = connected_components(links.union(components))
-        regrouped = members.where("NOT probe").join(components, "doc_id", "left")
-        entries = written(regrouped.select(*index.entries.columns, F.coalesce("component_id", "doc_id").alias("group")))
-        drawn = max(1, drawn) * _PROBE_GROWTH
-    return components
+        members = packed(join_spread(entries, atoms, ["atom"]).withColumns(probes))
+        links = packed(_links(index, _candidates(index, members)).select("doc_id", "other_id"))
+        if not links.isEmpty():
+            components = connected_components(links.union(components))
+        if most_outsiders <= max(1, drawn):
+            return components
+        group = F.coalesce("component_id", "doc_id").alias("group")
+        left = members.where("NOT probe").join(components, "doc_id", "left")
+        entries, drawn = written(left.select(*index.entries.columns, group)), max(1, drawn) * _PROBE_GROWTH
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:

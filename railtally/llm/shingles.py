@@ -28,7 +28,7 @@ from railtally.llm.arrays import (
 from railtally.llm.documents import without_documents
 from railtally.llm.words import split_words, word_hashes
 from railtally.operators.skew import join_spread
-from railtally.runtime import checkpoint, shuffle_partitions
+from railtally.runtime import packed, shuffle_partitions
 
 _BATCH_BYTES = 2 << 20
 _SHINGLES_PER_RANGE = 1 << 20
@@ -73,13 +73,13 @@ def _census(docs: DataFrame, width: int) -> DataFrame:
             cells = pack(shingles[common], range(common.sum() + 1))
             yield pa.record_batch([pa.nulls(len(cells), pa.int64()), cells, holders[common]], schema)
 
-    return checkpoint(docs.mapInArrow(count, "doc_id long, digest binary, n long"))
+    return packed(docs.mapInArrow(count, "doc_id long, digest binary, n long"))
 
 
 def _common_shingles(census: DataFrame) -> np.ndarray:
     """The sorted hashes of the commonest shingles, at most 16 MB. Which ones these are changes no result."""
     totals = census.where("doc_id IS NULL").groupBy("digest").agg(F.sum("n").alias("n"))
-    common = checkpoint(totals.where(F.col("n") >= _COMMON_IN_ALL))
+    common = packed(totals.where(F.col("n") >= _COMMON_IN_ALL))
     # No more than k shingles can each have a k-th of the total.
     least = (common.agg(F.sum("n")).first()[0] or 0) / _MOST_COMMON_SHINGLES
     return np.sort(unpack(common.where(F.col("n") >= least).toArrow()["digest"], np.uint64))
@@ -144,7 +144,7 @@ def shingle_corpus(docs: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     census = _census(docs, width)
     sets = census.where("doc_id IS NOT NULL")
     firsts = sets.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    classes = checkpoint(
+    classes = packed(
         join_spread(sets, firsts.where("copies > 1"), ["digest"], "left").select(
             "doc_id", F.col("n").alias("n_shingles"), F.coalesce("first", "doc_id").alias("class_id")
         )
