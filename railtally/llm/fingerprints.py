@@ -91,7 +91,8 @@ def aligned_passages(docs: DataFrame, pairs: DataFrame, k: int = 6) -> DataFrame
     for the place in `other_id`. A repeated anchor's n-th use meets its n-th use in the other document, so periodic
     texts cost no more than others. Repeated pairs count once; pairs with a null or unknown id give no row.
     """
-    found = distinct_documents(docs).select("doc_id", F.inline(from_fingerprint(F.col("fingerprint"))))
+    stored = distinct_documents(docs.select("doc_id", F.col("fingerprint").alias("text")))
+    found = stored.select("doc_id", F.inline(from_fingerprint(F.col("text"))))
     uses = found.withColumn("use", F.row_number().over(Window.partitionBy("doc_id", "hash").orderBy("position")))
     others = uses.withColumnsRenamed({"doc_id": "other_id", "position": "other_position"})
     asked = join_spread(pairs.selectExpr("long(doc_id) doc_id", "long(other_id) other_id").distinct(), uses, ["doc_id"])

@@ -72,7 +72,7 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
 
     - `digest`: the SHA-256 of its entire canonical text, which for a null text is that of the empty one;
     - `license_id`: the licence that the entire text is, as in a LICENSE file, or null;
-    - `licenses`: the sorted ids of all that the text is or carries as an entire paragraph or line.
+    - `licenses`: that one, or else the sorted ids of all that the text carries as an entire paragraph or line.
 
     The digests of a small catalog are broadcast, so only one short row per document or match is shuffled.
     """
@@ -85,13 +85,14 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
         .select("doc_id", (F.col("part_no") == 0).alias("entire"), F.sha2("part", 256).alias("digest"))
     )
     entire = F.col("entire")
+    own = F.max(F.when(entire, F.col("license_id")))
     return (
         digests.join(broadcast_if_small(license_digests(catalog)), "digest", "left")
         .where(entire | F.col("license_id").isNotNull())
         .groupBy("doc_id")
         .agg(
             F.max(F.when(entire, F.col("digest"))).alias("digest"),
-            F.max(F.when(entire, F.col("license_id"))).alias("license_id"),
-            F.array_sort(F.collect_set("license_id")).alias("licenses"),
+            own.alias("license_id"),
+            F.when(own.isNull(), F.array_sort(F.collect_set("license_id"))).otherwise(F.array(own)).alias("licenses"),
         )
     )

@@ -12,21 +12,22 @@ Texts are UTF-8 bytes, and offsets count bytes from 0. A repeat never crosses do
 """
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.llm.arrays import text_slices, utf8
 from railtally.llm.documents import distinct_documents, unused_name, whole_text, with_findings
 from railtally.llm.spans import merge_spans
-from railtally.llm.suffix_arrays import cut_sections, maximal_repeats
+from railtally.llm.suffix_arrays import common_prefix, cut_sections, maximal_repeats
 from railtally.operators.skew import join_spread
-from railtally.runtime import broadcast_if_small, checkpoint
+from railtally.runtime import broadcast_if_small, checkpoint, written
 
 _BUCKET_LIMIT = 1000
 _ROWS_PER_BATCH = 10_000
@@ -157,14 +158,8 @@ def _search_documents(docs: DataFrame, search: _Search) -> DataFrame:
     return found.selectExpr("text_id doc_id", "start", "start + length end", "name")
 
 
-def repeat_groups(docs: DataFrame, min_length: int = 400, bucket_limit: int = _BUCKET_LIMIT) -> DataFrame:
-    """All occurrences (repeat_id, n_occurrences, doc_id, start, end) of the repeats of at least `min_length` bytes.
-
-    The scan finds repeats that are maximal within a section. Those that overlap and have the same occurrences are
-    chained here, so a shared passage or document of any length is one group. Only where further documents share a
-    long inner part of it is a group reported as the stretches on either side, beside the larger group of that part.
-    """
-    pieces = checkpoint(_search_documents(docs, _Search(min_length, bucket_limit, _every_occurrence)))
+def _chained(pieces: DataFrame) -> DataFrame:
+    """Join the repeats of neighbouring sections that overlap and have the same occurrences, under the first's name."""
     firsts = pieces.groupBy("name").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"))
     pattern = F.bit_xor(F.xxhash64("doc_id", F.col("start") - F.col("first.start")))
     shapes = checkpoint(
@@ -177,7 +172,56 @@ def repeat_groups(docs: DataFrame, min_length: int = 400, bucket_limit: int = _B
     chains = merge_spans(shapes, alike).join(shapes.drop("end"), [*alike, "start"])
     heads = chains.selectExpr("name", "n_occurrences", "end - start length")
     chained = join_spread(pieces, heads, ["name"])
-    return chained.selectExpr("lower(hex(name)) repeat_id", "n_occurrences", "doc_id", "start", "start + length end")
+    return chained.selectExpr("name", "n_occurrences", "doc_id", "start", "start + length end")
+
+
+def _growth(occurrences: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
+    """For each name, the bytes up to `reach` on which all its occurrences agree to the `left` and to the `right`."""
+
+    @F.arrow_udf("long")
+    def agreeing(least: pa.Array, greatest: pa.Array) -> pa.Array:
+        return pa.array([common_prefix(*pair) // 2 for pair in zip(utf8(least), utf8(greatest))], pa.int64())
+
+    def surroundings(place: Column) -> Column:
+        before = F.substring("text", F.greatest(place.start - reach, F.lit(0)) + 1, F.least(place.start, F.lit(reach)))
+        after = F.substring("text", place.end + 1, reach)
+        return place.withField("left", F.reverse(F.hex(before))).withField("right", F.hex(after))
+
+    places = occurrences.groupBy("doc_id").agg(F.collect_list(F.struct("name", "start", "end")).alias("places"))
+    return (
+        texts.join(places, "doc_id")
+        .select("doc_id", F.inline(F.transform("places", surroundings)))
+        .groupBy("name")
+        .agg(
+            *[agreeing(F.min(side), F.max(side)).alias(side) for side in ("left", "right")],
+            F.min(F.struct("doc_id", "start", "end")).alias("first"),
+        )
+    )
+
+
+def repeat_groups(docs: DataFrame, min_length: int = 400, bucket_limit: int = _BUCKET_LIMIT) -> DataFrame:
+    """All occurrences (repeat_id, n_occurrences, doc_id, start, end) of maximal repeats of `min_length` bytes or more.
+
+    The scan finds repeats that are maximal within a section. Here they are chained, and grown past the sections' edges
+    until their occurrences disagree, so a shared passage or document of any length is one group. `repeat_id` is the
+    `doc_id:start:end` of its first occurrence. A repeat whose every section also occurs elsewhere is not listed
+    beside the larger groups that cover it.
+    """
+    texts = distinct_documents(docs).selectExpr("doc_id", "binary(text) text")
+    pieces = checkpoint(_search_documents(docs, _Search(min_length, bucket_limit, _every_occurrence)))
+    growing, grown, reach = written(_chained(pieces)), [], min_length
+    while True:
+        moved = written(
+            join_spread(growing, _growth(growing, texts, reach), ["name"]).selectExpr(
+                "concat_ws(':', first.doc_id, first.start - left, first.end + right) repeat_id",
+                *("n_occurrences", "doc_id", "start - left start", "end + right end", "name"),
+                f"greatest(left, right) < {reach} settled",
+            )
+        )
+        grown.append(moved.where("settled").drop("name", "settled"))
+        growing, reach = moved.where("NOT settled").select(growing.columns), reach * 8
+        if growing.isEmpty():
+            return reduce(DataFrame.union, grown).distinct()
 
 
 def repeated_spans(docs: DataFrame, min_length: int = 400, bucket_limit: int = _BUCKET_LIMIT) -> DataFrame:

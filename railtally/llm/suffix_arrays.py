@@ -69,7 +69,8 @@ def cut_sections(texts: Sequence[bytes], window: int, anchor_length: int) -> Sec
     return Sections(text, start - begin[text], stop - start + window - 1, anchor[run] - start, bucket[run])
 
 
-def _common_prefix(one: bytes, other: bytes) -> int:
+def common_prefix(one: bytes, other: bytes) -> int:
+    """How many bytes two strings begin with alike."""
     length = min(len(one), len(other))
     differing = int.from_bytes(one[:length]) ^ int.from_bytes(other[:length])
     return length - (differing.bit_length() + 7) // 8
@@ -87,7 +88,7 @@ def enhanced_suffix_array(suffixes: Sequence[bytes]) -> EnhancedSuffixArray:
     """Sort these suffixes, and measure what neighbours share."""
     order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
     rank = sorted(range(len(order)), key=order.__getitem__)
-    return EnhancedSuffixArray(order, rank, [_common_prefix(suffixes[a], suffixes[b]) for a, b in pairwise(order)])
+    return EnhancedSuffixArray(order, rank, [common_prefix(suffixes[a], suffixes[b]) for a, b in pairwise(order)])
 
 
 def lcp_intervals(lcp: Sequence[int]) -> Iterator[tuple[int, int, int]]:
