@@ -1,6 +1,7 @@
 """Each corpus operator with its production settings, on the tables `<data_dir>/<name>.parquet`."""
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def sql_definition(name: str) -> str:
+    """DuckDB SQL that states by brute force what a query returns, over views named after the tables."""
+    return (files("railtally.llm") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
     """The classifier as learned from the labels of `docs`, but for the fifth that is held out to measure it."""
     labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
