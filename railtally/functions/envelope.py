@@ -51,7 +51,12 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 
 
 def body_records(body: Column, record: StructType) -> Column:
-    """The objects listed in a body's first result, or null if the body is unreadable.
+    """The objects listed in a body's first result, or null if the body is unreadable."""
+    return F.array_compact(listed_items(body, record))
+
+
+def listed_items(body: Column, record: StructType) -> Column:
+    """Like `body_records`, but with a null in the place of each item that is not an object.
 
     A body is decoded straight into the declared record. Only if that finds a flaw is it decoded again as a
     variant, which is slower but lets one misshapen field go null without taking its neighbours along.
@@ -70,11 +75,10 @@ def body_records(body: Column, record: StructType) -> Column:
         listed = F.try_variant_get(parsed, "$.bodies[0].RESPONSE.RESULT[0].TrainAnnouncement", "variant")
         return F.when(F.try_variant_get(parsed, "$.complete", "boolean") & is_alone, listed.try_cast(ArrayType(record)))
 
-    records = F.coalesce(
+    return F.coalesce(
         _evaluated_once(F.from_json(framed, frame, _STRICT_JSON), from_struct),
         _evaluated_once(F.try_parse_json(framed), from_variant),
     )
-    return F.array_compact(records)
 
 
 def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -1,7 +1,7 @@
 """Building, and rebuilding, the trips of landed days."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from railtally.errors import EmptyResultError
 from railtally.operators import deliveries, trips
 from railtally.operators.days import days_before, days_in, on_days
-from railtally.operators.history import with_day_file_name
+from railtally.operators.history import day_file_name, with_day_file_name
 from railtally.runtime import cached, checkpoint
-from railtally.sources.day_files import write_day_files
+from railtally.sources.day_files import empty_day_files, write_day_files
 from railtally.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -34,14 +34,22 @@ class BuiltDay(NamedTuple):
 def write_days(
     announcements: DataFrame, register: DataFrame, store: Store, days: Sequence[date] | None = None, impute: bool = True
 ) -> list[BuiltDay]:
-    """Build these days, or all, in one job and report on each. A day without trips keeps its stored ones."""
+    """Build these days, or all, in one job and report on each.
+
+    A day with any trips is replaced in both outputs, so no trip stays behind in one after moving to the other. A day
+    without trips has failed, and keeps its stored ones.
+    """
     with cached(trips.build_trips(on_days(announcements, days), register, impute)) as built:
         coverage = trips.enrichment_coverage(built, F.count_if(trips.never_ran()))
         found = {row.ingest_date: BuiltDay(*row) for row in coverage.collect()}
-        if any(day.trips > day.never_ran for day in found.values()):
-            store.daily_trips.replace(built.where(~trips.never_ran()))
-        if any(day.never_ran for day in found.values()):
-            store.canceled_trips.replace(built.where(trips.never_ran()))
+        outputs = (
+            (store.daily_trips, ~trips.never_ran(), [day for day, own in found.items() if own.never_ran == own.trips]),
+            (store.canceled_trips, trips.never_ran(), [day for day, own in found.items() if not own.never_ran]),
+        )
+        for output, belongs, days_without in outputs:
+            if len(days_without) < len(found):
+                output.replace(built.where(belongs))
+            output.replace_with_nothing(days_without)
     report = [found.get(day, BuiltDay(day)) for day in (days_in(announcements) if days is None else days)]
     for day in report:
         if day.trips:
@@ -72,17 +80,23 @@ def build_days(
     return report
 
 
-def publish_day_files(days: Iterable[date], store: Store) -> int:
-    """Write the stored trips of each of these days as its day file, for the history, and return their number."""
+def publish_day_files(days: Sequence[date], store: Store) -> int:
+    """Write the stored trips of each of these days as its day file, for the history, and return their number.
+
+    The file of a day that has none left is emptied, or its withdrawn trips would return with the next consolidation.
+    """
     stored = store.daily_trips.read(days)
     write_day_files(with_day_file_name(stored), store.day_files_path)
-    return stored.count()
+    counts = dict(stored.groupBy("ingest_date").count().collect())
+    empty_day_files(store.spark, store.day_files_path, [day_file_name(day) for day in days if day not in counts])
+    return sum(counts.values())
 
 
 def mirror_days(built: DataFrame, store: Store, days: Sequence[date]) -> None:
     """Make these days hold exactly the `built` trips, so that a day which has lost them all is emptied."""
     store.daily_trips.replace(built)
     store.daily_trips.replace_with_nothing(set(days) - set(days_in(built)))
+    store.canceled_trips.replace_with_nothing(days)
 
 
 def rebuild_days(delivered: DataFrame, register: DataFrame, store: Store, days: Sequence[date]) -> DataFrame:

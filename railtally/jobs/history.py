@@ -16,6 +16,7 @@ from railtally.operators.history import day_file_rows, merge_trips, most_complet
 from railtally.sources import files
 from railtally.sources.day_files import read_day_files
 from railtally.sources.history import PUBLISHED_ORDER
+from railtally.sources.loose_files import READ_FAILURE, SPARK_ERRORS
 from railtally.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -32,20 +33,32 @@ class Consolidation(NamedTuple):
 
 
 def _replace_history(filed: DataFrame, store: Store) -> Consolidation:
-    rows_before = filed.count()
-    if not rows_before:
+    rows_by_date = dict(filed.groupBy("trip_start_date").count().collect())
+    if not rows_by_date:
         raise EmptyResultError("There are no daily trips; the history is left as it was.")
     # A trip has at most one row per file, so one shuffle into ranges serves both the choice and the sorted table.
-    store.history.overwrite(most_complete(filed.repartitionByRange(*PUBLISHED_ORDER)))
-    report = Consolidation(rows_before, store.history.read().count())
+    store.history.overwrite(most_complete(filed.repartitionByRange(*PUBLISHED_ORDER)), rows_by_date)
+    report = Consolidation(sum(rows_by_date.values()), store.history.read().count())
     log.info("Consolidated %d rows into %d trips (%.1f%% removed)", *report[:2], 100 * report.removed_share)
     return report
 
 
 def consolidate(store: Store) -> Consolidation:
-    """Replace the history with the most complete row per train and date among the store's day files."""
-    day_files = read_day_files(store.spark, store.day_files_path)
-    return _replace_history(day_files.rows, store)._replace(unreadable_files=tuple(day_files.unreadable))
+    """Replace the history with the most complete row per train and date among the store's day files.
+
+    Damage is rare, so the files are searched for it only once reading them has failed. Damaged ones are left out whole.
+    """
+
+    def attempt(verify: bool) -> Consolidation:
+        day_files = read_day_files(store.spark, store.day_files_path, verify)
+        return _replace_history(day_files.rows, store)._replace(unreadable_files=tuple(day_files.unreadable))
+
+    try:
+        return attempt(verify=False)
+    except SPARK_ERRORS as error:
+        if READ_FAILURE not in str(error):
+            raise
+    return attempt(verify=True)
 
 
 def merge_day_files(filed: DataFrame, store: Store) -> list[date]:

@@ -40,12 +40,17 @@ def run_nightly(
     steps: Collection[str] = STEPS,
     process_days: Sequence[date] | Literal["all"] | None = None,
     incremental: bool = False,
+    traffic_field: str = "Text",
+    fall_back: bool = False,
 ) -> list[StepResult]:
     """Run the chosen steps in order, each on what the earlier ones stored. A step that writes nothing fails.
 
     `data_dir` holds the service's answers and the station register. `process_days` makes 'process' build
     other days than the two before `as_of`. With `incremental`, 'combine' merges only those days into the
     history. Its cost then stays level as the history grows, but a trip that a refetch withdrew stays in it.
+
+    'transform_planned' names traffic types by `traffic_field`. It reads only tomorrow's snapshot, unless `fall_back`
+    lets the one saved last stand in for a missing side.
     """
     if unknown := set(steps) - set(STEPS):
         raise ValueError(f"Unknown steps: {', '.join(sorted(unknown))}")
@@ -65,8 +70,8 @@ def run_nightly(
 
     def transform_planned() -> int:
         tomorrow = as_of + timedelta(days=1)
-        records = planned_trips.landed_records(store, tomorrow)
-        planned_trips.curate_records(records, read_register(spark, data_dir), store)
+        records = planned_trips.landed_records(store, tomorrow) if fall_back else store.snapshots.read([tomorrow])
+        planned_trips.curate_records(records, read_register(spark, data_dir), store, traffic_field)
         return store.planned_trips.read([tomorrow]).count()
 
     def combine() -> int:

@@ -59,4 +59,4 @@ def landed_records(store: Store, target: date | None = None) -> DataFrame:
     if all(store.snapshots.holds(target, source) for source in (ARRIVALS, DEPARTURES)):
         return store.snapshots.read([target])
     log.warning("The timetable of %s is incomplete; the snapshots saved last stand in for what it lacks", target)
-    return snapshots.for_target(store.snapshots.read(), store.saved_snapshots(), target)
+    return snapshots.for_target(store.snapshots.read(), store.snapshot_saves.read(), target)

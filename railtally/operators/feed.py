@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally import schemas
-from railtally.functions.envelope import REPORTED_RECORD, TIME_ONLY_RECORD, body_records
+from railtally.functions.envelope import REPORTED_RECORD, body_records
 from railtally.functions.times import LOCAL_ZONE, local_time, parse_utc
 from railtally.operators.conform import with_declared_types
 
@@ -21,22 +21,29 @@ def _in_window(advertised: Column, zone: str) -> Column:
     return (local.cast("date") == F.col("ingest_date")) & (F.hour(local) == F.col("window_hour"))
 
 
+def _announcements(responses: DataFrame, records: Column) -> DataFrame:
+    return with_declared_types(responses.where(_succeeded()).select(*WINDOW, F.inline(records)), schemas.EVENT)
+
+
 def decode_responses(responses: DataFrame) -> DataFrame:
     """One typed announcement per record of a successful response, with the window that it was fetched for."""
-    records = responses.where(_succeeded()).select(*WINDOW, F.inline(body_records(F.col("body"), REPORTED_RECORD)))
-    return with_declared_types(records, schemas.EVENT)
+    return _announcements(responses, body_records(F.col("body"), REPORTED_RECORD))
+
+
+def check_responses(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Replace `body` by its `records`, and their `verdicts`: whether each is advertised in the hour fetched for."""
+    decoded = responses.withColumn("records", F.when(_succeeded(), body_records(F.col("body"), REPORTED_RECORD)))
+    times = F.transform("records", lambda item: parse_utc(item["AdvertisedTimeAtLocation"]))
+    return decoded.withColumn("verdicts", F.transform(times, lambda time: _in_window(time, zone))).drop("body")
 
 
-def in_window_announcements(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The decoded announcements that are advertised within the hour they were fetched for."""
-    return decode_responses(responses).where(_in_window(F.col("advertised_time_at_location"), zone))
+def in_window_announcements(checked: DataFrame) -> DataFrame:
+    """The announcements of `check_responses` that are advertised within the hour they were fetched for."""
+    return _announcements(checked, F.filter("records", lambda _, place: F.col("verdicts")[place]))
 
 
-def window_audit(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Per fetched hour: its failed and unreadable responses, and its records in and outside the hour."""
-    records = F.when(_succeeded(), body_records(F.col("body"), TIME_ONLY_RECORD))
-    times = F.transform(records, lambda item: parse_utc(item["AdvertisedTimeAtLocation"]))
-    checked = responses.withColumn("verdicts", F.transform(times, lambda time: _in_window(time, zone)))
+def window_audit(checked: DataFrame) -> DataFrame:
+    """Per hour of `check_responses`: its failed and unreadable responses, and its records in and outside the hour."""
 
     def total(verdicts: Column) -> Column:
         return F.sum(F.coalesce(F.array_size(verdicts), F.lit(0)))

@@ -1,6 +1,7 @@
 """The trip history: of all reports of a train and date, the most complete one."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,11 @@ def day_file_rows(filed: DataFrame) -> DataFrame:
     return filed.where(is_trip_file & ~name.contains(CANCELED_MARK) & (name != TOTAL_FILE))
 
 
+def day_file_name(day: date) -> str:
+    """The name of a landed day's file."""
+    return f"{DAY_FILE_PREFIX}{day:%Y%m%d}{DAY_FILE_SUFFIX}"
+
+
 def with_day_file_name(daily_trips: DataFrame) -> DataFrame:
     """Add the `file_name` that belongs to each trip's landed day."""
     stamp = F.translate(F.col("ingest_date").cast("string"), "-", "")

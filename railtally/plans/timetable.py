@@ -26,8 +26,9 @@ def _distinct_stops(spark: SparkSession, data_dir: str, columns: Sequence[str] =
 
 def land_planned_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each service day's timetable as JSON, and show how much of what was delivered fell within the day."""
-    documents = _documents(spark, data_dir)
-    return snapshots.landing_summary(documents, landing.land_snapshots(documents, Store.scratch(spark)))
+    store = Store.scratch(spark)
+    stored = landing.land_snapshots(_documents(spark, data_dir), store)
+    return snapshots.landing_summary(store.snapshot_saves.read(), stored)
 
 
 def resolve_planned_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,16 @@ here lies under `file_name=<name>`, so that a single job writes any number of th
 of a copied-in file of that name.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railtally import schemas
 from railtally.operators.conform import conform_trips
 from railtally.operators.history import is_day_file
 from railtally.sources import files
-from railtally.sources.loose_files import LooseFiles, read_loose_files
+from railtally.sources.loose_files import LooseFiles, Scan, read_scans, scans_by_layout
 from railtally.sources.partitions import PartitionedTable
 
 
@@ -24,9 +27,35 @@ def write_day_files(filed: DataFrame, folder: str) -> None:
     _own_files(filed.sparkSession, folder).replace(filed)
 
 
-def read_day_files(spark: SparkSession, folder: str) -> LooseFiles:
-    """The trips of all readable day files in the standard layout. Fails if one lacks a key column."""
-    entries = {name: f"{folder}/{name}" for name in files.list_names(spark, folder)}
-    entries.update(_own_files(spark, folder).folders())
-    paths = {name: path for name, path in entries.items() if is_day_file(name)}
-    return read_loose_files(spark, folder, paths, schemas.FILED_TRIPS, conform_trips)
+def empty_day_files(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    """Replace those of these day files that exist, written here or copied in, by files without trips."""
+    own = _own_files(spark, folder)
+    own.write_empty(set(names) & {*files.list_names(spark, folder), *own.folders()})
+
+
+def _file_name(spark: SparkSession, folder: str) -> Column:
+    """The day file that a row was read from, taken from the URI of its part file."""
+
+    def unescaped(text: Column) -> Column:
+        # A plus sign stands for itself in a path.
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    depth = files.absolute(spark, folder).count("/")
+    entry = unescaped(F.regexp_extract("_metadata.file_path", rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/([^/]+)", 1))
+    return F.when(entry.startswith("file_name="), unescaped(F.substring_index(entry, "=", -1))).otherwise(entry)
+
+
+def read_day_files(spark: SparkSession, folder: str, verify: bool = True) -> LooseFiles:
+    """The trips of all readable day files in the standard layout. Fails if one lacks a key column.
+
+    Files written here have the declared layout and share one scan; only those copied in are looked at one by one.
+    `verify` is as in `read_scans`.
+    """
+    own = {name: path for name, path in _own_files(spark, folder).folders().items() if is_day_file(name)}
+    copied = [f"{folder}/{name}" for name in files.list_names(spark, folder) if is_day_file(name) and name not in own]
+
+    def conform(scan: DataFrame, path: str) -> DataFrame:
+        return conform_trips(scan.withColumn("file_name", _file_name(spark, folder)), path)
+
+    scans = [Scan(schemas.TRIPS, list(own.values())), *scans_by_layout(spark, copied)]
+    return read_scans(spark, scans, schemas.FILED_TRIPS, conform, verify)

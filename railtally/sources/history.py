@@ -27,14 +27,14 @@ class HistoryTable:
         """The trips of these dates, or all trips. Those that no merge has touched count as 'kept'."""
         return self._dates.read(dates).fillna({"merge_action": "kept"})
 
-    def overwrite(self, trips: DataFrame) -> None:
+    def overwrite(self, trips: DataFrame, dates: Iterable[date] | None = None) -> None:
         """Replace the whole table. The old one stays readable until the new one is written in full.
 
-        Sorting by ranges spreads a busy date over many tasks.
+        Sorting by ranges spreads a busy date over many tasks. Give the trips' `dates` to spare computing them twice.
         """
         self.recover()
         if stale := set(self._dates.folders()):
-            stale -= set(map(str, days_in(trips, "trip_start_date")))
+            stale -= set(map(str, days_in(trips, "trip_start_date") if dates is None else dates))
         self._dates.replace(with_missing_as_null(trips, schemas.HISTORY).orderBy(PUBLISHED_ORDER), regroup=False)
         self._dates.replace_with_nothing(stale)
 

@@ -54,19 +54,33 @@ class PartitionedTable:
         `regroup` shuffles the rows into files of even size, splitting large partitions over many tasks. Skip
         it for rows that come straight from a scan, partition by partition or with few partitions in all.
         """
-        rows = rows.select(self.schema.names)
-        if regroup:
-            rows = rows.hint("rebalance", *self.partitioned_by)
-        writer = rows.write.options(partitionOverwriteMode="dynamic", **self.options)
-        writer.save(self.path, self.file_format, "overwrite", list(self.partitioned_by))
+        self._write(rows, "overwrite", regroup)
+
+    def append(self, rows: DataFrame, regroup: bool = True) -> None:
+        """Add rows to their partitions. `regroup` is as in `replace`."""
+        self._write(rows, "append", regroup)
 
     def replace_with_nothing(self, keys: Iterable) -> None:
         """Overwrite these keys, where they are stored, with no rows."""
-        for folder in self._folders_of(keys):
+        if wanted := set(map(str, keys)):
+            self.write_empty(wanted.intersection(self.folders()))
+
+    def write_empty(self, keys: Iterable[str]) -> None:
+        """Store these keys with no rows. One that is new must be plain enough to stand in a folder's name."""
+        stored = self.folders()
+        for key in keys:
+            folder = stored.get(key, f"{self.path}/{self.partitioned_by[0]}={key}")
             nothing = local_table(self.spark, [], self.schema).drop(self.partitioned_by[0])
             writer = nothing.write.options(partitionOverwriteMode="static", **self.options)
             writer.save(folder, self.file_format, "overwrite", list(self.partitioned_by[1:]))
 
+    def _write(self, rows: DataFrame, mode: str, regroup: bool) -> None:
+        rows = rows.select(self.schema.names)
+        if regroup:
+            rows = rows.hint("rebalance", *self.partitioned_by)
+        writer = rows.write.options(partitionOverwriteMode="dynamic", **self.options)
+        writer.save(self.path, self.file_format, mode, list(self.partitioned_by))
+
     def _folders_of(self, keys: Iterable) -> list[str]:
         wanted = set(map(str, keys))
         return [folder for key, folder in self.folders().items() if key in wanted] if wanted else []

@@ -1,18 +1,18 @@
 """The tables that the jobs keep under one root folder."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from railtally import schemas
 from railtally.functions.envelope import PLANNED_RECORD
-from railtally.runtime import local_table, scratch_folder
+from railtally.runtime import scratch_folder
 from railtally.schemas import BIGINT, DATE, INT, STRING, TIME, struct
 from railtally.sources.history import HistoryTable
 from railtally.sources.partitions import PartitionedTable
 
 _WINDOW_EVENTS = struct(struct(fetched_at=TIME, ingest_date=DATE, window_hour=INT), schemas.EVENT)
 _PLANNED_RECORDS = struct(struct(document_id=BIGINT, record_no=INT, snapshot_date=DATE, source=STRING), PLANNED_RECORD)
+_SNAPSHOT_SAVES = struct(snapshot_date=DATE, source=STRING, documents=BIGINT, total_records=BIGINT, modified_at=TIME)
 
 # Standard CSV that keeps padding, line breaks and microseconds. Null is an empty field, and empty text is "".
 _EXACT_CSV = {
@@ -38,6 +38,7 @@ class Store:
         self.window_events = self.table("raw/in_window", _WINDOW_EVENTS, "ingest_date", "fetched_at")
         self.quarantine = self.table("raw/quarantine", schemas.DELIVERIES, "ingest_date", "fetched_at")
         self.snapshots = self.table("raw/planned", _PLANNED_RECORDS, "snapshot_date", "source", file_format="json")
+        self.snapshot_saves = self.table("raw/planned_saves", _SNAPSHOT_SAVES, "snapshot_date", "source")
 
         self.daily_trips = self.table("curated/daily_trips", schemas.DAILY_TRIPS, "ingest_date")
         self.canceled_trips = self.table("curated/canceled_trips", schemas.DAILY_TRIPS, "ingest_date")
@@ -48,7 +49,7 @@ class Store:
 
         self.report_path = f"{self.root}/reports/punctuality"
         self.model_path = f"{self.root}/models/delay"
-        self.predictions = self.table("predictions/all", schemas.SCORED_TRIPS, "run_id")
+        self.predictions = self.table("curated/past_predictions.parquet", schemas.SCORED_TRIPS, "run_id")
         self.high_risk = self.table("predictions/highrisk", schemas.SCORED_TRIPS, "run_id")
         self.high_risk_csv = self.table(
             "predictions/highrisk_csv",
@@ -74,10 +75,3 @@ class Store:
     def table(self, name: str, schema: StructType, *partitioned_by: str, **settings) -> PartitionedTable:
         """A partitioned table at a path below the root."""
         return PartitionedTable(self.spark, f"{self.root}/{name}", schema, partitioned_by, **settings)
-
-    def saved_snapshots(self) -> DataFrame:
-        """The `snapshot_date`, `source` and `modified_at` of each stored timetable file, without opening any."""
-        if not self.snapshots.folders():
-            return local_table(self.spark, [], struct(snapshot_date=DATE, source=STRING, modified_at=TIME))
-        listing = self.spark.read.format("binaryFile").load(self.snapshots.path)
-        return listing.select("snapshot_date", "source", F.col("modificationTime").alias("modified_at"))

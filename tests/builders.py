@@ -38,6 +38,14 @@ def write_file(path: Path, schema: StructType, rows: Iterable[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), path)
 
 
+def damage_last_pages(path: Path) -> None:
+    """Deliberately corrupt the first page header of a Parquet file's last row group, and leave its footer sound."""
+    layout, content = pq.read_metadata(path), bytearray(path.read_bytes())
+    start = layout.row_group(layout.num_row_groups - 1).column(0).data_page_offset
+    content[start : start + 12] = b"\xff" * 12
+    path.write_bytes(content)
+
+
 def write_inputs(folder: Path, **tables: Iterable[dict]) -> str:
     """A folder of input tables."""
     for name, rows in tables.items():

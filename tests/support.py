@@ -1,7 +1,7 @@
 """Running queries and comparing results, whichever engine or order they come in."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -51,6 +51,32 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+class Work(NamedTuple):
+    """What a block made Spark do."""
+
+    jobs: int
+    rows_read: int
+    rows_shuffled: int
+    rows_written: int
+
+
+def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
+    """Run `action`, and sum up the stages of the jobs that it started, from the session's own bookkeeping."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_job() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.dagScheduler().numTotalJobs()
+
+    first = next_job()
+    action()
+    jobs = range(first, next_job())
+    stage_ids = {stage for job in jobs for stage in spark.sparkContext.statusTracker().getJobInfo(job).stageIds}
+    stages = [context.statusStore().lastStageAttempt(stage) for stage in stage_ids]
+    counts = [(stage.inputRecords(), stage.shuffleWriteRecords(), stage.outputRecords()) for stage in stages]
+    return Work(len(jobs), *map(sum, zip((0, 0, 0), *counts)))
+
+
 def pairwise_auc(labels: Iterable[int], scores: Iterable[float]) -> float | None:
     """ROC AUC by its definition: every late score against every other, equal ones counting half."""
     labels, scores = np.array(list(labels)), np.array(list(scores))

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from railtally import schemas
 from railtally.errors import EmptyResultError, MissingColumnsError
-from railtally.jobs import history
+from railtally.jobs import daily_trips, history
+from railtally.sources import loose_files
 from railtally.sources.day_files import read_day_files, write_day_files
 from railtally.sources.partitions import PartitionedTable
-from tests.builders import DAY, NEXT_DAY, at, day_file, journey, register, table, trip
-from tests.support import assert_rows
+from tests.builders import DAY, NEXT_DAY, at, damage_last_pages, day_file, journey, register, table, trip
+from tests.support import assert_rows, work_of
 
 
 class Stopped(Exception):
@@ -42,7 +43,7 @@ def test_day_files_of_every_age_are_read_in_the_standard_layout(spark, tmp_path)
     write_day_files(filed(trip("8", file_name=day_file(2)), trip("9", file_name=odd_name)), str(folder))
 
     found = read_day_files(spark, str(folder))
-    assert found.unreadable == [day_file(3)]
+    assert found.unreadable == [str(folder / day_file(3))]
     assert found.rows.dtypes == filed().dtypes
     expected = [("7", at("08:00"), day_file(1)), ("8", at("08:00"), day_file(2)), ("9", at("08:00"), odd_name)]
     assert_rows(found.rows.select("advertised_train_ident", "departure_advertised", "file_name"), expected)
@@ -60,10 +61,55 @@ def test_every_kind_of_broken_day_file_is_skipped_whole(spark, tmp_path):
     (tmp_path / day_file(5) / "b.parquet").write_bytes(sound[:-1])
 
     found = read_day_files(spark, str(tmp_path))
-    assert found.unreadable == [day_file(day) for day in (2, 3, 4, 5)]
+    assert found.unreadable == [str(tmp_path / day_file(day)) for day in (2, 3, 4, 5)]
     assert_rows(found.rows.select("file_name"), [(day_file(1),)])
 
 
+def test_files_damaged_behind_a_sound_footer_are_reported_and_left_out_whole(store):
+    folder = Path(store.day_files_path)
+    write_day_files(filed(trip("sound", file_name=day_file(1)), trip("own", file_name=day_file(2))), str(folder))
+    copied = pa.table({"advertised_train_ident": list(map(str, range(9000))), "trip_start_date": [DAY] * 9000})
+    pq.write_table(copied, folder / day_file(3), row_group_size=5000)
+    for path in (*folder.glob(f"*={day_file(2)}/*.parquet"), folder / day_file(3)):
+        damage_last_pages(path)
+    report = history.consolidate(store)
+    assert [path.rpartition("_")[2] for path in report.unreadable_files] == ["20261002.parquet", "20261003.parquet"]
+    assert_rows(stored(store), [("sound",)])
+
+
+def test_a_file_that_storage_cannot_deliver_stops_the_job(spark, tmp_path, monkeypatch):
+    copy_in(tmp_path, day_file(1), advertised_train_ident="1", trip_start_date=DAY)
+    read = loose_files._read
+
+    def read_and_lose_the_file(*arguments, **options):
+        rows = read(*arguments, **options)
+        (tmp_path / day_file(1)).unlink(missing_ok=True)
+        return rows
+
+    monkeypatch.setattr(loose_files, "_read", read_and_lose_the_file)
+    with pytest.raises(loose_files.SPARK_ERRORS, match="FILE_NOT_EXIST"):
+        read_day_files(spark, str(tmp_path))
+
+
+def test_consolidating_takes_no_job_per_own_file_and_deduplicates_once(spark, store):
+    def write(days):
+        trips = [trip(str(number), file_name=day_file(day)) for day in range(days) for number in range(100)]
+        write_day_files(filed(*trips), store.day_files_path)
+
+    write(2)
+    first, again = (work_of(spark, lambda: history.consolidate(store)) for _ in range(2))
+    assert again.rows_shuffled == first.rows_shuffled
+    write(28)
+    assert work_of(spark, lambda: history.consolidate(store)).jobs <= again.jobs + 1
+
+
+def test_a_trip_that_turns_out_to_have_run_leaves_the_canceled_output(store):
+    for actual, expected in ((None, (0, 1)), (at("09:00"), (1, 0)), (None, (0, 1))):
+        events = table(schemas.ANNOUNCEMENTS, journey("1", canceled=True, time_at_location_with_seconds=actual))
+        daily_trips.build_days(events, register(), store, impute=False)
+        assert (store.daily_trips.read().count(), store.canceled_trips.read().count()) == expected
+
+
 def test_a_readable_day_file_needs_both_keys(spark, tmp_path):
     copy_in(tmp_path, day_file(1), advertised_train_ident="1")
     with pytest.raises(MissingColumnsError, match=f"{day_file(1)}: trip_start_date"):

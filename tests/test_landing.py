@@ -4,10 +4,25 @@ import pytest
 
 from railtally import schemas
 from railtally.errors import EmptyResultError
-from railtally.jobs import landing
-from railtally.operators import deliveries
+from railtally.jobs import landing, planned_trips
+from railtally.operators import deliveries, snapshots
 from railtally.sources.store import Store
-from tests.builders import DAY, NEXT_DAY, arrival, at, body, departure, event, reported, response, table
+from railtally.sources.tables import read_table
+from tests.builders import (
+    DAY,
+    NEXT_DAY,
+    TOMORROW,
+    arrival,
+    at,
+    body,
+    departure,
+    document,
+    event,
+    reported,
+    response,
+    stop,
+    table,
+)
 from tests.support import assert_rows
 
 
@@ -65,6 +80,31 @@ def test_an_older_delivery_replaces_only_the_sides_that_no_newer_one_holds(store
     assert stored_ids(store) == ["kept", "new"]
 
 
+@pytest.mark.parametrize("fetched_at", [None, at("23:00")])
+def test_a_corrected_side_of_equal_size_replaces_the_stored_one(store, fetched_at):
+    for late_by in (None, 600):
+        landing.apply_deliveries(table(schemas.DELIVERIES, [arrival(late_by=late_by, fetched_at=fetched_at)]), store)
+    assert_rows(store.raw_days.read().select("time_at_location_with_seconds"), [(at("09:10"),)])
+
+
+def test_the_store_resolves_every_target_date_as_the_documents_do(spark, store, data_root):
+    documents = read_table(spark, str(data_root / "sf0.01"), "planned_documents")
+    landing.land_snapshots(documents, store)
+    assert_rows(snapshots.choose_snapshots(store.snapshot_saves.read()), snapshots.choose_snapshots(documents))
+
+
+def test_the_snapshot_saved_last_stands_in_whichever_was_landed_last(store):
+    saved_last = document("arrivals", stop("09:00", ActivityId="saved last"), modified_at=at("12:00", TOMORROW))
+    for landed in (saved_last, document("arrivals", stop("09:00", day=NEXT_DAY), day=NEXT_DAY)):
+        landing.land_snapshots(table(schemas.PLANNED_DOCUMENTS, [landed]), store)
+    assert_rows(planned_trips.landed_records(store, TOMORROW).select("ActivityId"), [("saved last",)])
+
+
+def test_records_keep_their_place_in_a_list_that_holds_other_things():
+    documents = table(schemas.PLANNED_DOCUMENTS, [document("arrivals", None, stop("09:00"), "junk", {})])
+    assert_rows(snapshots.planned_records(documents).select("record_no"), [(1,), (3,)])
+
+
 def test_thin_refetches_are_measured_against_the_last_good_delivery(store):
     first = table(schemas.ANNOUNCEMENTS, [departure()] * 10)
     sizes = {"20:00": 4, "21:00": 3, "22:00": 5, "23:00": 2}

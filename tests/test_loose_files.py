@@ -2,17 +2,18 @@
 
 import json
 import os
+from datetime import UTC
 
 import pandas as pd
 import pytest
 
 from railtally import schemas
 from railtally.errors import MissingInputError
-from railtally.jobs import planned_trips
+from railtally.jobs import archive, planned_trips
 from railtally.sources import loose_files
 from railtally.sources.day_files import read_day_files
-from tests.builders import DAY, NEXT_DAY, at, body, day_file, register, stop, table, trip
-from tests.support import assert_rows
+from tests.builders import DAY, NEXT_DAY, at, body, damage_last_pages, day_file, register, stop, table, trip
+from tests.support import assert_rows, work_of
 
 
 def test_announcement_files_get_standard_names_types_and_their_day(spark, tmp_path):
@@ -39,10 +40,11 @@ def test_announcement_files_get_standard_names_types_and_their_day(spark, tmp_pa
         "from_location": [{"location_name": "Aa", "order_no": 0}],
         "to_location": [],
         "ingest_date": NEXT_DAY,
+        "kind": "departures",
     }
     found = loose_files.read_announcement_files(spark, str(tmp_path))
-    assert_rows(found.rows, table(schemas.ANNOUNCEMENTS, [expected]))
-    assert found.unreadable == ["arrivals_20261021.parquet"]
+    assert_rows(found.rows, table(schemas.RAW_DAYS, [expected]))
+    assert found.unreadable == [str(tmp_path / "arrivals_20261021.parquet")]
 
 
 def test_trip_files_may_hold_nanoseconds_and_padded_columns(spark, tmp_path):
@@ -78,3 +80,52 @@ def test_a_folder_without_such_files_is_an_error(spark, tmp_path):
         loose_files.read_announcement_files(spark, str(tmp_path))
     with pytest.raises(MissingInputError):
         loose_files.read_timetable_files(spark, str(tmp_path / "missing"))
+
+
+def save_side(path, *ids, **columns):
+    path.parent.mkdir(exist_ok=True)
+    pd.DataFrame({"ActivityId": pd.array(ids, "string"), **columns}).to_parquet(path, row_group_size=1)
+
+
+def test_folders_are_pooled_and_replace_just_the_sides_that_they_have_rows_for(store, tmp_path):
+    for name in ("departures_20261020", "arrivals_20261020", "arrivals_20261021"):
+        save_side(tmp_path / "old" / f"{name}.parquet", f"old {name}", "old too")
+    archive.import_folders([str(tmp_path / "old")], store)
+
+    north, south = tmp_path / "north", tmp_path / "south"
+    save_side(north / "departures_20261020.parquet", "north", ActivityType="Ankomst")
+    save_side(south / "departures_20261020.parquet", "south", Unknown=1)
+    save_side(north / "arrivals_20261020.parquet")
+    save_side(north / "Arrivals_20261022.parquet", "misnamed")
+    save_side(south / "arrivals_20261021.parquet", "readable start", "damaged end")
+    damage_last_pages(south / "arrivals_20261021.parquet")
+    (south / "arrivals_20261020.parquet").touch()
+    for _ in range(2):
+        unreadable = archive.import_folders([str(north), str(south)], store)
+        assert unreadable == [str(south / f"arrivals_202610{day}.parquet") for day in (20, 21)]
+        kept = [(day, "arrivals", old) for day in (DAY, NEXT_DAY) for old in (f"old arrivals_{day:%Y%m%d}", "old too")]
+        expected = [(DAY, "departures", "north"), (DAY, "departures", "south"), *kept]
+        assert_rows(archive.stored_records(store).select("file_date", "kind", "activity_id"), expected)
+
+
+def test_imported_timetables_keep_all_records_and_the_time_of_their_last_save(store, tmp_path):
+    beyond_the_day = stop("09:00", day=NEXT_DAY, ToLocation=[{"Order": 1, "LocationName": "Bb"}])
+    # The second file is deliberately cut off, and the third is empty.
+    for hour, text in enumerate([body(beyond_the_day), body(stop("10:00"))[:-9], ""]):
+        path = tmp_path / str(hour) / "planned" / f"arrivals_{DAY}.json"
+        path.parent.mkdir(parents=True)
+        path.write_text(text)
+        os.utime(path, (at(f"0{hour}:00").replace(tzinfo=UTC).timestamp(),) * 2)
+    assert len(archive.import_folders([str(tmp_path / name) for name in "012"], store)) == 2
+    records = archive.stored_records(store)
+    found = records.select("dataset", "last_modified", "advertised_time_at_location", "to_location")
+    assert_rows(found, [("planned", at("02:00"), at("09:00", NEXT_DAY), [("Bb", None, 1)])])
+
+
+def test_reading_announcement_files_takes_no_job_per_file(spark, tmp_path):
+    def jobs_for(days):
+        for day in range(1, days + 1):
+            save_side(tmp_path / f"arrivals_202610{day:02}.parquet", "id")
+        return work_of(spark, lambda: loose_files.read_announcement_files(spark, str(tmp_path))).jobs
+
+    assert jobs_for(2) + 1 >= jobs_for(25)

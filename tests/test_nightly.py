@@ -1,9 +1,9 @@
 from datetime import date
 
 from railtally import schemas
-from railtally.jobs import nightly
+from railtally.jobs import landing, nightly
 from railtally.plans import trips
-from tests.builders import AS_OF, DAY, night_inputs, table, trip
+from tests.builders import AS_OF, DAY, TOMORROW, document, night_inputs, stop, table, trip, write_inputs
 from tests.support import assert_rows
 
 
@@ -30,3 +30,16 @@ def test_an_incremental_night_merges_only_its_own_days(store, tmp_path):
     store.daily_trips.replace(table(schemas.DAILY_TRIPS, built))
     assert statuses(nightly.run_nightly(str(tmp_path), store, AS_OF, ["combine"], incremental=True))[-1] == ("ok", 1)
     assert_rows(store.history.read().select("advertised_train_ident"), [("stored",), ("new",)])
+
+
+def test_a_missing_timetable_side_is_filled_from_an_older_day_only_on_request(store, tmp_path):
+    landing.land_snapshots(table(schemas.PLANNED_DOCUMENTS, [document("arrivals", stop("09:00"))]), store)
+    tomorrow = stop("08:00", day=TOMORROW, TypeOfTraffic={"Code": "T1", "Text": "Local"})
+    data_dir = write_inputs(tmp_path, planned_documents=[document("departures", tomorrow, day=TOMORROW)])
+
+    def planned(**options):
+        nightly.run_nightly(data_dir, store, AS_OF, ["fetch_planned", "transform_planned"], **options)
+        return store.planned_trips.read().select("service_date", "start_typeoftraffic")
+
+    assert_rows(planned(), [(TOMORROW, "Local")])
+    assert_rows(planned(fall_back=True, traffic_field="Code"), [(TOMORROW, "T1"), (DAY, None)])
