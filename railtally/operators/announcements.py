@@ -71,22 +71,26 @@ def distinct_events(announcements: DataFrame) -> DataFrame:
         (F.col("kind") == ARRIVALS).alias("arrives"),
         "canceled",
     )
-    return merge_events(flagged.where(F.col("advertised").isNotNull()))
-
-
-def merge_events(events: DataFrame) -> DataFrame:
-    """Combine the `distinct_events` of separate portions of the announcements into those of the whole."""
     flags = [F.bool_or(name).alias(name) for name in ("departs", "arrives", "canceled")]
-    return events.groupBy("activity_id", "advertised").agg(*flags)
+    return flagged.where(F.col("advertised").isNotNull()).groupBy("activity_id", "advertised").agg(*flags)
 
 
-def hourly_traffic(events: DataFrame) -> DataFrame:
-    """Count `distinct_events` per advertised UTC hour."""
-    return events.groupBy(hour_start(F.col("advertised")).alias("hour_start")).agg(
-        F.count("*").alias("events"),
-        F.count_if("departs").alias("departures"),
-        F.count_if("arrives").alias("arrivals"),
-        F.count_if("canceled").alias("canceled_events"),
+def added_traffic(events: DataFrame, known: DataFrame) -> DataFrame:
+    """Per advertised UTC hour, what these `distinct_events` add to the counts of those already `known`."""
+    counted = {
+        "events": F.lit(True),
+        "departures": F.col("departs"),
+        "arrivals": F.col("arrives"),
+        "canceled_events": F.col("canceled"),
+    }
+    is_news = [F.bool_and(F.when(holds, ~F.col("is_known"))).alias(name) for name, holds in counted.items()]
+    return (
+        events.withColumn("is_known", F.lit(False))
+        .unionByName(known.withColumn("is_known", F.lit(True)))
+        .groupBy("activity_id", "advertised")
+        .agg(*is_news)
+        .groupBy(hour_start(F.col("advertised")).alias("hour_start"))
+        .agg(*[F.count_if(name).alias(name) for name in counted])
     )
 
 

@@ -138,6 +138,7 @@ MATCHED_PAIRS = struct(
     start_planned=TIME,
     predicted_delay=INT,
     label=INT,
+    weight=BIGINT,
     trip_start_date=DATE,
     batch_id=BIGINT,
 )

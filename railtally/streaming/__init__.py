@@ -1,6 +1,7 @@
 """Continuous versions of the batch jobs, which end with the same tables.
 
 Rows may arrive days late, and a refetch may withdraw rows, so no watermark would be right, and state kept
-by executors would grow for ever. These streams keep their state in tables partitioned by day instead. Each
-batch is reduced and logged, and only the days that it touches are worked out again, by the batch operators.
+by executors would grow for ever. These streams keep their state in tables partitioned by day instead. Those
+that see every event write and shuffle only what a batch brings. Those on trips log each batch's few candidate
+endpoints, and work out again the days that it touches, by the batch operators.
 """

@@ -1,7 +1,7 @@
 """File streams, and the log that lets a batch be replayed without effect."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from railtally.functions.times import epoch_seconds
 from railtally.operators.days import days_in
-from railtally.runtime import cached, scratch_folder
+from railtally.runtime import cached, narrowed, scratch_folder
 from railtally.schemas import BIGINT, struct
 from railtally.sources import files
+from railtally.sources.partitions import PartitionedTable
 from railtally.sources.store import Store
 
 
@@ -44,16 +46,40 @@ def start_stream(
     return writer.trigger(**trigger).foreachBatch(handle).start()
 
 
-def log_batch(
-    rows: DataFrame, batch_id: int, store: Store, name: str, day: str, regroup: bool = True
-) -> tuple[list[date], DataFrame]:
-    """Add a batch to a stream's log, and return the days it touches with all that is logged for them.
+def _log_of(rows: DataFrame, store: Store, name: str, day: str) -> PartitionedTable:
+    """A log is partitioned by `day` and batch, so a replayed batch overwrites its own rows and no others."""
+    return store.table(f"streams/{name}/log", struct(rows.schema.toNullable(), batch_id=BIGINT), day, "batch_id")
 
-    The log is partitioned by `day` and batch, so a replayed batch overwrites its own rows and no others.
-    """
-    schema = struct(rows.schema.toNullable(), batch_id=BIGINT)
-    log = store.table(f"streams/{name}/log", schema, day, "batch_id")
+
+def log_batch(rows: DataFrame, batch_id: int, store: Store, name: str, day: str) -> tuple[list[date], DataFrame]:
+    """Add a reduced batch to a stream's log, and return the days it touches with all that is logged for them."""
+    log = _log_of(rows, store, name, day)
     with cached(rows):
         days = days_in(rows, day)
-        log.replace(rows.withColumn("batch_id", F.lit(batch_id)), regroup)
+        log.replace(rows.withColumn("batch_id", F.lit(batch_id)))
     return days, log.read(days)
+
+
+def log_and_recall(rows: DataFrame, batch_id: int, store: Store, name: str, ident: str, time: str) -> DataFrame:
+    """Add a batch to a stream's log, and return at least those earlier rows that share an `ident` and `time` with it.
+
+    The batch's hours reach the scan as a filter, which skips the files of other hours by their statistics, and what
+    is left is narrowed to the batch's keys before any shuffle. So a batch costs what it brings, not what its day holds.
+    """
+    hour = F.floor(epoch_seconds(F.col(time)) / 3600).cast("int")
+    placed = rows.withColumns({"log_date": F.col(time).cast("date"), "log_hour": hour})
+    log = _log_of(placed, store, name, "log_date")
+    touched = placed.select("log_date", "log_hour").distinct().collect()
+    log.replace(placed.withColumn("batch_id", F.lit(batch_id)))
+    is_relevant = F.col("log_hour").isin([hour for _, hour in touched]) & (F.col("batch_id") < batch_id)
+    earlier = log.read(day for day, _ in touched).where(is_relevant)
+    return narrowed(earlier, rows.select(ident, time)).select(rows.columns)
+
+
+def running_sums(amounts: DataFrame, batch_id: int, store: Store, name: str, keys: Sequence[str]) -> DataFrame:
+    """Log what a batch adds for each key, and return the sums over all batches for the days it touches.
+
+    The first key is the day, and all other columns than the keys are amounts.
+    """
+    _, logged = log_batch(amounts, batch_id, store, f"{name}/sums", keys[0])
+    return logged.groupBy(*keys).agg(*[F.sum(column).alias(column) for column in amounts.drop(*keys).columns])

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railtally.jobs.daily_trips import mirror_days
 from railtally.jobs.history import merge_day_files
-from railtally.jobs.landing import apply_deliveries
+from railtally.jobs.landing import extend_deliveries
 from railtally.operators import trips
 from railtally.operators.deliveries import newest_rows, raw_rows
 from railtally.operators.feed import decode_responses
@@ -17,15 +17,12 @@ TRIP_REFRESH_COLUMNS = (*trips.DETAILED_COLUMNS, "fetched_at")
 
 
 def land_feed(responses: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep the newest fetch of each day and kind in the raw store. The log reunites a fetch that spans batches."""
-    name = "feed_landing"
+    """Keep the newest fetch of each day and kind in the raw store. A fetch may span any number of batches."""
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        events = raw_rows(decode_responses(batch))
-        _, delivered = log_batch(events, batch_id, store, name, "ingest_date", regroup=False)
-        apply_deliveries(delivered, store)
+        extend_deliveries(decode_responses(batch), batch_id, store)
 
-    return start_stream(responses, store, name, land, every)
+    return start_stream(responses, store, "feed_landing", land, every)
 
 
 def refresh_trips(deliveries: DataFrame, register: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -7,12 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from railtally.functions.measures import confusion_counts, confusion_rates
 from railtally.operators import announcements, backtest, trips
 from railtally.operators.backtest import MATCH_KEY
-from railtally.operators.days import days_in
 from railtally.operators.punctuality import punctuality_by
 from railtally.runtime import cached, local_table
 from railtally.schemas import DAILY_TRIP_KEY
 from railtally.sources.store import Store
-from railtally.streaming.batches import log_batch, start_stream
+from railtally.streaming.batches import log_and_recall, log_batch, running_sums, start_stream
 
 TRAFFIC_COLUMNS = ("activity_id", "activity_type", "advertised_time_at_location", "canceled")
 
@@ -20,12 +19,13 @@ TRAFFIC_COLUMNS = ("activity_id", "activity_type", "advertised_time_at_location"
 def count_hourly_traffic(stream: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Count distinct events per advertised hour, however late or often they are announced."""
     name = "hourly_traffic"
+    event_date = F.col("hour_start").cast("date")
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        events = announcements.distinct_events(batch).withColumn("event_date", F.col("advertised").cast("date"))
-        _, logged = log_batch(events, batch_id, store, name, "event_date")
-        hours = announcements.hourly_traffic(announcements.merge_events(logged))
-        store.hourly_traffic.replace(hours.withColumn("event_date", F.col("hour_start").cast("date")))
+        with cached(announcements.distinct_events(batch)) as events:
+            known = log_and_recall(events, batch_id, store, name, "activity_id", "advertised")
+            added = announcements.added_traffic(events, known).withColumn("event_date", event_date)
+            store.hourly_traffic.replace(running_sums(added, batch_id, store, name, ["event_date", "hour_start"]))
 
     return start_stream(stream.select(*TRAFFIC_COLUMNS), store, name, count, every)
 
@@ -51,22 +51,26 @@ def monitor_predictions(
 ) -> StreamingQuery:
     """Pair predictions with trips, whichever comes first, and keep hit and miss counts per trip date.
 
-    A pair belongs to the batch that brought its later half, and is written under that batch alone.
+    A pair belongs to the batch that brought its later half, and is written under that batch alone. Pairs of
+    equal predictions that one batch completes share a row, whose `weight` is their number.
     """
     name = "prediction_monitor"
     is_trip = F.col("label").isNotNull()
 
+    def pairs_of(predicted: DataFrame, ran: DataFrame) -> DataFrame:
+        # Copies of a prediction are counted first, so that a flood of them joins as one row.
+        counted = backtest.counted(predicted.where(~is_trip), "run_id", "predicted_delay")
+        return counted.join(ran.where(is_trip).select(*MATCH_KEY, "trip_start_date", "label"), MATCH_KEY)
+
     def monitor(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("departure_date", F.col("start_planned").cast("date"))
-        _, logged = log_batch(dated, batch_id, store, name, "departure_date")
-        predicted = logged.where(~is_trip).select(*MATCH_KEY, "run_id", "predicted_delay", "batch_id")
-        ran = logged.where(is_trip).select(*MATCH_KEY, "trip_start_date", "label", F.col("batch_id").alias("ran_in"))
-        pairs = predicted.join(ran, MATCH_KEY).withColumn("batch_id", F.greatest("batch_id", "ran_in"))
-        with cached(pairs.where(F.col("batch_id") == batch_id)) as new_pairs:
-            dates = days_in(new_pairs, "trip_start_date")
-            store.matched_pairs.replace(new_pairs)
-        per_date = store.matched_pairs.read(dates).groupBy("trip_start_date")
-        counts = per_date.agg(F.count("*").alias("matched_trips"), *confusion_counts())
+        with cached(batch):
+            known = log_and_recall(batch, batch_id, store, name, *MATCH_KEY)
+            completed = pairs_of(batch, batch.union(known)).union(pairs_of(known, batch))
+            with cached(completed.withColumn("batch_id", F.lit(batch_id))) as pairs:
+                store.matched_pairs.replace(pairs)
+                measures = F.sum("weight").alias("matched_trips"), *confusion_counts(weight="weight")
+                added = pairs.groupBy("trip_start_date").agg(*measures)
+                counts = running_sums(added, batch_id, store, name, ["trip_start_date"])
         store.prediction_accuracy.replace(counts.withColumns(confusion_rates("precision", "recall")))
 
     both = predictions.select(*MATCH_KEY, "run_id", "predicted_delay").unionByName(

@@ -28,7 +28,7 @@ from tests.builders import (
     trip,
     write_file,
 )
-from tests.support import assert_rows
+from tests.support import assert_rows, work_of
 
 
 class Inbox:
@@ -53,16 +53,16 @@ def inbox(spark, tmp_path):
 @pytest.fixture
 def run_twice(monkeypatch):
     """Kill a stream just after it has written a table, and start it again, which replays that batch."""
-    replace = PartitionedTable.replace
+    write = PartitionedTable._write
 
     def run(start, last_table):
-        def replace_and_die(self, *arguments, **options):
-            replace(self, *arguments, **options)
+        def write_and_die(self, *arguments):
+            write(self, *arguments)
             if self.path == last_table.path:
                 raise RuntimeError("killed by the test")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="killed by the test"):
-            patch.setattr(PartitionedTable, "replace", replace_and_die)
+            patch.setattr(PartitionedTable, "_write", write_and_die)
             start().awaitTermination()
         start().awaitTermination()
 
@@ -153,7 +153,43 @@ def test_each_pair_is_written_once_whichever_half_comes_first(inbox, store, run_
     history.add(trip("1", delay_minutes=6.0))
     run_twice(monitor, store.matched_pairs)
     assert_rows(store.prediction_accuracy.read(), [(DAY, 4, 0, 1, 1, 2, 2 / 3, 2 / 3)])
-    assert store.matched_pairs.read().count() == 4
+    assert_rows(store.matched_pairs.read().select("advertised_train_ident", "weight"), [("1", 2), ("2", 1), ("3", 1)])
+
+
+def hour_of_feed(hour):
+    return {schemas.FEED_RESPONSES: [response(body(*[reported("Avgang", f"{hour:02}:00") for _ in range(500)]))]}
+
+
+def hour_of_traffic(hour):
+    return {schemas.ANNOUNCEMENTS: [departure(f"{hour:02}:{number % 60:02}") for number in range(500)]}
+
+
+def hour_of_predictions(hour):
+    trains, start = list(map(str, range(250))), at(f"{hour:02}:00")
+    return {
+        schemas.PREDICTIONS: [prediction(train, 0.9, start_planned=start) for train in trains],
+        schemas.TRIPS: [trip(train, departure_advertised=start) for train in trains],
+    }
+
+
+@pytest.mark.parametrize(
+    ("start", "hour_of"),
+    [
+        (ingest.land_feed, hour_of_feed),
+        (monitoring.count_hourly_traffic, hour_of_traffic),
+        (monitoring.monitor_predictions, hour_of_predictions),
+    ],
+)
+def test_a_batch_costs_what_it_brings_and_not_what_its_day_already_holds(spark, inbox, store, start, hour_of):
+    inboxes = {schema: inbox(schema) for schema in hour_of(0)}
+
+    def deliver(*hours):
+        streams = [own.add(*[row for hour in hours for row in hour_of(hour)[own.schema]]) for own in inboxes.values()]
+        return work_of(spark, lambda: start(*streams, store).awaitTermination())
+
+    _, second, _, last = deliver(0), deliver(1), deliver(*range(2, 23)), deliver(23)
+    assert 500 <= last.rows_written <= 1.1 * second.rows_written
+    assert last.rows_shuffled <= 1.1 * second.rows_shuffled + 10
 
 
 def test_an_alert_is_raised_once_even_if_its_batch_is_replayed(inbox, store, run_twice):
