@@ -11,6 +11,7 @@ from railtally.operators.days import days_in, on_days
 from railtally.operators.distributions import exact_quantiles
 from railtally.operators.history import day_file_rows, most_complete
 from railtally.operators.ranking import keep_last
+from railtally.runtime import checkpoint, narrowed
 from railtally.schemas import TRIP_KEY
 
 
@@ -90,25 +91,27 @@ def trip_outcomes(planned: DataFrame, filed_trips: DataFrame, zone: str = LOCAL_
 def stop_outcomes(stops: DataFrame, announcements: DataFrame) -> DataFrame:
     """Per snapshot and station, the planned stops that were kept, retimed, canceled or never announced.
 
-    Only snapshots of landed days are followed. Announcements are reduced to one row per join key first, so
-    an id that is reported endlessly neither multiplies a stop nor burdens one task.
+    Only snapshots of landed days are followed. The announcements of planned ids are reduced to one row per id, in one
+    shuffle, so an id that is reported endlessly neither multiplies a stop nor burdens one task.
     """
-    event = F.struct("activity_id", "advertised_time_at_location").alias("event")
-    by_id = announcements.groupBy("activity_id").agg(F.bool_or(F.col("canceled").eqNullSafe(True)).alias("called_off"))
-    by_time = announcements.select(event).distinct().withColumn("same_time", F.lit(True))
-    stands = ~F.col("called_off")
+    # In a struct, a null time equals a null time.
+    time = F.struct("advertised_time_at_location")
+    followed = on_days(stops, days_in(announcements), "snapshot_date").where(F.col("activity_id").isNotNull())
+    followed = checkpoint(followed.select("snapshot_date", "location_signature", "activity_id", time.alias("time")))
+    reports = (
+        narrowed(announcements, followed.select("activity_id"))
+        .groupBy("activity_id")
+        .agg(F.bool_or(F.col("canceled").eqNullSafe(True)).alias("called_off"), F.collect_set(time).alias("times"))
+    )
+    stands, same_time = ~F.col("called_off"), F.array_contains("times", F.col("time"))
     return (
-        on_days(stops, days_in(announcements), "snapshot_date")
-        .where(F.col("activity_id").isNotNull())
-        .select("snapshot_date", "location_signature", "activity_id", event)
-        .join(by_id, "activity_id", "left")
-        .join(by_time, "event", "left")
+        followed.join(reports, "activity_id", "left")
         .groupBy("snapshot_date", "location_signature")
         .agg(
             F.count("*").alias("planned_stops"),
             F.count_if(F.col("called_off").isNull()).alias("gone_stops"),
             F.count_if("called_off").alias("canceled_stops"),
-            F.count_if(stands & F.col("same_time").isNotNull()).alias("kept_stops"),
-            F.count_if(stands & F.col("same_time").isNull()).alias("retimed_stops"),
+            F.count_if(stands & same_time).alias("kept_stops"),
+            F.count_if(stands & ~same_time).alias("retimed_stops"),
         )
     )

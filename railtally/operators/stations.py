@@ -86,18 +86,20 @@ def register_gaps(announcements: DataFrame, register: DataFrame) -> DataFrame:
         .when(F.col("latitude").isNull(), "no_position")
         .when(F.col("county_name").isNull(), "no_county")
     )
+    traffic = {
+        "announcement_rows": F.sum("rows"),
+        "trains": F.count_distinct("advertised_train_ident"),
+        "spellings": F.count_distinct("location_signature"),
+        "first_seen": F.min("first"),
+        "last_seen": F.max("last"),
+    }
     return (
         announcements.where(F.col("location_signature").isNotNull())
-        .withColumn("station_code", station_code("location_signature"))
+        .groupBy("location_signature", "advertised_train_ident")
+        .agg(F.count("*").alias("rows"), F.min("ingest_date").alias("first"), F.max("ingest_date").alias("last"))
+        .groupBy(station_code("location_signature").alias("station_code"))
+        .agg(*[measure.alias(name) for name, measure in traffic.items()])
         .join(station_dimension(register), "station_code", "left")
-        .withColumn("gap", gap)
+        .select("station_code", gap.alias("gap"), *traffic)
         .where(F.col("gap").isNotNull())
-        .groupBy("station_code", "gap")
-        .agg(
-            F.count("*").alias("announcement_rows"),
-            F.count_distinct("advertised_train_ident").alias("trains"),
-            F.count_distinct("location_signature").alias("spellings"),
-            F.min("ingest_date").alias("first_seen"),
-            F.max("ingest_date").alias("last_seen"),
-        )
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railtally.functions.times import LOCAL_ZONE
 from railtally.jobs import publishing
-from railtally.operators import punctuality, trips
+from railtally.operators import punctuality, sections, trips
 from railtally.sources.store import Store
 from railtally.sources.tables import read_register, read_table
 
@@ -55,6 +55,11 @@ def station_stop_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.by_station_call(read_table(spark, data_dir, "announcements"))
 
 
+def delay_growth_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes that trains lose or win back between one station and the next, to show where delays arise."""
+    return sections.delay_growth(read_table(spark, data_dir, "announcements"))
+
+
 def approx_station_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail delays of the arrivals at each station."""
     return punctuality.station_delay_quantiles(read_table(spark, data_dir, "announcements"))

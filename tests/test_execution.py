@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from railtally import runtime, schemas
 from railtally.errors import ConfigurationError
+from railtally.jobs import landing
 from railtally.operators import backtest, planned, snapshots, trips
+from railtally.operators.skew import join_spread
 from railtally.plans.catalog import all_queries
 from railtally.sources.tables import read_register, read_table
 from tests.builders import table, trip
@@ -63,6 +65,37 @@ def test_planned_trips_decode_and_deduplicate_once(spark, data_dir):
         assert plan.count("hashpartitioning(activity_id") == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "land"), [("feed_responses", landing.keep_in_window), ("planned_documents", landing.land_snapshots)]
+)
+def test_landing_and_its_audit_take_one_look_at_each_body(spark, data_dir, store, name, land):
+    looks = spark.sparkContext.accumulator(0)
+
+    def counted(body):
+        looks.add(1)
+        return body
+
+    bodies = read_table(spark, data_dir, name)
+    land(bodies.withColumn("body", F.udf(counted).asNondeterministic()("body")), store).collect()
+    assert looks.value == bodies.count()
+
+
+def test_planned_stops_meet_their_announcements_in_one_narrowed_shuffle(spark, data_dir):
+    with settings(spark, AS_AT_SCALE):
+        plan = final_plan(all_queries()["planned_stop_outcomes"](spark, data_dir))
+    assert plan.count("FileScan parquet") == 1 and "LeftSemi, BuildRight" in plan
+    assert shuffles_by(plan, "activity_id") == 2
+
+
+def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(spark):
+    rows = spark.range(30_000).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 999).otherwise(0).alias("key"))
+    lookup = spark.range(500).select(F.col("id").alias("key"), F.explode(F.lit(["a", "b"])).alias("value"))
+    with settings(spark, AS_AT_SCALE):
+        joined = join_spread(rows, lookup, ["key"], "left").withColumn("task", F.spark_partition_id()).collect()
+    assert_rows([row[:-1] for row in joined], rows.join(lookup, "key", "left"))
+    assert len({row.task for row in joined if row.key == 0}) >= 4
+
+
 @pytest.mark.parametrize("name", ["top_risk_trains", "top_planned_routes"])
 def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, name):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(all_queries()[name](spark, data_dir)))
