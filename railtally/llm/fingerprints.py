@@ -95,7 +95,8 @@ def aligned_passages(docs: DataFrame, pairs: DataFrame, k: int = 6) -> DataFrame
     found = stored.select("doc_id", F.inline(from_fingerprint(F.col("text"))))
     uses = found.withColumn("use", F.row_number().over(Window.partitionBy("doc_id", "hash").orderBy("position")))
     others = uses.withColumnsRenamed({"doc_id": "other_id", "position": "other_position"})
-    asked = join_spread(pairs.selectExpr("long(doc_id) doc_id", "long(other_id) other_id").distinct(), uses, ["doc_id"])
+    wanted = pairs.select(F.col("doc_id").cast("long"), F.col("other_id").cast("long")).distinct()
+    asked = join_spread(wanted, uses, ["doc_id"])
     return (
         join_spread(asked, others, ["other_id", "hash", "use"])
         .groupBy("doc_id", "other_id", (F.col("other_position") - F.col("position")).alias("shift"))
