@@ -14,6 +14,7 @@ from railtally.functions.reshape import as_rows, record, stacked
 from railtally.operators.conform import require_columns
 from railtally.operators.curves import classification_report
 from railtally.operators.ranking import keep_last
+from railtally.operators.skew import join_spread_copies
 
 MATCH_KEY = ["advertised_train_ident", "start_planned"]
 
@@ -46,7 +47,7 @@ def match_predictions(predictions: DataFrame, history: DataFrame) -> DataFrame:
     shared = {name: f"actual_{name}" for name in ("operator", "train_owner", "departure_station", "arrival_station")}
     own = ["trip_typeoftraffic", "end_station_county", "delay_minutes", "is_delayed"]
     trips = outcomes(history, *shared, *own).withColumnsRenamed(shared)
-    return predictions.join(trips, MATCH_KEY).select(
+    return join_spread_copies(predictions, trips, MATCH_KEY).select(
         *predictions.columns,
         *shared.values(),
         *own,

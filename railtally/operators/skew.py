@@ -9,6 +9,7 @@ from railtally.runtime import shuffle_partitions
 
 _ROWS_PER_SALT = 200
 _HOT_KEYS_PER_TASK = 10
+_COPIES_PER_BUNDLE = 100
 
 
 def join_spread(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,3 +39,15 @@ def join_spread(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     dealt = marked(rows).select(*rows.columns, F.pmod(content, salts).alias("_salt"))
     repeated = marked(lookup).select(*lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_spread_copies(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner `join_spread` for rows of which one may have a flood of exact copies, which no hash tells apart.
+
+    Copies are counted, joined in numbered bundles, and written out again by the tasks that the bundles were dealt to.
+    """
+    first, copies = F.col("_first"), F.col("_copies")
+    counted = rows.dropna(subset=list(keys)).groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    bundles = counted.withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_BUNDLE))))
+    each_copy = F.explode(F.sequence(first, F.least(copies, first + _COPIES_PER_BUNDLE - 1)))
+    return join_spread(bundles, lookup, keys).withColumn("_copy", each_copy).drop("_copies", "_first", "_copy")

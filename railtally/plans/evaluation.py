@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from railtally import schemas
 from railtally.jobs import publishing
 from railtally.operators import backtest, curves, predictions
+from railtally.operators.skew import join_spread_copies
 from railtally.sources.store import Store
 from railtally.sources.tables import read_table
 
@@ -71,7 +72,7 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated ROC AUC per operator, without ranking any score."""
     stored, history = _predictions_and_history(spark, data_dir)
     scores = stored.select(*backtest.MATCH_KEY, "delay_probability")
-    pairs = scores.join(backtest.outcomes(history, "operator"), backtest.MATCH_KEY)
+    pairs = join_spread_copies(scores, backtest.outcomes(history, "operator"), backtest.MATCH_KEY)
     return curves.estimated_roc_auc(pairs, ["operator"])
 
 

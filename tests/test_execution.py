@@ -110,18 +110,15 @@ def test_grids_are_filled_without_cross_joins(spark, data_dir, name):
 
 def test_a_flood_of_copies_of_one_prediction_is_matched_by_several_tasks(spark):
     history = table(schemas.TRIPS, [trip(str(number)) for number in range(100)])
-    predictions = spark.range(30_000, numPartitions=6).select(
+    predictions = spark.range(400_000, numPartitions=6).select(
         F.when(F.col("id") % 2 == 0, "1").otherwise((F.col("id") % 100).cast("string")).alias("advertised_train_ident"),
         F.lit("2026-10-20 08:00:00").cast("timestamp_ntz").alias("start_planned"),
-        (F.col("id") % 2).cast("int").alias("predicted_delay"),
-        F.rand(1).alias("delay_probability"),
+        F.lit(1).alias("predicted_delay"),
     )
-    scaled_down = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-    }
-    with settings(spark, {**AS_AT_SCALE, **scaled_down}):
-        assert "skew=true" in final_plan(backtest.match_predictions(predictions, history))
+    with settings(spark, {**AS_AT_SCALE, "spark.sql.adaptive.skewJoin.enabled": "false"}):
+        matched = backtest.match_predictions(predictions, history).withColumn("task", F.spark_partition_id())
+        shares = [row["count"] for row in matched.groupBy("task").count().collect()]
+    assert sum(shares) == 400_000 and max(shares) < 130_000
 
 
 def test_a_summary_is_broadcast_only_within_the_limit(spark):
