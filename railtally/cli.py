@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from railtally import schemas
 from railtally.errors import RailtallyError
 from railtally.functions.times import LOCAL_ZONE
-from railtally.jobs import daily_trips, history, landing, nightly, planned_trips, publishing, training
+from railtally.jobs import archive, daily_trips, history, landing, nightly, planned_trips, publishing, review, training
 from railtally.models.splits import SEED
 from railtally.models.tuning import FULL_GRID, QUICK_GRID, Grid
 from railtally.operators.backtest import backtest_runs
@@ -20,8 +20,7 @@ from railtally.operators.days import LOOKBACK_DAYS, days_before, days_in
 from railtally.operators.deliveries import DELIVERY, MIN_ROW_RATIO
 from railtally.plans.catalog import all_queries
 from railtally.runtime import build_session
-from railtally.sources.day_files import read_day_files, write_day_files
-from railtally.sources.loose_files import read_announcement_files, read_timetable_files
+from railtally.sources.day_files import write_day_files
 from railtally.sources.store import Store
 from railtally.sources.tables import read_bodies, read_parquet, read_register, read_table
 from railtally.streaming import ingest, monitoring, scoring
@@ -45,7 +44,8 @@ def _nightly(store: Store, args: argparse.Namespace) -> None:
     """Run the five nightly steps."""
     steps = [args.only] if args.only else [step for step in nightly.STEPS if step not in args.skip]
     days = "all" if args.process_all else args.process_dates
-    if nightly.is_aborted(nightly.run_nightly(args.data, store, args.as_of, steps, days, args.incremental)):
+    options = args.incremental, args.traffic_field, args.fall_back
+    if nightly.is_aborted(nightly.run_nightly(args.data, store, args.as_of, steps, days, *options)):
         raise RailtallyError("The nightly run was aborted.")
 
 
@@ -66,12 +66,14 @@ def _import_raw(store: Store, args: argparse.Namespace) -> None:
 
 def _import_files(store: Store, args: argparse.Namespace) -> None:
     """Take folders of single files, named after their day, into the store."""
+    if args.folders:
+        archive.import_folders(args.folders, store)
     if args.announcements:
-        landing.apply_deliveries(read_announcement_files(store.spark, args.announcements).rows, store)
+        archive.import_announcements(args.announcements, store)
     if args.timetables:
-        landing.land_snapshots(read_timetable_files(store.spark, args.timetables), store)
+        archive.import_timetables(args.timetables, store)
     if args.trips:
-        write_day_files(read_day_files(store.spark, args.trips).rows, store.day_files_path)
+        archive.import_trips(args.trips, store)
 
 
 def _refetch(store: Store, args: argparse.Namespace) -> None:
@@ -121,7 +123,15 @@ def _report(store: Store, args: argparse.Namespace) -> None:
 
 def _train(store: Store, args: argparse.Namespace) -> None:
     """Tune, evaluate and save the delay model."""
-    training.train(_stored_history(store), args.model or store.model_path, args.grid, args.seed)
+    training.train(_stored_history(store), args.model or store.model_path, args.grid, args.seed, args.partitions)
+
+
+def _evaluate(store: Store, args: argparse.Namespace) -> None:
+    """Show the saved model's settings, test metrics and feature importances, without training again."""
+    figures = review.evaluate_model(_stored_history(store), args.model or store.model_path)
+    _print_rows(figures.where("section != 'roc'").drop("threshold"))
+    if args.output:
+        figures.write.parquet(args.output)
 
 
 def _score(store: Store, args: argparse.Namespace) -> None:
@@ -132,6 +142,15 @@ def _score(store: Store, args: argparse.Namespace) -> None:
     publishing.score_and_export(planned, register, model, store, args.run_time, args.all_snapshots)
 
 
+def _review(store: Store, args: argparse.Namespace) -> None:
+    """Show each scoring run's totals and its top risks, with their outcomes where those are known."""
+    reviewed = review.review_runs(store, args.run_id)
+    _print_rows(reviewed.runs.orderBy("run_id"))
+    _print_rows(reviewed.trips.where("risk_rank IS NOT NULL").orderBy("run_id", "risk_rank"))
+    if args.output:
+        reviewed.trips.write.parquet(args.output)
+
+
 def _backtest(store: Store, args: argparse.Namespace) -> None:
     """Check exported predictions against the history."""
     _print_rows(backtest_runs(store.predictions.read(), _stored_history(store), args.run_id).orderBy("run_id"))
@@ -180,6 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="railtally", description="Rail trip and punctuality analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     now, day = datetime.now(ZoneInfo(LOCAL_ZONE)), date.fromisoformat
+    traffic_field = {"choices": ("Text", "Code"), "default": "Text", "help": "how to name traffic types"}
 
     def job(name: str, run: Callable, reads_inputs: bool = True) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -197,6 +217,8 @@ def _parser() -> argparse.ArgumentParser:
     days.add_argument("--process-dates", nargs="+", type=day, help="build these days instead of the last two")
     days.add_argument("--process-all", action="store_true", help="build every raw day")
     command.add_argument("--incremental", action="store_true", help="merge the built days instead of consolidating")
+    command.add_argument("--traffic-field", **traffic_field)
+    command.add_argument("--fall-back", action="store_true", help="fill a missing timetable side from the last saved")
 
     command = job("land-feed", _land_feed)
     command.add_argument("--as-of", type=day, help="land the days before this date (default: all days)")
@@ -208,8 +230,9 @@ def _parser() -> argparse.ArgumentParser:
     job("import-raw", _import_raw)
 
     command = job("import-files", _import_files, reads_inputs=False)
-    command.add_argument("--announcements", help="folder of departures_YYYYMMDD.parquet and arrivals_YYYYMMDD.parquet")
-    command.add_argument("--timetables", help="folder of departures_YYYY-MM-DD.json and arrivals_YYYY-MM-DD.json")
+    command.add_argument("folders", nargs="*", help="folders of announcement files, with timetables under planned/")
+    command.add_argument("--announcements", nargs="+", help="folders of departures_ and arrivals_YYYYMMDD.parquet")
+    command.add_argument("--timetables", nargs="+", help="folders of departures_ and arrivals_YYYY-MM-DD.json")
     command.add_argument("--trips", help="folder of trips_combined_YYYYMMDD.parquet")
 
     command = job("refetch", _refetch)
@@ -223,7 +246,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = job("curate-planned", _curate_planned)
     command.add_argument("--target", type=day, help="the date to plan (default: every snapshot)")
-    command.add_argument("--traffic-field", choices=("Text", "Code"), default="Text", help="how to name traffic types")
+    command.add_argument("--traffic-field", **traffic_field)
 
     job("consolidate", _consolidate, reads_inputs=False)
     job("merge", _merge)
@@ -237,13 +260,22 @@ def _parser() -> argparse.ArgumentParser:
     command = job("train", _train, reads_inputs=False)
     command.add_argument("--grid", type=_grid, default=FULL_GRID, help="'full', 'quick', or a JSON object of lists")
     command.add_argument("--seed", type=int, default=SEED)
+    command.add_argument("--partitions", type=int, help="tasks in each pass of a fit (default: one per core)")
+    command.add_argument("--model", help="model folder (default: the store's)")
+
+    command = job("evaluate", _evaluate, reads_inputs=False)
     command.add_argument("--model", help="model folder (default: the store's)")
+    command.add_argument("--output", help="also write all figures, with the ROC curve, to this new Parquet folder")
 
     command = job("score", _score)
     command.add_argument("--run-time", type=datetime.fromisoformat, default=now, help="stamps the run (default: now)")
     command.add_argument("--all-snapshots", action="store_true", help="score more than the latest snapshot")
     command.add_argument("--model", help="model folder (default: the store's)")
 
+    command = job("review", _review, reads_inputs=False)
+    command.add_argument("--run-id", help="one run, as YYYYMMDD_HHMM (default: all)")
+    command.add_argument("--output", help="also write every prediction beside its outcome to this new Parquet folder")
+
     command = job("backtest", _backtest, reads_inputs=False)
     command.add_argument("--run-id", help="one run, as YYYYMMDD_HHMM (default: all)")
 

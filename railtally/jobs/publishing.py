@@ -1,7 +1,7 @@
 """Tables that leave the library: the punctuality report and the exports of scoring runs."""
 
 import logging
-from datetime import datetime
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -56,3 +56,13 @@ def score_and_export(
     with cached(model.score_planned(planned, register).withColumn("run_id", F.lit(run_id))) as scored:
         export_runs(scored, store)
     return store.predictions.read([run_id])
+
+
+def score_each_snapshot(
+    planned: DataFrame, register: DataFrame, model_path: str, store: Store, evening: time = time(21)
+) -> list[Row]:
+    """Catch up on past snapshots: export each as a run of its own, stamped with the evening before its day."""
+    eve = F.translate(F.date_sub("snapshot_date", 1).cast("string"), "-", "")
+    scored = DelayModel.load(store.spark, model_path).score_planned(planned, register)
+    with cached(scored.withColumn("run_id", F.concat(eve, F.lit(f"_{evening:%H%M}")))) as runs:
+        return export_runs(runs, store)

@@ -12,9 +12,10 @@ from railtally.functions.measures import confusion_counts, confusion_rates, rati
 from railtally.models.bundle import DelayModel
 from railtally.models.classifiers import CLASSIFIERS, LOGISTIC_MAX_ITERATIONS, fit_boosting, fit_logistic, predict
 from railtally.models.dataset import Dataset
-from railtally.models.splits import SEED, is_training
+from railtally.models.record import TrainingRecord
+from railtally.models.splits import SEED, TEST_SHARE, is_training
 from railtally.models.tuning import FULL_GRID, Grid, Trial, search_grid
-from railtally.operators.curves import classification_report, roc_areas, roc_curve
+from railtally.operators.curves import roc_areas, roc_curve
 from railtally.runtime import checkpoint, in_parallel
 
 log = logging.getLogger(__name__)
@@ -27,17 +28,6 @@ class Training(NamedTuple):
     trials: list[Trial]
     scores: DataFrame
 
-    def _held_out(self) -> DataFrame:
-        return self.scores.where(~is_training()).withColumn("weight", F.lit(1))
-
-    def test_metrics(self) -> DataFrame:
-        """One row: confusion counts, accuracy, precision, recall, F1 and ROC AUC on the test trips."""
-        return classification_report(self._held_out(), ["split"]).drop("split")
-
-    def test_roc_curve(self) -> DataFrame:
-        """The ROC curve of the test trips."""
-        return roc_curve(self._held_out())
-
 
 class LogisticFit(NamedTuple):
     """Rows of term, coefficient and odds ratio, and whether the solver stopped before its limit."""
@@ -46,20 +36,48 @@ class LogisticFit(NamedTuple):
     converged: bool
 
 
-def tune_and_fit(history: DataFrame, grid: Grid = FULL_GRID, seed: int = SEED) -> Training:
+def _held_out(scores: DataFrame) -> DataFrame:
+    return scores.where(~is_training()).withColumn("weight", F.lit(1))
+
+
+def held_out_metrics(scores: DataFrame) -> DataFrame:
+    """One row for the test trips: how many are, and are predicted, late; confusion counts; rates; and ROC AUC."""
+    tn, fp, fn, tp = map(F.col, ("tn", "fp", "fn", "tp"))
+    totals = {"test_trips": tn + fp + fn + tp, "actual_delays": tp + fn, "predicted_delays": tp + fp}
+    return (
+        _held_out(scores)
+        .agg(*confusion_counts())
+        .select(*[total.alias(name) for name, total in totals.items()], "*")
+        .withColumns(confusion_rates("accuracy", "precision", "recall", "f1"))
+        .withColumn("roc_auc", roc_areas(_held_out(scores), []).scalar())
+    )
+
+
+def held_out_roc_curve(scores: DataFrame) -> DataFrame:
+    """The ROC curve of the test trips."""
+    return roc_curve(_held_out(scores))
+
+
+def tune_and_fit(
+    history: DataFrame, grid: Grid = FULL_GRID, seed: int = SEED, partitions: int | None = None
+) -> Training:
     """Search the grid on the training trips, and refit its best candidate on all of them."""
-    dataset = Dataset.prepare(history, seed, folds=True)
+    dataset = Dataset.prepare(history, seed, folds=True, partitions=partitions)
     trials = search_grid(dataset, grid)
     log.info("Chose %s with a cross-validated F1 of %.3f", *trials[0])
     classifier = fit_boosting(dataset.training, seed, trials[0].settings)
     return Training(DelayModel(dataset.encoder, dataset.scaling, classifier), trials, predict(classifier, dataset.rows))
 
 
-def train(history: DataFrame, model_path: str, grid: Grid = FULL_GRID, seed: int = SEED) -> Training:
-    """Tune, refit, evaluate and save the delay model."""
-    training = tune_and_fit(history, grid, seed)
-    log.info("On the test trips: %s", training.test_metrics().first())
+def train(
+    history: DataFrame, model_path: str, grid: Grid = FULL_GRID, seed: int = SEED, partitions: int | None = None
+) -> Training:
+    """Tune, refit and evaluate the delay model, and save it with its trials and test metrics."""
+    training = tune_and_fit(history, grid, seed, partitions)
+    metrics = checkpoint(held_out_metrics(training.scores))
+    log.info("On the test trips: %s", metrics.first())
     training.model.save(model_path)
+    TrainingRecord(training.trials, seed, TEST_SHARE, metrics).save(model_path, training.model)
     return training
 
 

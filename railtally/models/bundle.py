@@ -5,19 +5,33 @@ from dataclasses import dataclass
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from railtally.errors import MissingInputError
-from railtally.models.categories import CODES, CategoryEncoder
+from railtally.models.categories import CategoryEncoder
 from railtally.models.classifiers import predict
 from railtally.models.features import planned_inputs
-from railtally.models.scaling import SCALING, Scaling
-from railtally.schemas import PLANNED_TRIP_KEY, STRING, struct
+from railtally.models.scaling import Scaling
+from railtally.schemas import PLANNED_TRIP_KEY
 from railtally.sources import files
 
 _PIECES = ("category_codes", "scaling", "classifier/metadata", "classifier/data", "classifier/treesMetadata")
 
 
+def write_piece(table: DataFrame, path: str, classifier: GBTClassificationModel) -> None:
+    """Replace a table in a model's folder. It names the classifier that it belongs to."""
+    table.withColumn("model_id", F.lit(classifier.uid)).write.parquet(path, "overwrite")
+
+
+def read_piece(spark: SparkSession, path: str, classifier: GBTClassificationModel) -> DataFrame:
+    """What `write_piece` stored for this classifier. Fails if it is missing, or was left by another training."""
+    if not any(name.endswith(".parquet") for name in files.list_names(spark, path)):
+        raise MissingInputError(f"The model lacks: {path}")
+    table = spark.read.parquet(path)
+    if table.where(F.col("model_id") == classifier.uid).isEmpty():
+        raise MissingInputError(f"{path} belongs to another classifier; save the model again.")
+    return table.drop("model_id")
+
+
 @dataclass(frozen=True)
 class DelayModel:
     """Category codes, scaling with the feature order, and boosted trees, all from one training."""
@@ -41,10 +55,10 @@ class DelayModel:
         return sorted(shares, key=lambda share: (-share[1], share[0]))
 
     def save(self, path: str) -> None:
-        """Write the pieces to a folder, replacing earlier ones. Each table names the classifier it belongs to."""
+        """Write the pieces to a folder, replacing earlier ones."""
         codes = self.encoder.codes
-        for piece, table in (("category_codes", codes), ("scaling", self.scaling.to_table(codes.sparkSession))):
-            table.withColumn("model_id", F.lit(self.classifier.uid)).write.parquet(f"{path}/{piece}", "overwrite")
+        write_piece(codes, f"{path}/category_codes", self.classifier)
+        write_piece(self.scaling.to_table(codes.sparkSession), f"{path}/scaling", self.classifier)
         self.classifier.write().overwrite().save(f"{path}/classifier")
 
     @classmethod
@@ -53,12 +67,5 @@ class DelayModel:
         if missing := [piece for piece in _PIECES if not files.exists(spark, f"{path}/{piece}")]:
             raise MissingInputError(f"The model at {path} lacks: {', '.join(missing)}")
         classifier = GBTClassificationModel.load(f"{path}/classifier")
-
-        def read(piece: str, schema: StructType) -> DataFrame:
-            table = spark.read.schema(struct(schema, model_id=STRING)).parquet(f"{path}/{piece}")
-            if table.where(F.col("model_id") == classifier.uid).isEmpty():
-                raise MissingInputError(f"{path}/{piece} belongs to another classifier; save the model again.")
-            return table
-
-        encoder = CategoryEncoder(read("category_codes", CODES))
-        return cls(encoder, Scaling.from_table(read("scaling", SCALING)), classifier)
+        codes, scaling = (read_piece(spark, f"{path}/{piece}", classifier) for piece in ("category_codes", "scaling"))
+        return cls(CategoryEncoder(codes), Scaling.from_table(scaling), classifier)

@@ -22,9 +22,8 @@ from railtally.models.splits import SEED
 
 LOGISTIC_MAX_ITERATIONS = 500
 
-# Spark's trees have no penalty on leaf values. A least leaf size keeps them from learning single trips.
-_MIN_LEAF_TRIPS = 20
-_FOREST_DEPTH = 8
+# The deepest tree that Spark can grow.
+UNLIMITED_DEPTH = 30
 
 
 class Boosting(NamedTuple):
@@ -60,17 +59,23 @@ def fit_logistic(training: DataFrame, seed: int = SEED) -> LogisticRegressionMod
     return solver.fit(training)
 
 
-def fit_forest(training: DataFrame, seed: int = SEED, trees: int = 100) -> RandomForestClassificationModel:
-    """A random forest in which both labels carry the same total weight."""
+def fit_forest(
+    training: DataFrame, seed: int = SEED, trees: int = 100, max_depth: int = UNLIMITED_DEPTH, min_leaf_trips: int = 1
+) -> RandomForestClassificationModel:
+    """A random forest in which both labels carry the same total weight.
+
+    By default the trees grow until their leaves are pure, so the model grows with the history. A lesser `max_depth` or
+    a greater `min_leaf_trips` keeps it small.
+    """
     counts = _label_counts(training)
     forest = RandomForestClassifier(
-        numTrees=trees, maxDepth=_FOREST_DEPTH, minInstancesPerNode=_MIN_LEAF_TRIPS, weightCol="weight", seed=seed
+        numTrees=trees, maxDepth=max_depth, minInstancesPerNode=min_leaf_trips, weightCol="weight", seed=seed
     )
     return forest.fit(_weighted(training, *[sum(counts) / (2 * max(count, 1)) for count in counts]))
 
 
 def fit_boosting(
-    training: DataFrame, seed: int = SEED, settings: Boosting = WEIGHTED_BOOSTING
+    training: DataFrame, seed: int = SEED, settings: Boosting = WEIGHTED_BOOSTING, min_leaf_trips: int = 1
 ) -> GBTClassificationModel:
     """Gradient-boosted trees, with late trips weighted by the settings' `positive_weight`."""
     if training.isEmpty():
@@ -80,7 +85,7 @@ def fit_boosting(
         maxDepth=settings.max_depth,
         stepSize=settings.learning_rate,
         featureSubsetStrategy=str(float(settings.column_share)),
-        minInstancesPerNode=_MIN_LEAF_TRIPS,
+        minInstancesPerNode=min_leaf_trips,
         weightCol="weight",
         seed=seed,
     )

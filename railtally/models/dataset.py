@@ -1,9 +1,9 @@
 """The trip history, made ready for fitting."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from railtally.models.categories import CategoryEncoder, fit_codes
 from railtally.models.features import FEATURES, history_inputs
@@ -15,9 +15,6 @@ from railtally.schemas import TRIP_KEY
 # Declaring both labels lets Spark ML fit a history in which only one of them occurs.
 _TWO_LABELS = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-_MAX_TRIPS_PER_TASK = 1_000_000
-_TRIPS_WORTH_A_TASK = 2_500
-
 
 def feature_matrix(history: DataFrame) -> tuple[DataFrame, CategoryEncoder]:
     """Each trip's key, 13 unscaled features and label, and the encoder that was fitted for them."""
@@ -26,9 +23,10 @@ def feature_matrix(history: DataFrame) -> tuple[DataFrame, CategoryEncoder]:
     return encoder.encode(inputs).select(*TRIP_KEY, *FEATURES, "label"), encoder
 
 
-def _task_count(trips: int) -> int:
-    """Fitting makes hundreds of passes. Work per task falls and overhead rises with the number of tasks."""
-    return max(1, math.isqrt(trips // _TRIPS_WORTH_A_TASK), math.ceil(trips / _MAX_TRIPS_PER_TASK))
+def _merged_by_key(matrix: DataFrame, other: DataFrame, partitions: int) -> DataFrame:
+    """Both tables' columns for each trip, in one shuffle. A join would choose its own number of partitions."""
+    both = matrix.unionByName(other, allowMissingColumns=True).repartition(partitions, *TRIP_KEY)
+    return both.groupBy(TRIP_KEY).agg(*[F.max(name).alias(name) for name in both.drop(*TRIP_KEY).columns])
 
 
 @dataclass(frozen=True)
@@ -42,18 +40,27 @@ class Dataset:
 
     @classmethod
     def prepare(
-        cls, history: DataFrame, seed: int = SEED, test_share: float = TEST_SHARE, folds: bool = False
+        cls,
+        history: DataFrame,
+        seed: int = SEED,
+        test_share: float = TEST_SHARE,
+        folds: bool = False,
+        partitions: int | None = None,
     ) -> "Dataset":
-        """Label, encode, split and scale the history.
+        """Label, encode, split and scale the history. Each pass of a fit has `partitions` tasks, or one per core.
 
-        The rows are laid out by key alone and checkpointed. Seeded fits are then repeatable, and a lost
-        executor costs one read rather than all the joins.
+        The rows are laid out by key alone and checkpointed, so a lost executor costs one read and not all the joins.
+        Trees draw their samples per partition; to repeat a fit on another cluster, give the same `partitions` and seed.
         """
         matrix, encoder = feature_matrix(history)
+        partitions = partitions or history.sparkSession.sparkContext.defaultParallelism
         matrix = with_split(matrix, seed, test_share).select(*TRIP_KEY, "split", "label", *FEATURES)
         if folds:
-            matrix = with_folds(matrix, seed)
-        matrix = checkpoint(matrix.repartition(_task_count(history.count()), *TRIP_KEY).sortWithinPartitions(TRIP_KEY))
+            labelled = with_split(history_inputs(history).select(*TRIP_KEY, "label"), seed, test_share)
+            matrix = _merged_by_key(matrix, with_folds(labelled, seed), partitions)
+        else:
+            matrix = matrix.repartition(partitions, *TRIP_KEY)
+        matrix = checkpoint(matrix.sortWithinPartitions(TRIP_KEY))
         scaling = Scaling.fit(matrix.where(is_training()))
         rows = matrix.withColumn("features", scaling.vector()).withMetadata("label", _TWO_LABELS).drop(*FEATURES)
         return cls(rows, encoder, scaling, seed)

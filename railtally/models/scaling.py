@@ -22,14 +22,13 @@ class Scaling:
     @classmethod
     def fit(cls, matrix: DataFrame) -> "Scaling":
         """Measure all features in one pass. A constant feature is centred exactly, and divided by 1."""
-        values = matrix.select(F.posexplode(F.array(*FEATURES)).alias("feature_no", "value"))
-        varies = F.min("value") < F.max("value")
-        measured = values.groupBy("feature_no").agg(
-            F.when(varies, F.avg("value")).otherwise(F.min("value")),
-            F.when(varies, F.stddev_pop("value")).otherwise(1.0),
-        )
-        found = {number: (mean, deviation) for number, mean, deviation in measured.collect()}
-        return cls({name: found.get(number, (0.0, 1.0)) for number, name in enumerate(FEATURES)})
+
+        def moments(name: str) -> Column:
+            varies = F.min(name) < F.max(name)
+            mean = F.when(varies, F.avg(name)).otherwise(F.coalesce(F.min(name), F.lit(0)))
+            return F.array(mean, F.when(varies, F.stddev_pop(name)).otherwise(1.0))
+
+        return cls(dict(zip(FEATURES, map(tuple, matrix.agg(*map(moments, FEATURES)).first()), strict=True)))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Scaling":

@@ -1,5 +1,6 @@
 """Grid search for the weighted boosted trees, by cross-validated F1 of the late trips."""
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from itertools import product
@@ -31,7 +32,7 @@ class Grid(NamedTuple):
 
 FULL_GRID = Grid()
 # A search that takes seconds rather than hours, for routine retraining.
-QUICK_GRID = Grid(rounds=(6, 8, 10), max_depth=(4,), learning_rate=(0.5,), column_share=(0.7,), positive_weight=(3.5,))
+QUICK_GRID = Grid(rounds=(5, 10), max_depth=(2, 4), learning_rate=(0.5,), column_share=(0.7,), positive_weight=(2.5, 4))
 
 
 class Trial(NamedTuple):
@@ -63,16 +64,18 @@ def search_grid(dataset: Dataset, grid: Grid = FULL_GRID, width: int = 8) -> lis
     """Every candidate with its mean F1 over the folds, best first. Ties go to the lesser settings.
 
     A boosted model begins with all its shorter versions, so candidates that differ only in length share one
-    fit: the full grid takes 180 fits and not 540. Up to `width` fits run on the cluster at once.
+    fit: the full grid takes 180 fits and not 540. Up to `width` fits run at once and share the cores. Together
+    they have twice the tasks of a single fit, as each one's cores would idle between its passes.
     """
+    rows = dataset.rows.coalesce(math.ceil(2 * dataset.rows.rdd.getNumPartitions() / width))
     lengths = sorted(set(grid.rounds))
     longest = [Boosting(lengths[-1], *others) for others in dict.fromkeys(product(*grid[1:]))]
 
     def validate(fit: tuple[Boosting, int]) -> dict[Boosting, float]:
         settings, fold = fit
         # Test trips have no fold, and so pass neither filter.
-        model = fit_boosting(dataset.rows.where(F.col("fold") != fold), dataset.seed, settings)
-        by_length = f1_by_length(model, dataset.rows.where(F.col("fold") == fold), lengths)
+        model = fit_boosting(rows.where(F.col("fold") != fold), dataset.seed, settings)
+        by_length = f1_by_length(model, rows.where(F.col("fold") == fold), lengths)
         return {settings._replace(rounds=length): f1 for length, f1 in by_length.items()}
 
     scores = defaultdict(list)

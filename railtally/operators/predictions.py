@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railtally.functions.measures import flag
+from railtally.operators.backtest import MATCH_KEY, outcomes
 from railtally.operators.ranking import top_per_group
 from railtally.runtime import broadcast_if_small
+from railtally.schemas import PLANNED_TRIP_KEY
+
+TOP_RISKS = 15
 
 _TRIP_DETAILS = [
     "advertised_train_ident",
@@ -55,13 +60,48 @@ def high_risk_summary(predictions: DataFrame) -> DataFrame:
     )
 
 
-def top_risks(predictions: DataFrame, limit: int = 15) -> DataFrame:
+def _ranked(predictions: DataFrame, limit: int, *last_resort: str) -> DataFrame:
+    order = [F.desc("delay_probability"), *map(F.asc_nulls_last, [*_TRIP_DETAILS, "distance_km", *last_resort])]
+    return top_per_group(high_risk(predictions), ["run_id"], order, limit, "risk_rank")
+
+
+def top_risks(predictions: DataFrame, limit: int = TOP_RISKS) -> DataFrame:
     """Each run's trips that are most likely to be late, rounded for display."""
-    order = [F.desc("delay_probability"), *map(F.asc_nulls_last, [*_TRIP_DETAILS, "distance_km"])]
-    return top_per_group(high_risk(predictions), ["run_id"], order, limit, "risk_rank").select(
+    return _ranked(predictions, limit).select(
         "run_id",
         "risk_rank",
         *_TRIP_DETAILS,
         F.bround("distance_km").alias("distance_km"),
         F.bround(100 * F.col("delay_probability"), 1).alias("risk_percent"),
     )
+
+
+def review_predictions(scored: DataFrame, history: DataFrame) -> DataFrame:
+    """Each scored trip with its place among its run's top risks, that run's high-risk figures, and its outcomes.
+
+    Ranks and figures are settled before the match, so they count each prediction once. One without an outcome stays.
+    """
+    trip = F.struct("run_id", *PLANNED_TRIP_KEY).alias("trip")
+    ranks = _ranked(scored, TOP_RISKS, *PLANNED_TRIP_KEY).select(trip, "risk_rank")
+    figures = high_risk_summary(scored)
+    label = F.col("label")
+    return (
+        scored.select("*", trip)
+        .join(broadcast_if_small(ranks), "trip", "left")
+        .join(broadcast_if_small(figures), "run_id", "left")
+        .fillna(0, ["high_risk_trips", "above_80", "above_90", "above_mean"])
+        .join(outcomes(history, "trip_start_date", "delay_minutes"), MATCH_KEY, "left")
+        .select(
+            "run_id",
+            *PLANNED_TRIP_KEY,
+            "start_planned",
+            "delay_probability",
+            "predicted_delay",
+            "risk_rank",
+            *figures.drop("run_id").columns,
+            "trip_start_date",
+            "delay_minutes",
+            label.alias("is_delayed_actual"),
+            F.when(label.isNotNull(), flag(label == F.col("predicted_delay"))).alias("is_correct"),
+        )
+    )

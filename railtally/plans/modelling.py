@@ -3,17 +3,20 @@
 Those that need the tuned model search `QUICK_GRID`. The training job searches the full grid by default.
 """
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtally.functions.measures import ALERT_PROBABILITY, late_label
-from railtally.jobs import publishing, training
+from railtally.jobs import publishing, review, training
+from railtally.jobs.history import merge_day_files
 from railtally.models import categories, features, splits
 from railtally.models.bundle import DelayModel
 from railtally.models.dataset import Dataset, feature_matrix
 from railtally.models.features import FEATURES
+from railtally.models.record import trial_table
 from railtally.models.scaling import Scaling
 from railtally.models.tuning import QUICK_GRID, Grid
 from railtally.operators.backtest import backtest_snapshots
@@ -24,6 +27,8 @@ from railtally.sources import files
 from railtally.sources.store import Store
 from railtally.sources.tables import read_register, read_table
 
+log = logging.getLogger(__name__)
+
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trip_history")
@@ -116,9 +121,7 @@ def tune_boosting(spark: SparkSession, data_dir: str, grid: Grid = QUICK_GRID) -
     """The candidates of a grid, ranked by cross-validated F1. The best one is refitted and saved."""
     tuned = training.tune_and_fit(_history(spark, data_dir), grid)
     tuned.model.save(scratch_folder(spark))
-    rows = [(*trial.settings, trial.mean_f1, rank) for rank, trial in enumerate(tuned.trials, start=1)]
-    settings = struct(rounds=INT, max_depth=INT, learning_rate=DOUBLE, column_share=DOUBLE, positive_weight=DOUBLE)
-    return local_table(spark, rows, struct(settings, mean_f1=DOUBLE, candidate_rank=INT))
+    return trial_table(spark, tuned.trials)
 
 
 def train_delay_model(spark: SparkSession, data_dir: str, grid: Grid = QUICK_GRID) -> DataFrame:
@@ -131,12 +134,12 @@ def train_delay_model(spark: SparkSession, data_dir: str, grid: Grid = QUICK_GRI
 
 def holdout_metrics(spark: SparkSession, data_dir: str, grid: Grid = QUICK_GRID) -> DataFrame:
     """The tuned model's confusion counts and rates on the trips that it never saw."""
-    return training.tune_and_fit(_history(spark, data_dir), grid).test_metrics()
+    return training.held_out_metrics(training.tune_and_fit(_history(spark, data_dir), grid).scores)
 
 
 def holdout_roc_curve(spark: SparkSession, data_dir: str, grid: Grid = QUICK_GRID) -> DataFrame:
     """The tuned model's ROC curve on the trips that it never saw, for weighing delays found against false alarms."""
-    return training.tune_and_fit(_history(spark, data_dir), grid).test_roc_curve()
+    return training.held_out_roc_curve(training.tune_and_fit(_history(spark, data_dir), grid).scores)
 
 
 def feature_importance(spark: SparkSession, data_dir: str, grid: Grid = QUICK_GRID) -> DataFrame:
@@ -176,3 +179,23 @@ def forward_backtest(spark: SparkSession, data_dir: str, grid: Grid = QUICK_GRID
     scored = model.score_planned(read_table(spark, data_dir, "planned_trips"), read_register(spark, data_dir))
     reported = day_file_rows(read_table(spark, data_dir, "daily_trips"))
     return backtest_snapshots(scored, most_complete(reported, ["departure_advertised", "delay_minutes"]))
+
+
+def evaluate_saved_model(spark: SparkSession, data_dir: str, grid: Grid = QUICK_GRID) -> DataFrame:
+    """The chosen settings, test metrics, ROC curve and feature importances of a model, as read back from storage."""
+    history, path = _history(spark, data_dir), scratch_folder(spark)
+    training.train(history, path, grid)
+    return review.evaluate_model(history, path)
+
+
+def review_scoring_run(spark: SparkSession, data_dir: str, grid: Grid = QUICK_GRID) -> DataFrame:
+    """Each exported prediction with its risk rank, its run's high-risk figures and what then happened."""
+    store = Store.scratch(spark)
+    training.tune_and_fit(_history(spark, data_dir), grid).model.save(store.model_path)
+    planned, register = read_table(spark, data_dir, "planned_trips"), read_register(spark, data_dir)
+    publishing.score_each_snapshot(planned, register, store.model_path, store)
+    merge_day_files(read_table(spark, data_dir, "daily_trips"), store)
+    reviewed = review.review_runs(store)
+    for run in reviewed.runs.orderBy("run_id").collect():
+        log.info("%s", run)
+    return reviewed.trips.drop("run_id")

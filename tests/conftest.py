@@ -13,6 +13,8 @@ from railtally.sources.store import Store
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # A fit makes hundreds of passes, and on small tables each task of a pass is pure overhead.
+        "spark.default.parallelism": "2",
         "spark.driver.memory": "6g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone that is neither UTC nor the railway's shows up any result that leans on the session's.

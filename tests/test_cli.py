@@ -41,13 +41,15 @@ def test_only_early_failures_give_a_failing_exit_status(command, store, tmp_path
 def test_commands_carry_a_store_from_the_night_to_a_backtest(command, spark, store, tmp_path, capsys):
     data, stored = ("--data", night_inputs(tmp_path)), ("--store", store.root)
     assert command("nightly", *data, *stored, "--as-of", AS_OF, "--skip", "process", "combine") == 0
-    assert command("nightly", *data, *stored, "--as-of", AS_OF, "--process-all") == 0
+    assert command("nightly", *data, *stored, "--as-of", AS_OF, "--process-all", "--traffic-field", "Code") == 0
     assert (store.raw_days.read().count(), store.history.read().count()) == (2, 1)
 
     assert command("report", *stored) == 0
     assert spark.read.parquet(store.report_path).count() == 6
 
-    write_inputs(tmp_path, daily_trips=[trip(str(n), file_name=day_file(21), delay_minutes=n) for n in range(2, 30)])
+    built = store.history.read().first().asDict() | {"file_name": day_file(21)}
+    mostly_late = [built | {"advertised_train_ident": str(n), "delay_minutes": n} for n in range(2, 30)]
+    write_inputs(tmp_path, daily_trips=mostly_late)
     assert command("merge", *data, *stored) == 0
     grid = {"rounds": [1], "max_depth": [1], "learning_rate": [0.1], "column_share": [1], "positive_weight": [4]}
     assert command("train", *stored, "--grid", json.dumps(grid)) == 0
@@ -60,6 +62,31 @@ def test_commands_carry_a_store_from_the_night_to_a_backtest(command, spark, sto
     assert command("backtest", *stored, "--run-id", "20261022_0915") == 0
     assert json.loads(capsys.readouterr().out)["percent_found"] == 100
 
+    def printed(*words):
+        assert command(*words, *stored) == 0
+        return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+
+    totals, riskiest = printed("review", "--run-id", "20261022_0915")
+    assert (totals["predicted_late"], totals["tp"], riskiest["risk_rank"], riskiest["is_correct"]) == (1, 1, 1, 1)
+    assert command("review", *stored, "--run-id", "20200101_0000") == 1
+    figures = {(row["section"], row["name"]): row["value"] for row in printed("evaluate")}
+    assert len(figures) == 6 + 12 + 13 and figures["setting", "positive_weight"] == 4
+    top_risks = all_queries()["top_risk_trains"](spark, f"{store.root}/curated")
+    assert_rows(top_risks.select("run_id", "advertised_train_ident"), [("20261022_0915", "1")])
+
+
+@pytest.mark.parametrize("day_file_is_copied_in", [False, True])
+def test_a_trip_that_a_refetch_withdraws_does_not_return(command, store, tmp_path, day_file_is_copied_in):
+    emptying = [event | {"time_at_location_with_seconds": None} for event in journey("1", fetched_at=at("23:00"))]
+    write_inputs(tmp_path, announcements=journey("1") + journey("2", day=AS_OF), announcement_refetches=emptying)
+    both = ("--data", tmp_path, "--store", store.root)
+    assert command("import-raw", *both) == 0
+    if day_file_is_copied_in:
+        write_file(Path(store.day_files_path, day_file(20)), schemas.TRIPS, [trip("1")])
+    assert command("build-trips", *both, "--dates", AS_OF, *[DAY][day_file_is_copied_in:]) == 0
+    assert command("refetch", *both) == command("consolidate", *both[2:]) == 0
+    assert_rows(store.history.read().select("advertised_train_ident"), [("2",)])
+
 
 def test_queries_are_listed_with_their_purpose(command, capsys):
     assert command("query") == 0

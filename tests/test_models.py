@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from railtally import schemas
 from railtally.errors import EmptyResultError, MissingColumnsError, MissingInputError
-from railtally.jobs import publishing, training
+from railtally.jobs import publishing, review, training
 from railtally.models import categories, classifiers, features, splits, tuning
 from railtally.models.bundle import DelayModel
 from railtally.models.dataset import Dataset
@@ -44,6 +44,8 @@ LEARNED_QUERIES = [
     "score_planned_trips",
     "stream_score_planned_trips",
     "forward_backtest",
+    "evaluate_saved_model",
+    "review_scoring_run",
 ]
 
 
@@ -182,13 +184,40 @@ class TestLearnedQueries:
     def test_holdout_figures_are_those_of_the_tuned_models_scores(self, rows_of):
         pairs = in_split(rows_of("train_delay_model"), "test")
         tn, fp, fn, tp, *rates = metrics(pairs)
-        assert_rows(rows_of("holdout_metrics"), [(tn, fp, fn, tp, (tn + tp) / len(pairs), *rates)])
+        totals = len(pairs), tp + fn, tp + fp
+        assert_rows(rows_of("holdout_metrics"), [(*totals, tn, fp, fn, tp, (tn + tp) / len(pairs), *rates)])
         points = []
         for threshold in {score for _, score in pairs}:
             found = Counter(label for label, score in pairs if score >= threshold)
             points.append((threshold, found[1], found[0], found[1] / (tp + fn), found[0] / (tn + fp), rates[-1]))
         assert_rows(rows_of("holdout_roc_curve"), points)
 
+    def test_the_saved_model_reports_what_its_training_did(self, rows_of):
+        winner = next(row for row in rows_of("tune_boosting") if row.candidate_rank == 1).asDict()
+        expected = [("setting", name, None, float(value)) for name, value in list(winner.items())[:-1]]
+        expected += [("metric", name, None, float(n)) for name, n in rows_of("holdout_metrics")[0].asDict().items()]
+        expected += [("importance", row.feature, None, row.importance) for row in rows_of("feature_importance")]
+        expected += [("roc", n, row.threshold, row[n]) for row in rows_of("holdout_roc_curve") for n in ("tpr", "fpr")]
+        assert_rows(rows_of("evaluate_saved_model"), expected)
+
+    def test_a_review_ranks_each_run_and_shows_every_outcome(self, rows_of):
+        ran, expected = {(t["advertised_train_ident"], t["departure_advertised"]): t for t in OUTCOMES}, []
+        for day in {row["snapshot_date"] for row in PLANNED}:
+            run = [row for row in rows_of("score_planned_trips") if row.snapshot_date == day]
+            flagged = [row for row in run if row.predicted_delay]
+            top = sorted(flagged, key=lambda row: (-row.delay_probability, row.advertised_train_ident or "~"))[:15]
+            risks = [row.delay_probability for row in flagged]
+            mean = fmean(risks) if risks else None
+            above = [sum(risk > bound for risk in risks) for bound in (0.8, 0.9, mean)]
+            for row in run:
+                outcome = [None] * 4
+                if found := ran.get((row.advertised_train_ident, row.start_planned)):
+                    late = int(found["delay_minutes"] == 12)
+                    outcome = found["trip_start_date"], found["delay_minutes"], late, int(late == row.predicted_delay)
+                scores = row.delay_probability, row.predicted_delay, top.index(row) + 1 if row in top else None
+                expected.append((*row[:4], *scores, len(risks), mean, max(risks, default=None), *above, *outcome))
+        assert_rows(rows_of("review_scoring_run"), expected)
+
     def test_candidates_are_ranked_by_f1(self, rows_of):
         ranked = sorted(rows_of("tune_boosting"), key=lambda row: (-row.mean_f1, row[:5]))
         assert [row.candidate_rank for row in ranked] == list(range(1, math.prod(map(len, tuning.QUICK_GRID)) + 1))
@@ -227,6 +256,19 @@ class TestLearnedQueries:
         assert all(row.roc_auc >= 0.65 for row in rows_of("forward_backtest") if row.matched_trips)
 
 
+def test_every_model_is_good_enough_on_the_supplied_tables(spark, data_root):
+    names = ["compare_models", "evaluate_saved_model", "forward_backtest"]
+    with running(spark, names, str(data_root / "sf0.01")) as results:
+        compared, tuned, planned = (results[name].result().rows for name in names)
+    areas, recalls = ({row.model_name: row[name] for row in compared} for name in ("roc_auc", "recall"))
+    assert areas.pop("logistic") >= 0.62 and min(areas.values()) >= 0.65
+    assert recalls["random_forest"] >= 0.2 and recalls["weighted_boosting"] >= 0.25
+    assert recalls["weighted_boosting"] > recalls["gradient_boosting"]
+    figures = {row.name: row.value for row in tuned}
+    assert figures["mean_f1"] >= 0.3 and figures["roc_auc"] >= 0.65
+    assert fmean(row.roc_auc for row in planned if row.roc_auc is not None) >= 0.58
+
+
 SHORT = classifiers.Boosting(rounds=4, max_depth=2, learning_rate=0.3, column_share=0.6, positive_weight=3.5)
 
 
@@ -242,7 +284,7 @@ def model(dataset):
 
 def test_a_shared_fit_validates_shorter_candidates_as_their_own_fits_would(dataset):
     short = SHORT._replace(rounds=2)
-    trials = dict(tuning.search_grid(dataset, tuning.Grid([2, 4], *[[value] for value in SHORT[1:]])))
+    trials = dict(tuning.search_grid(dataset, tuning.Grid([2, 4], *[[value] for value in SHORT[1:]]), width=2))
     own = []
     for fold in range(splits.FOLDS):
         fitted = classifiers.fit_boosting(dataset.rows.where(F.col("fold") != fold), settings=short)
@@ -252,6 +294,26 @@ def test_a_shared_fit_validates_shorter_candidates_as_their_own_fits_would(datas
     assert math.prod(map(len, tuning.FULL_GRID)) == 108
 
 
+def test_the_search_is_decided_by_depth_and_weight(dataset):
+    trials = tuning.search_grid(dataset, tuning.Grid([2], [1, 3], [0.3], [1.0], [1.0, 3.5]))
+    assert trials[0].settings == classifiers.Boosting(2, 3, 0.3, 1.0, 3.5)
+    assert all(len(getattr(tuning.QUICK_GRID, name)) > 1 for name in ("rounds", "max_depth", "positive_weight"))
+
+
+def test_fits_use_every_core_unless_told_otherwise(spark, dataset):
+    assert dataset.rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    chosen = Dataset.prepare(table(schemas.TRIPS, HISTORY[:50]), folds=True, partitions=3)
+    assert chosen.rows.rdd.getNumPartitions() == 3
+
+
+def test_trees_are_cut_only_on_request(dataset):
+    assert classifiers.fit_forest(dataset.training, trees=1).trees[0].depth > 12
+    assert classifiers.fit_forest(dataset.training, trees=1, max_depth=3).trees[0].depth == 3
+    few = dataset.training.where("advertised_train_ident = '1'")
+    assert classifiers.fit_boosting(few, settings=SHORT).trees[0].depth > 0
+    assert classifiers.fit_boosting(few, settings=SHORT, min_leaf_trips=20).trees[0].depth == 0
+
+
 def test_splits_depend_on_the_seed_and_not_on_the_layout(spark, dataset):
     trips = features.history_inputs(table(schemas.TRIPS, HISTORY[::-1]).repartition(5))
     columns = [*schemas.TRIP_KEY, "split", "fold"]
@@ -304,6 +366,12 @@ def test_a_model_with_a_missing_or_foreign_piece_is_refused(spark, dataset, mode
         DelayModel.load(spark, str(partial))
 
 
+def test_a_model_without_its_own_training_record_cannot_be_evaluated(model, tmp_path):
+    model.save(str(tmp_path))
+    with pytest.raises(MissingInputError, match="trials"):
+        review.evaluate_model(table(schemas.TRIPS, HISTORY), str(tmp_path))
+
+
 def test_a_history_without_delays_explains_nothing():
     assert training.explain_delays(table(schemas.TRIPS, [trip("1"), trip("2")])) == ([], False)
 
