@@ -73,6 +73,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_release(rows: DataFrame) -> DataFrame:
+    """A `checkpoint` after which Spark drops the plan's shuffle files at once, and not at some garbage collection."""
+    conf, setting = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        # A frame takes the setting on when it is made.
+        releasing = rows.select("*")
+    finally:
+        conf.set(setting, before)
+    return checkpoint(releasing)
+
+
 def packed(rows: DataFrame) -> DataFrame:
     """A `checkpoint` whose small parts are read together, as Spark does with small files, by at least a task per core.
 
