@@ -39,10 +39,10 @@ def sql_definition(name: str) -> str:
     return (files("railtally.llm") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
-    """The classifier as learned from the labels of `docs`, but for the fifth that is held out to measure it."""
-    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
-    return quality.fit_quality_model(docs, labels.where(~in_fold(*_QUALITY_HOLDOUT)))
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """The classifier as learned from the labelled documents, but for the fifth that is held out to measure it."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return quality.fit_quality_model(read_corpus_table(spark, data_dir), labels.where(~in_fold(*_QUALITY_HOLDOUT)))
 
 
 def standard_mix(docs: DataFrame) -> mixing.Mix:
@@ -54,8 +54,7 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, and whether its label was held out of training."""
-    docs = read_corpus_table(spark, data_dir)
-    scored = quality.score_quality(docs, quality_model(docs, data_dir))
+    scored = quality.score_quality(read_corpus_table(spark, data_dir), quality_model(spark, data_dir))
     return scored.select("doc_id", in_fold(*_QUALITY_HOLDOUT).alias("held_out"), "score", "predicted")
 
 
