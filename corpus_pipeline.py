@@ -13,8 +13,8 @@ from railtally.runtime import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn what junk looks like from the labelled documents, and drop all that the classifier rejects."""
-    return quality.keep_good_documents(docs, quality_model(docs, sf_dir))
+    """Learn what junk looks like from the labelled documents of `sf_dir`, and drop all that the classifier rejects."""
+    return quality.keep_good_documents(docs, quality_model(spark, sf_dir))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
