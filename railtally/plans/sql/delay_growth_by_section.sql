@@ -11,12 +11,13 @@ WITH events AS (
         AND advertised_time_at_location IS NOT NULL
     GROUP BY ALL
 ),
-pairs AS (
-    SELECT
-        *,
-        lead(events) OVER (PARTITION BY advertised_train_ident ORDER BY advertised, kind, code) AS later,
-        CASE WHEN NOT called_off AND NOT later.called_off THEN later.late_by - late_by END AS gain
+neighbours AS (
+    SELECT *, lead(events) OVER (PARTITION BY advertised_train_ident ORDER BY advertised, kind, code) AS later
     FROM events
+),
+pairs AS (
+    SELECT *, CASE WHEN NOT called_off AND NOT later.called_off THEN later.late_by - late_by END AS gain
+    FROM neighbours
 )
 SELECT
     code AS from_code,

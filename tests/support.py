@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from inspect import signature
 from pathlib import Path
 from typing import NamedTuple
 
@@ -24,11 +25,15 @@ class Result(NamedTuple):
 
 
 @contextmanager
-def running(spark: SparkSession, names: Iterable[str], data_dir: str) -> Iterator[dict[str, Future]]:
-    """Start these queries side by side. On small tables each mostly waits for Spark to schedule it."""
+def running(spark: SparkSession, names: Iterable[str], data_dir: str, **options) -> Iterator[dict[str, Future]]:
+    """Start these queries side by side, each with those of the options that it takes.
+
+    On small tables each mostly waits for Spark to schedule it.
+    """
 
     def run(name: str) -> Result:
-        result = all_queries()[name](spark, data_dir)
+        query = all_queries()[name]
+        result = query(spark, data_dir, **{key: options[key] for key in signature(query).parameters if key in options})
         return Result(result.columns, result.collect())
 
     pool = ThreadPoolExecutor(4)

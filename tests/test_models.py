@@ -25,6 +25,8 @@ from tests.support import AS_AT_SCALE, assert_rows, database_over, pairwise_auc,
 
 FIRST_DAY = date(2026, 9, 1)
 OPERATOR_RISK = {"Able": -1.0, "Middling": 0.0, "Tardy": 1.2, "": 0.0, None: 0.0}
+# Twelve of the queries tune a model. The search over a wider grid is tested once, further down.
+ONE_FIT_GRID = tuning.Grid((6, 8, 10), (4,), (0.5,), (0.7,), (3.5,))
 
 LEARNED_QUERIES = [
     "compare_models",
@@ -95,7 +97,7 @@ def data_dir(tmp_path_factory):
 
 @pytest.fixture(scope="class")
 def rows_of(spark, data_dir):
-    with running(spark, LEARNED_QUERIES, data_dir) as results:
+    with running(spark, LEARNED_QUERIES, data_dir, grid=ONE_FIT_GRID) as results:
         yield lambda name: sorted(results[name].result().rows, key=lambda row: str(row[:3]))
 
 
@@ -220,7 +222,7 @@ class TestLearnedQueries:
 
     def test_candidates_are_ranked_by_f1(self, rows_of):
         ranked = sorted(rows_of("tune_boosting"), key=lambda row: (-row.mean_f1, row[:5]))
-        assert [row.candidate_rank for row in ranked] == list(range(1, math.prod(map(len, tuning.QUICK_GRID)) + 1))
+        assert [row.candidate_rank for row in ranked] == list(range(1, math.prod(map(len, ONE_FIT_GRID)) + 1))
         assert ranked[0].mean_f1 >= 0.3
 
     def test_the_causes_of_delay_matter_most(self, rows_of):
