@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtally.llm.arrays import utf8
+from railtally.runtime import narrowed
 
 STATISTICS = (
     "log_words",
@@ -125,7 +126,8 @@ def _summed_products(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     x = F.col("x")
     upper = np.triu_indices(_WIDTH + 1)
     sums = F.array(*[F.sum(x[int(i)] * x[int(j)]) for i, j in zip(*upper)])
-    labelled = docs.select("doc_id", design_row("text").alias("x")).join(marks, "doc_id")
+    wanted = narrowed(docs.select("doc_id", "text"), marks.select("doc_id"))
+    labelled = wanted.select("doc_id", design_row("text").alias("x")).join(marks, "doc_id")
     products = np.zeros((2, _WIDTH + 1, _WIDTH + 1))
     for quality, summed in labelled.groupBy("quality").agg(sums).collect():
         products[quality][upper] = products[quality].T[upper] = summed
