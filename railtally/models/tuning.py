@@ -32,7 +32,9 @@ class Grid(NamedTuple):
 
 FULL_GRID = Grid()
 # A search that takes seconds rather than hours, for routine retraining.
-QUICK_GRID = Grid(rounds=(5, 10), max_depth=(2, 4), learning_rate=(0.5,), column_share=(0.7,), positive_weight=(2.5, 4))
+QUICK_GRID = Grid(
+    rounds=(5, 10), max_depth=(2, 4), learning_rate=(0.5,), column_share=(0.7,), positive_weight=(2.5, 4.0)
+)
 
 
 class Trial(NamedTuple):

@@ -47,8 +47,9 @@ def _convert(value: Column, found: T.DataType, wanted: T.DataType) -> Column:
         case T.TimestampType(), T.TimestampNTZType() | T.DateType():
             return instant_to_utc(value).cast(wanted)
         case T.LongType(), T.TimestampNTZType() | T.DateType():
-            # Nanoseconds since 1970.
-            return instant_to_utc(F.timestamp_micros(F.call_function("div", value, F.lit(1000)))).cast(wanted)
+            # Nanoseconds since 1970, rounded down.
+            micros = F.call_function("div", value - F.pmod(value, F.lit(1000)), F.lit(1000))
+            return instant_to_utc(F.timestamp_micros(micros)).cast(wanted)
         case T.IntegerType() | T.DoubleType(), T.TimestampNTZType() | T.ArrayType() | T.StructType():
             # What pandas makes of a column in which it saw no value.
             return F.when(value.isNotNull(), F.raise_error(f"Found a number for {wanted.simpleString()}")).cast(wanted)
