@@ -37,7 +37,7 @@ def test_lines_go_by_how_many_sites_have_them_and_not_by_how_often():
     assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_removed"), expected)
 
 
-def test_a_cleaned_corpus_keeps_each_line_once_and_all_its_columns():
+def test_a_cleaned_corpus_keeps_each_line_once_and_all_its_columns(nothing_is_small):
     def corpus(rows):
         return with_clashing_columns(documents(rows)).withColumn("n_chars", F.length("text").cast("long"))
 

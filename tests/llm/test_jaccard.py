@@ -63,7 +63,7 @@ def test_groups_are_the_components_of_all_links(scaled_down):
     assert_rows(jaccard.near_duplicate_groups(with_odd_ids(texts)), brute_force(texts, Fraction(3, 4), 5)[1])
 
 
-def test_all_links_between_classes_are_listed_with_their_overlap(scaled_down):
+def test_all_links_between_classes_are_listed_with_their_overlap(scaled_down, nothing_is_small):
     draw = random.Random(2)
     texts = {doc_id: " ".join(draw.choices("abcd", k=draw.randint(1, 14))) for doc_id in range(200)}
     links, groups = brute_force(texts, Fraction(3, 5), 2)
