@@ -22,13 +22,13 @@ from railtally.llm.arrays import GOLDEN, bounds_of, hash_range, pack, run_bounds
 from railtally.llm.bloom import Filter, fill_shard, typical_counts
 from railtally.llm.documents import text_bytes
 from railtally.llm.words import split_words, word_hashes
-from railtally.runtime import checkpoint, shuffle_partitions
+from railtally.runtime import checkpoint, checkpoint_and_release, shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 256 << 20
 
 _END = GOLDEN
 _TEXT_BYTES_PER_SHARD = 8 << 20
-_KEYS_AT_ONCE = 1 << 22
+_KEYS_AT_ONCE = 1 << 21
 _BLOCK_BYTES = 1 << 20
 _PARTIAL_COUNTS = "shard int, of_tokens boolean, keys binary, counts binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -93,7 +93,7 @@ class _Tally:
 
 
 def _partial_counts(batches: Iterable[pa.RecordBatch], order: int, n_shards: int) -> Iterator[pa.RecordBatch]:
-    """Count a few million n-grams at a time, and give each shard its part of each order in one row."""
+    """Count two million n-grams at a time, and give each shard its part of each order in one row."""
 
     def dealt(gathered: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         for n in range(order if gathered else 0):
@@ -133,7 +133,7 @@ def fit_language_model(docs: DataFrame, order: int = 2, base: float = 1.5, bits_
         cells = {"words": [words.tobytes()], "tokens": [tokens.tobytes()], "counts": [counts.tobytes()]}
         yield pa.record_batch({"shard": pa.array(shard), "n_tokens": [counts.sum()], **cells})
 
-    shards = checkpoint(
+    shards = checkpoint_and_release(
         docs.select("text")
         .mapInArrow(lambda texts: _partial_counts(texts, order, n_shards), _PARTIAL_COUNTS)
         .repartitionById(min(n_shards, shuffle_partitions(docs.sparkSession)), "shard")
