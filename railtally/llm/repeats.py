@@ -27,7 +27,7 @@ from railtally.llm.documents import distinct_documents, unused_name, whole_text,
 from railtally.llm.spans import merge_spans
 from railtally.llm.suffix_arrays import common_prefix, cut_sections, maximal_repeats
 from railtally.operators.skew import join_spread
-from railtally.runtime import broadcast_if_small, checkpoint, written
+from railtally.runtime import broadcast_if_small, narrowed, packed, written
 
 _BUCKET_LIMIT = 1000
 _ROWS_PER_BATCH = 10_000
@@ -68,26 +68,31 @@ def _covered_bytes(bucket: _Bucket, min_length: int) -> Iterator[_Finding]:
     yield from {(digest, lead - left, left + right, None) for digest, lead, left, right in reaches if left + right}
 
 
+def _cut(text: Column | str, starts: Column, ends: Column) -> Column:
+    """The bytes of a text between each start and end. Spark's `substring` would copy the whole text for each."""
+
+    @F.arrow_udf("array<binary>")
+    def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        rows = zip(utf8(texts), starts.to_pylist(), ends.to_pylist())
+        parts = [[content[max(start, 0) : end] for start, end in zip(*edges)] for content, *edges in rows]
+        return pa.array(parts, pa.list_(pa.binary()))
+
+    return cut(text, starts, ends)
+
+
 def _sections(texts: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
     """Every section of `texts` (text_id, text, copies), without its bytes."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             contents = utf8(rows["text"])
-            found = cut_sections(contents, min_length, anchor_length)
-            places = zip(found.text.tolist(), found.start.tolist(), (found.start + found.length).tolist())
-            digests = [xxhash.xxh3_128_digest(contents[text][start:end]) for text, start, end in places]
-            yield pa.record_batch(
-                {
-                    "text_id": rows["text_id"].take(found.text),
-                    "copies": rows["copies"].take(found.text),
-                    "start": found.start,
-                    "length": found.length,
-                    "lead": found.lead,
-                    "bucket": found.bucket,
-                    "digest": pa.array(digests, pa.binary()),
-                }
-            )
+            cut_up = pa.table(cut_sections(contents, min_length, anchor_length)._asdict())
+            for found in cut_up.to_batches(_ROWS_PER_BATCH):
+                places = zip(*(found[name].to_numpy().tolist() for name in ("text", "start", "length")))
+                digests = [xxhash.xxh3_128_digest(contents[text][at : at + length]) for text, at, length in places]
+                owners = rows.select(["text_id", "copies"]).take(found["text"])
+                columns = [*owners.columns, *found.columns[1:], pa.array(digests, pa.binary())]
+                yield pa.record_batch(columns, [*owners.column_names, *found.column_names[1:], "digest"])
 
     text_id = texts.schema["text_id"].dataType.simpleString()
     schema = f"text_id {text_id}, copies long, start long, length long, lead long, bucket long, digest binary"
@@ -99,11 +104,11 @@ def _variants(sections: DataFrame, texts: DataFrame) -> DataFrame:
     witnesses = sections.groupBy("digest", "bucket", "lead", "length").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("text_id", "start")).alias("first")
     )
-    cut = F.struct("digest", "bucket", "lead", "length", "copies", "first.start")
-    orders = checkpoint(witnesses.groupBy("first.text_id").agg(F.collect_list(cut).alias("cuts")))
-    needed = texts.join(broadcast_if_small(orders.select("text_id")), "text_id", "left_semi").drop("copies")
-    filled = F.transform("cuts", lambda one: one.withField("text", F.substring("text", one.start + 1, one.length)))
-    return needed.join(orders, "text_id").select(F.inline(filled)).select("bucket", "digest", "text", "lead", "copies")
+    cut = F.struct("digest", "bucket", "lead", "copies", "first.start", F.expr("first.start + length").alias("end"))
+    orders = packed(witnesses.groupBy("first.text_id").agg(F.collect_list(cut).alias("cuts")))
+    needed = narrowed(texts.drop("copies"), orders.select("text_id")).join(orders, "text_id")
+    filled = F.arrays_zip("cuts", _cut("text", F.col("cuts.start"), F.col("cuts.end")).alias("text"))
+    return needed.select(F.inline(filled)).select("cuts.bucket", "cuts.digest", "text", "cuts.lead", "cuts.copies")
 
 
 def _scan(variants: DataFrame, search: _Search) -> DataFrame:
@@ -130,17 +135,17 @@ def _find(texts: DataFrame, search: _Search, anchor_length: int) -> DataFrame:
     All occurrences of a window lie in one bucket. So the distinct sections of crowded buckets are a corpus of their
     own, to be searched with longer anchors. Once an anchor is the whole window, a bucket has one distinct section.
     """
-    sections = checkpoint(_sections(texts, search.min_length, anchor_length))
+    sections = packed(_sections(texts, search.min_length, anchor_length))
     shared = sections.groupBy("bucket").agg(F.sum("copies").alias("n")).where("n > 1").select("bucket")
-    sections = checkpoint(join_spread(sections, shared, ["bucket"]))
+    sections = packed(join_spread(sections, shared, ["bucket"]))
     variants = _variants(sections, texts)
 
     sizes = sections.groupBy("bucket").agg(F.count_distinct("digest").alias("n"))
-    crowded = checkpoint(sizes.where(F.col("n") > search.bucket_limit).select("bucket"))
+    crowded = packed(sizes.where(F.col("n") > search.bucket_limit).select("bucket"))
     if anchor_length == search.min_length or crowded.isEmpty():
         found = _scan(variants, search)
     else:
-        variants, crowded = checkpoint(variants), broadcast_if_small(crowded)
+        variants, crowded = packed(variants), broadcast_if_small(crowded)
         corpus = variants.join(crowded, "bucket").select(F.col("digest").alias("text_id"), "text", "copies")
         longer = search.min_length - (search.min_length - anchor_length) // 8
         found = _scan(variants.join(crowded, "bucket", "left_anti"), search).union(_find(corpus, search, longer))
@@ -162,7 +167,7 @@ def _chained(pieces: DataFrame) -> DataFrame:
     """Join the repeats of neighbouring sections that overlap and have the same occurrences, under the first's name."""
     firsts = pieces.groupBy("name").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"))
     pattern = F.bit_xor(F.xxhash64("doc_id", F.col("start") - F.col("first.start")))
-    shapes = checkpoint(
+    shapes = packed(
         join_spread(pieces, firsts, ["name"])
         .groupBy("name", "first")
         .agg(pattern.alias("pattern"), F.count("*").alias("n_occurrences"))
@@ -182,15 +187,14 @@ def _growth(occurrences: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
     def agreeing(least: pa.Array, greatest: pa.Array) -> pa.Array:
         return pa.array([common_prefix(*pair) // 2 for pair in zip(utf8(least), utf8(greatest))], pa.int64())
 
-    def surroundings(place: Column) -> Column:
-        before = F.substring("text", F.greatest(place.start - reach, F.lit(0)) + 1, F.least(place.start, F.lit(reach)))
-        after = F.substring("text", place.end + 1, reach)
-        return place.withField("left", F.reverse(F.hex(before))).withField("right", F.hex(after))
-
+    starts, ends = F.col("places.start"), F.col("places.end")
+    before = _cut("text", F.transform(starts, lambda start: start - reach), starts).alias("before")
+    after = _cut("text", ends, F.transform(ends, lambda end: end + reach)).alias("after")
     places = occurrences.groupBy("doc_id").agg(F.collect_list(F.struct("name", "start", "end")).alias("places"))
     return (
         texts.join(places, "doc_id")
-        .select("doc_id", F.inline(F.transform("places", surroundings)))
+        .select("doc_id", F.inline(F.arrays_zip("places", before, after)))
+        .select("doc_id", "places.*", F.reverse(F.hex("before")).alias("left"), F.hex("after").alias("right"))
         .groupBy("name")
         .agg(
             *[agreeing(F.min(side), F.max(side)).alias(side) for side in ("left", "right")],
@@ -208,7 +212,7 @@ def repeat_groups(docs: DataFrame, min_length: int = 400, bucket_limit: int = _B
     beside the larger groups that cover it.
     """
     texts = distinct_documents(docs).selectExpr("doc_id", "binary(text) text")
-    pieces = checkpoint(_search_documents(docs, _Search(min_length, bucket_limit, _every_occurrence)))
+    pieces = packed(_search_documents(docs, _Search(min_length, bucket_limit, _every_occurrence)))
     growing, grown, reach = written(_chained(pieces)), [], min_length
     while True:
         moved = written(
@@ -238,14 +242,13 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, bucket_limit: int = _
     Every occurrence goes, the first too, and repeats are judged on the input alone. `kept` is binary, as a span may end
     inside a character. There is one row for each `doc_id`; a null text has no spans and keeps no bytes.
     """
-    found, content = unused_name(docs, "found_spans"), unused_name(docs, "content")
+    found = unused_name(docs, "found_spans")
     listed = F.array_sort(F.collect_list(F.struct("start", "end"))).alias(found)
     per_document = repeated_spans(docs, min_length, bucket_limit).groupBy("doc_id").agg(listed)
-    marked = with_findings(distinct_documents(docs), per_document)
-    marked = marked.withColumns({"spans": F.coalesce(found, F.array()), content: whole_text().cast("binary")})
+    marked = with_findings(distinct_documents(docs), per_document).withColumn("spans", F.coalesce(found, F.array()))
 
     gap_starts = F.array_prepend(F.col("spans.end"), F.lit(0).cast("long"))
-    gap_ends = F.array_append(F.col("spans.start"), F.length(content).cast("long"))
-    gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: F.substring(content, start + 1, end - start))
-    kept = F.array_join(gaps.cast("array<string>"), "").cast("binary")
-    return marked.withColumn("kept", kept).drop(found, content)
+    gap_ends = F.array_append(F.col("spans.start"), F.octet_length(whole_text()).cast("long"))
+    gaps = _cut(F.when(F.col(found).isNotNull(), F.col("text")), gap_starts, gap_ends)
+    kept = F.when(F.col(found).isNull(), whole_text()).otherwise(F.array_join(gaps.cast("array<string>"), ""))
+    return marked.withColumn("kept", kept.cast("binary")).drop(found)

@@ -48,7 +48,7 @@ def test_every_byte_of_a_400_byte_repeat_goes():
     assert_removal_is_exact(dict(enumerate(cases, start=-3)), 400)
 
 
-def test_crowded_buckets_are_split_without_losing_a_repeat():
+def test_crowded_buckets_are_split_without_losing_a_repeat(nothing_is_small):
     draw = random.Random(3)
     texts = {doc_id: "".join(draw.choices("ab", k=draw.randrange(1, 120))) for doc_id in range(120)}
     assert_removal_is_exact(texts, 17, bucket_limit=3)
@@ -68,6 +68,12 @@ def test_a_repeat_is_reported_whole_with_all_its_occurrences():
     }
 
 
+def test_copies_of_a_very_long_text_take_time_in_proportion():
+    half = random.Random(0).randbytes(2_000_000).hex()
+    found = repeats.remove_repeats(documents([(1, f"<{half}|{half[::-1]}>"), (2, f"[{half} {half[::-1]}]")]))
+    assert_rows(found.select("doc_id", "kept"), [(1, b"<|>"), (2, b"[ ]")])
+
+
 def test_an_empty_table_has_no_repeats():
     assert repeats.remove_repeats(documents([])).collect() == []
 
