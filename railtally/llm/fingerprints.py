@@ -18,38 +18,44 @@ _UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{9FFF}"
 # Any other token is a word. A run of more than 32 characters without a space is taken 32 at a time.
 TOKEN_PATTERN = rf"[^\s{_UNSPACED}]{{1,32}}|[{_UNSPACED}]"
 
+_RADIX, _HASH_DIGITS = 36, 6
+
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once even where `use` mentions it inside a loop."""
     return F.transform(F.array(value), use)[0]
 
 
-def anchors(text: Column, k: int = 6, s: int = 2) -> Column:
-    """The closed syncmers of a text in order, as an array of (position of the first token, 48-bit hash).
+def anchors(text: Column, k: int = 8, s: int = 2) -> Column:
+    """The closed syncmers of a text in order, as an array of (position of the first token, 31-bit hash).
 
     A text too short to have one is its own single anchor. A null text, or one without tokens, has none.
     """
-    if not 0 < s < k:
-        raise ValueError("s must be positive and less than k")
+    if not 0 < s < k < s + _RADIX:
+        raise ValueError(f"s must be positive, and less than k by 1 to {_RADIX - 1}")
 
     def starts(tokens: Column, length: int) -> Column:
         return F.sequence(F.lit(0), F.size(tokens) - length)
 
+    def hashed(tokens: Column, at: Column, length: int) -> Column:
+        # Inside a loop, `slice` would copy the whole array for every position.
+        return F.xxhash64(*[F.get(tokens, at + step) for step in range(length)])
+
     def closed_starts(tokens: Column, inner: Column) -> Column:
         def is_closed(at: Column) -> Column:
-            return F.least(inner[at], inner[at + (k - s)]) == F.array_min(F.slice(inner, at + 1, k - s + 1))
+            own = [inner[at + step] for step in range(k - s + 1)]
+            return F.least(own[0], own[-1]) == F.least(*own)
 
         return F.filter(starts(tokens, k), is_closed)
 
     def of_tokens(tokens: Column) -> Column:
         def anchor(at: Column) -> Column:
-            k_mer_hash = F.shiftrightunsigned(F.xxhash64(F.slice(tokens, at + 1, k)), 16)
-            return F.struct(at.alias("position"), k_mer_hash.alias("hash"))
+            return F.struct(at.alias("position"), F.shiftrightunsigned(hashed(tokens, at, k), 33).alias("hash"))
 
         def or_whole_text(chosen: Column) -> Column:
             return F.when(F.size(chosen) > 0, chosen).otherwise(F.slice(F.array(F.lit(0)), 1, F.size(tokens)))
 
-        s_mers = F.transform(starts(tokens, s), lambda at: F.xxhash64(*[tokens[at + step] for step in range(s)]))
+        s_mers = F.transform(starts(tokens, s), lambda at: hashed(tokens, at, s))
         closed = F.when(F.size(tokens) >= k, _once(s_mers, lambda inner: closed_starts(tokens, inner)))
         return F.transform(_once(closed, or_whole_text), anchor)
 
@@ -57,33 +63,54 @@ def anchors(text: Column, k: int = 6, s: int = 2) -> Column:
     return _once(F.transform(found, lambda token: F.xxhash64(token)), of_tokens)
 
 
-def to_fingerprint(found: Column) -> Column:
-    """Anchors as text that any store can hold: `position:hash` in hexadecimal, with spaces between."""
-    return F.array_join(F.transform(found, lambda one: F.concat_ws(":", F.hex(one.position), F.hex(one.hash))), " ")
+def fingerprint(text: Column, k: int = 8, s: int = 2) -> Column:
+    """A text's anchors as a string about a third as long as prose.
+
+    Each anchor takes seven digits of base 36: one for the tokens since the anchor before it, and six for its hash.
+    """
+
+    def written(found: Column) -> Column:
+        def digits(one: Column, nth: Column) -> Column:
+            gap = one.position - F.coalesce(F.get(found, nth - 1).position, F.lit(0))
+            number = (gap * _RADIX**_HASH_DIGITS + one.hash).cast("string")
+            return F.lpad(F.conv(number, 10, _RADIX), _HASH_DIGITS + 1, "0")
 
+        return F.array_join(F.transform(found, digits), "")
 
-def from_fingerprint(fingerprint: Column) -> Column:
-    """The anchors that `to_fingerprint` wrote."""
+    return _once(anchors(text, k, s), written)
 
-    def anchor(item: Column) -> Column:
-        position, value = (F.conv(F.substring_index(item, ":", side), 16, 10) for side in (1, -1))
-        return F.struct(position.cast("int").alias("position"), value.cast("long").alias("hash"))
 
-    return F.transform(F.array_remove(F.split(F.coalesce(fingerprint, F.lit("")), " "), ""), anchor)
+def _parts(stored: Column, part: int) -> Column:
+    """The gaps (1) or the hashes (2) of a fingerprint's anchors."""
+    return F.regexp_extract_all(F.coalesce(stored, F.lit("")), F.lit(f"(.)(.{{{_HASH_DIGITS}}})"), part)
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The Jaccard similarity of two arrays of anchors, wherever they stand: 0 to 1, and 1 if both are empty."""
-    shared, either = F.size(F.array_intersect(one.hash, other.hash)), F.size(F.array_union(one.hash, other.hash))
-    return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
+    """The Jaccard similarity of two fingerprints' anchors, wherever they stand: 0 to 1, and 1 if both are empty."""
+
+    def jaccard(sets: Column) -> Column:
+        both = F.size(sets[0]) + F.size(sets[1])
+        return F.coalesce(F.try_divide(both, F.size(F.array_union(sets[0], sets[1]))) - 1, F.lit(1.0))
 
+    return _once(F.array(*[F.array_distinct(_parts(stored, 2)) for stored in (one, other)]), jaccard)
 
-def fingerprint_documents(docs: DataFrame, k: int = 6, s: int = 2) -> DataFrame:
+
+def fingerprint_documents(docs: DataFrame, k: int = 8, s: int = 2) -> DataFrame:
     """Add `fingerprint` to every row, without a shuffle. Equal texts get equal ones; a null text's is empty."""
-    return docs.withColumn("fingerprint", to_fingerprint(anchors(F.col("text"), k, s)))
+    return docs.withColumn("fingerprint", fingerprint(F.col("text"), k, s))
+
 
+def stored_anchors(docs: DataFrame) -> DataFrame:
+    """(doc_id, position, hash) for the anchors of one `fingerprint` for each `doc_id`."""
+    stored = distinct_documents(docs.select("doc_id", F.col("fingerprint").alias("text")))
+    parts = F.arrays_zip(_parts(F.col("text"), 1).alias("gap"), _parts(F.col("text"), 2).alias("hash"))
+    gap, value = (F.conv(f"col.{name}", _RADIX, 10).cast("long") for name in ("gap", "hash"))
+    position = F.sum(gap).over(Window.partitionBy("doc_id").orderBy("pos"))
+    found = stored.select("doc_id", F.posexplode(parts))
+    return found.select("doc_id", position.alias("position"), value.alias("hash"))
 
-def aligned_passages(docs: DataFrame, pairs: DataFrame, k: int = 6) -> DataFrame:
+
+def aligned_passages(docs: DataFrame, pairs: DataFrame, k: int = 8) -> DataFrame:
     """Where the documents of each pair (doc_id, other_id) agree, from their stored `fingerprint` alone.
 
     Shared anchors that lie the same number of tokens apart belong to one alignment. There is a row for each pair
@@ -91,9 +118,8 @@ def aligned_passages(docs: DataFrame, pairs: DataFrame, k: int = 6) -> DataFrame
     for the place in `other_id`. A repeated anchor's n-th use meets its n-th use in the other document, so periodic
     texts cost no more than others. Repeated pairs count once; pairs with a null or unknown id give no row.
     """
-    stored = distinct_documents(docs.select("doc_id", F.col("fingerprint").alias("text")))
-    found = stored.select("doc_id", F.inline(from_fingerprint(F.col("text"))))
-    uses = found.withColumn("use", F.row_number().over(Window.partitionBy("doc_id", "hash").orderBy("position")))
+    use = F.row_number().over(Window.partitionBy("doc_id", "hash").orderBy("position"))
+    uses = stored_anchors(docs).withColumn("use", use)
     others = uses.withColumnsRenamed({"doc_id": "other_id", "position": "other_position"})
     wanted = pairs.select(F.col("doc_id").cast("long"), F.col("other_id").cast("long")).distinct()
     asked = join_spread(wanted, uses, ["doc_id"])

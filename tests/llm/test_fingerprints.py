@@ -25,16 +25,18 @@ def closed_syncmers(text, k, s):
         inner = [spark_hash(tokens[start : start + s]) for start in range(at, at + k - s + 1)]
         if min(inner) in (inner[0], inner[-1]):
             chosen.append(at)
-    return [(at, spark_hash(tokens[at : at + k]) % (1 << 64) >> 16) for at in chosen or [0][: len(tokens)]]
+    return [(at, spark_hash(tokens[at : at + k]) % (1 << 64) >> 33) for at in chosen or [0][: len(tokens)]]
 
 
-@pytest.mark.parametrize(("k", "s"), [(6, 2), (9, 1)])
+@pytest.mark.parametrize(("k", "s"), [(8, 2), (14, 1)])
 def test_anchors_are_the_closed_syncmers_and_survive_storage(k, s):
     rows = [*enumerate([None, "", " \n", "la " * 20, prose("long", 20_000), *(prose(n, n) for n in range(1, 16))])]
     rows += [(None, "no id"), rows[-1]]
     stored = fingerprints.fingerprint_documents(with_clashing_columns(documents(rows)), k, s)
-    found = stored.select("doc_id", fingerprints.from_fingerprint(F.col("fingerprint")))
-    assert_rows(found, [(doc_id, closed_syncmers(text, k, s)) for doc_id, text in rows])
+    lengths = [(doc_id, 7 * len(closed_syncmers(text, k, s))) for doc_id, text in rows]
+    assert_rows(stored.select("doc_id", F.length("fingerprint")), lengths)
+    expected = [(doc_id, *anchor) for doc_id, text in rows[:-2] for anchor in closed_syncmers(text, k, s)]
+    assert_rows(fingerprints.stored_anchors(stored), expected)
     positions = [at for at, _ in closed_syncmers(rows[4][1], k, s)]
     assert max(later - earlier for earlier, later in pairwise(positions)) <= k - s
 
@@ -50,7 +52,7 @@ def test_likeness_follows_the_share_of_common_text():
         (text, other),
         (text, None),
     ]
-    likeness = fingerprints.likeness(fingerprints.anchors(F.col("a")), fingerprints.anchors(F.col("b")))
+    likeness = fingerprints.likeness(fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b")))
     found = [row[0] for row in table("a string, b string", pairs).select(likeness).collect()]
     assert found == pytest.approx([1, 1, 0.6, 0.6, 0, 0], abs=0.04)
 
@@ -62,7 +64,15 @@ def test_moved_passages_are_located_from_fingerprints_alone():
     pairs = table("doc_id int, other_id int", [(1, 2), (1, 2), (1, 3), (None, 2), (1, 99)])
     found = fingerprints.aligned_passages(stored.union(stored), pairs).orderBy("start").collect()
     assert [(row.doc_id, row.other_id, row.shift) for row in found] == [(1, 2, 150), (1, 2, -300)]
-    assert [edge for row in found for edge in (row.start, row.end)] == pytest.approx([0, 300, 300, 400], abs=3)
+    assert [edge for row in found for edge in (row.start, row.end)] == pytest.approx([0, 300, 300, 400], abs=5)
+
+
+def test_a_million_words_take_time_in_proportion():
+    text = " ".join(map(str, range(1_000_000)))
+    stored = F.col("fingerprint")
+    found = fingerprints.fingerprint_documents(documents([(1, text)]))
+    length, likeness = found.select(F.length(stored), fingerprints.likeness(stored, stored)).first()
+    assert length == pytest.approx(2_000_000, rel=0.01) and likeness == 1
 
 
 def test_an_empty_table_has_no_fingerprints():
