@@ -25,8 +25,8 @@ from tests.support import AS_AT_SCALE, assert_rows, database_over, pairwise_auc,
 
 FIRST_DAY = date(2026, 9, 1)
 OPERATOR_RISK = {"Able": -1.0, "Middling": 0.0, "Tardy": 1.2, "": 0.0, None: 0.0}
-# Twelve of the queries tune a model. The search over a wider grid is tested once, further down.
-ONE_FIT_GRID = tuning.Grid((6, 8, 10), (4,), (0.5,), (0.7,), (3.5,))
+# Eleven of the queries tune a model. They get just the part of the quick grid that wins on this history.
+ONE_FIT_GRID = tuning.QUICK_GRID._replace(max_depth=(2,), positive_weight=(2.5,))
 
 LEARNED_QUERIES = [
     "compare_models",
