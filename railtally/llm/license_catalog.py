@@ -1,5 +1,6 @@
-"""A starting catalog of public licence texts and notices. Add the long ones with `read_catalog`."""
+"""Known public licences: the short ones and notices as text, the long ones as digests. `read_catalog` adds more."""
 
+import re
 from collections.abc import Iterator
 from itertools import product
 
@@ -10,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from railtally.runtime import local_table
 
 CATALOG_SCHEMA = StructType([StructField("license_id", StringType()), StructField("text", StringType())])
+_DIGEST_SCHEMA = StructType([StructField("license_id", StringType()), StructField("digest", StringType())])
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # The published wording of the short permissive licences, and of the Apache licence's file header.
@@ -93,6 +95,36 @@ TEXTS = {
     "Zlib": _ZLIB,
 }
 
+# What `licenses.license_digests` gives for the long licences in Debian's common-licenses folder. One that has an
+# appendix is listed three times: whole, up to and with "END OF TERMS AND CONDITIONS", and without that line too.
+DIGESTS = [
+    ("Apache-2.0", "6143bef1d1029e4b1164eb0883da072914e5829c61c7fe5315220d8aab1a5ee6"),
+    ("Apache-2.0", "b09e48379efb3bf53c5c950d904ebea346e7e8f0320a4d6db6406eebdc0fe1e9"),
+    ("Apache-2.0", "8fc89300d6144d798e99174525314a7abbea202e511feb0823b819c3612a6376"),
+    ("Artistic-1.0-Perl", "0b2d9a8f02e70510bb78040ef79d0182a1ce0aeaffaab13a274e46e7ec26faa2"),
+    ("CC0-1.0", "06e7a72726f77ea1bb6cde2266878eb83b45a3cff7fe529cb8d9b9f4a9e52188"),
+    ("GFDL-1.2", "091d3d8b9fecc67ae1858f4c2d21c09ef1757c90b3919f795c6e8ff6e83f8019"),
+    ("GFDL-1.3", "02c039ff6013ec01dc618dc26d1a2106e605e7a23bdcda805cc1b3543d57ba83"),
+    ("GPL-1.0", "652eeefe4542a613bbc824b2d3125883eeb0dba3f1a7500aaf53e3f42c7a7609"),
+    ("GPL-1.0", "0fd74e6f24738ca0c19c7a9868b74d7ce88749df0e6c8637712f9464fa5bf2aa"),
+    ("GPL-1.0", "bcb38aa2b8a0b1776101ad89387d706cf24c12d638b887588720591a839339e0"),
+    ("GPL-2.0", "a74f1eeb28b124d61f4b41d1dfdae0bbf57f0626948953dde2fcf7105aed65f5"),
+    ("GPL-2.0", "f9fc899c93bd744c70a0e48c2bc663cb904023ebd364b4db06be4be809ef7119"),
+    ("GPL-2.0", "8522c85260f2761e626c297e5181d805cd00fe055ef16ca2338d518921154343"),
+    ("GPL-3.0", "f1c58b3b6ae9cddab1a787a6f5d9a6d65b0f1b47d5d7e0bef0ec522397af3f00"),
+    ("GPL-3.0", "6cb36c69867724c4fbfe3314d04fae28caef34f601a4ec822ab1aab1637f447d"),
+    ("GPL-3.0", "dbb87851cec14256d7e26c612cdea702c7f05f5ed1dad90ff6b95d629115d12f"),
+    ("LGPL-2.0", "29707cf9e35d2c823e79cc5767a98cd6b33ca3b39982078cfb16747790f527f6"),
+    ("LGPL-2.0", "4644167a2d957416bb15900d695d3797b4df4f8f93d2849e937cfd165c201f93"),
+    ("LGPL-2.0", "f6926cbd839519a95b12d33aa21195ad0f478c6048c208e041d66218f3dbac0a"),
+    ("LGPL-2.1", "9399a25c7bf3d1056abba0b7bd3666aa103743270f45e1eff943cf42f74c2e3f"),
+    ("LGPL-2.1", "2e855bfe5e2bed583db38779f30970fccea0c62ee2775519c3e95de135207c40"),
+    ("LGPL-2.1", "4cb0a757d858efdedd252d4a0eb87fd9361ad812c440caa7de4f81c9767a0988"),
+    ("LGPL-3.0", "9da940a5cdd0ef8c6da67bf24cbe851115f32bfcb87aa56b7dec93a85f943e6d"),
+    ("MPL-1.1", "94ff42a0ae3e7e9c907d3cfdddf16d991c10dc22cc8214498902fd03bdc34847"),
+    ("MPL-2.0", "b203b68ce18fc8813145291e137d23b974d9d04de13b0366be0bb4431a2d1cb1"),
+]
+
 # Licence families by the stem of their SPDX id: the full name, and the versions in use.
 _FAMILIES = {
     "AGPL": ("GNU Affero General Public License", ["3.0"]),
@@ -128,8 +160,9 @@ def _entries() -> Iterator[tuple[str, str]]:
     yield ALL_RIGHTS_RESERVED, "All rights reserved."
     for license_id, text in TEXTS.items():
         titles = ["", f"{license_id} License", f"The {license_id} License", f"The {license_id} License ({license_id})"]
-        for title, reservation in product(titles, ["", "All rights reserved."]):
-            yield license_id, f"{title}\n{reservation}\n{text}"
+        bulleted = re.sub(r"(?m)^\d\.", "*", text)
+        for parts in product([*titles, "License"], ["", "All rights reserved."], sorted({text, bulleted})):
+            yield license_id, "\n".join(parts)
     for license_id in sorted(dict(_names())):
         yield license_id, f"SPDX-License-Identifier: {license_id}"
 
@@ -142,6 +175,11 @@ def builtin_catalog(spark: SparkSession) -> DataFrame:
     return local_table(spark, _entries(), CATALOG_SCHEMA).union(notices)
 
 
+def builtin_digests(spark: SparkSession) -> DataFrame:
+    """(license_id, digest): the entire texts of the Apache, GNU, Mozilla, Artistic and CC0 licences."""
+    return local_table(spark, DIGESTS, _DIGEST_SCHEMA)
+
+
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """(license_id, text) from a folder with one file `<license_id>.txt` for each licence, as SPDX publishes them."""
     texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")

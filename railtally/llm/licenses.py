@@ -1,8 +1,8 @@
 """Recognizing licences by the digest of their canonical text, in Spark's own functions.
 
-Two copies of a licence differ in case, wrapping, punctuation, the copyright line and a few spellings. With those
-taken out they are the same string, so one hash join finds them, however many licences are known. A text with a
-changed or added word has another digest and does not match: it may grant other rights.
+Two copies of a licence differ in case, wrapping, punctuation, the copyright line, the holder's name and a few
+spellings. With those taken out they are the same string, so one hash join finds them, however many licences are known.
+A text with any other changed or added word has another digest and does not match: it may grant other rights.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -38,10 +38,26 @@ EQUIVALENT_SPELLINGS = {
 # A sign, a year or a placeholder must follow the word, or a wrapped "copyright notice shall be…" would go too.
 _COPYRIGHT_LINE = r"(?md)^[^\p{L}\p{N}\n]*?(?:copyright[ \t:]*(?:\(c\)|©|\d{4}|[<\[{])|(?:\(c\)|©)[ \t]*\d{4}).*"
 _NEITHER_WORD_NOR_LINE_END = r"[^\p{L}\p{N}\n]+"
+# The words before and after each place where the short licences have their holder's name filled in.
+_AROUND_HOLDERS = [
+    ("neither the name", "may be used to endorse"),
+    ("software is provided by", "as is"),
+    ("in no event shall", "be liable"),
+]
+_LONGEST_HOLDER_WORDS = 20
+
+
+def _without_holders(plain: Column) -> Column:
+    unnamed = plain
+    for before, after in _AROUND_HOLDERS:
+        mention = rf"{before}s?(?: \w++){{1,{_LONGEST_HOLDER_WORDS}}}? {after}".replace(" ", r"\W++")
+        unnamed = F.regexp_replace(unnamed, mention, f"{before} {after}")
+    # Every such licence disclaims liability, and other texts are spared the searches.
+    return F.when(plain.contains("liable"), unnamed).otherwise(plain)
 
 
 def canonical_lines(text: Column) -> Column:
-    """A text in lower case and one spelling, without copyright lines, as bare letters, digits and line feeds."""
+    """A lower-cased text in one spelling, without copyright lines and holders, as letters, digits and line feeds."""
 
     def respell(plain: Column) -> Column:
         respelled = plain
@@ -51,22 +67,28 @@ def canonical_lines(text: Column) -> Column:
         return F.when(plain.rlike(f"(?<![a-z])(?:{'|'.join(EQUIVALENT_SPELLINGS)})"), respelled).otherwise(plain)
 
     unsigned = F.replace(F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, ""), F.lit("&"), F.lit(" and "))
-    return F.regexp_replace(F.transform(F.array(unsigned), respell)[0], _NEITHER_WORD_NOR_LINE_END, "")
+    standard = F.transform(F.transform(F.array(unsigned), _without_holders), respell)[0]
+    return F.regexp_replace(standard, _NEITHER_WORD_NOR_LINE_END, "")
 
 
 def _unwrapped(lines: Column) -> Column:
     return F.replace(lines, F.lit("\n"), F.lit(""))
 
 
-def license_digests(catalog: DataFrame) -> DataFrame:
-    """(digest, license_id) for a catalog of (license_id, text). Of licences with the same text, the least id stays."""
-    known = catalog.select("license_id", _unwrapped(canonical_lines(F.col("text"))).alias("canonical"))
-    usable = known.where("license_id IS NOT NULL AND canonical != ''")
-    return usable.groupBy(F.sha2("canonical", 256).alias("digest")).agg(F.min("license_id").alias("license_id"))
+def license_digests(catalog: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """(digest, license_id) for a catalog of (license_id, text), together with any such rows `stored` earlier.
+
+    Of licences with the same digest, the least id stays. Rows without an id, a word or a digest are left out.
+    """
+    texts = catalog.select("license_id", _unwrapped(canonical_lines(F.col("text"))).alias("canonical"))
+    known = texts.where("canonical != ''").select(F.sha2("canonical", 256).alias("digest"), "license_id")
+    if stored is not None:
+        known = known.union(stored.select(known.columns))
+    return known.dropna().groupBy("digest").agg(F.min("license_id").alias("license_id"))
 
 
-def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Look every document up among the known licence texts and notices of `catalog` (license_id, text).
+def scan_licenses(docs: DataFrame, catalog: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Look every document up among the `license_digests` of the licence texts and notices in `catalog`, and `stored`.
 
     There is one row for each `doc_id`, with:
 
@@ -87,7 +109,7 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     entire = F.col("entire")
     own = F.max(F.when(entire, F.col("license_id")))
     return (
-        digests.join(broadcast_if_small(license_digests(catalog)), "digest", "left")
+        digests.join(broadcast_if_small(license_digests(catalog, stored)), "digest", "left")
         .where(entire | F.col("license_id").isNotNull())
         .groupBy("doc_id")
         .agg(

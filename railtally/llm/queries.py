@@ -121,4 +121,5 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known licence that each document is, and those that it carries."""
-    return licenses.scan_licenses(read_corpus_table(spark, data_dir), license_catalog.builtin_catalog(spark))
+    catalog, digests = license_catalog.builtin_catalog(spark), license_catalog.builtin_digests(spark)
+    return licenses.scan_licenses(read_corpus_table(spark, data_dir), catalog, digests)

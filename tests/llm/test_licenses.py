@@ -1,5 +1,8 @@
 import textwrap
 from hashlib import sha256
+from pathlib import Path
+
+import pytest
 
 from railtally.llm import license_catalog, licenses
 from railtally.llm.license_catalog import ALL_RIGHTS_RESERVED, TEXTS
@@ -7,6 +10,8 @@ from tests.builders import table
 from tests.llm.corpus import documents, prose, with_odd_ids
 from tests.support import assert_rows
 
+PUBLISHED = Path("/usr/share/common-licenses")
+
 
 def test_licences_are_known_in_any_dress_but_not_with_other_terms(spark):
     # The copyright holders are made up.
@@ -41,3 +46,31 @@ def test_a_catalog_can_be_read_from_files_and_may_hold_odd_rows(spark, tmp_path)
     digests = [sha256(text).hexdigest() for text in (b"doasyoupleasebutfavortrains", b"")]
     assert_rows(found, [(1, digests[0], "Own-1.0", ["Own-1.0"]), (2, digests[1], None, [])])
     assert licenses.scan_licenses(documents([]), catalog.limit(0)).collect() == []
+
+
+def test_bullets_and_the_name_of_the_holder_do_not_change_a_licence(spark):
+    # The holder is made up.
+    named = TEXTS["BSD-3-Clause"].replace("the copyright holder", "Example\n * Rail, Inc.")
+    named = named.replace("THE COPYRIGHT HOLDERS", "EXAMPLE RAIL").replace("THE COPYRIGHT HOLDER", "EXAMPLE RAIL")
+    cases = [
+        (named, "BSD-3-Clause"),
+        (named.replace("1.", "-").replace("2.", "-").replace("3.", "-"), "BSD-3-Clause"),
+        (TEXTS["MIT"].replace("THE AUTHORS OR", "EXAMPLE RAIL OR ITS"), "MIT"),
+        (named.replace("without specific", "with or without"), None),
+        (named.replace("IN NO EVENT", "IN ANY EVENT"), None),
+        (named.replace("Rail, Inc.", prose("more than a name", 30)), None),
+        ("liable " + "in no event shall " * 20_000, None),
+    ]
+    docs = documents(enumerate(text for text, _ in cases))
+    found = licenses.scan_licenses(docs, license_catalog.builtin_catalog(spark))
+    assert_rows(found.select("doc_id", "license_id"), enumerate(license_id for _, license_id in cases))
+
+
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="needs the licence texts that Debian ships")
+def test_stored_digests_are_those_of_the_published_texts(spark):
+    whole = [path.read_text(encoding="utf-8") for path in PUBLISHED.iterdir()]
+    cuts = [text.partition("END OF TERMS AND CONDITIONS") for text in whole]
+    texts = sorted({"".join(parts[:kept]).upper().replace("\n", "\r\n# ") for parts in cuts for kept in (1, 2, 3)})
+    no_texts = table(license_catalog.CATALOG_SCHEMA, [])
+    found = licenses.scan_licenses(documents(enumerate(texts)), no_texts, license_catalog.builtin_digests(spark))
+    assert_rows(found.select("license_id", "digest").dropna().distinct(), license_catalog.DIGESTS)
