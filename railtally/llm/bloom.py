@@ -12,6 +12,8 @@ import numpy as np
 from railtally.llm.arrays import GOLDEN, hash_range, scramble
 
 _BITS_SET_PER_ENTRY = 5
+# Hashing makes a dozen arrays as long as its keys, and these then stay in the processor's cache.
+_KEYS_PER_STEP = 1 << 15
 
 
 def level_floors(base: float) -> np.ndarray:
@@ -25,6 +27,10 @@ def typical_counts(base: float) -> np.ndarray:
     return np.concatenate([[0], np.sqrt(floors[:-1] * (floors[1:] - 1)), floors[-1:]])
 
 
+def _in_steps(values: np.ndarray) -> list[np.ndarray]:
+    return np.split(values, range(_KEYS_PER_STEP, len(values), _KEYS_PER_STEP))
+
+
 def _entries(keys: np.ndarray, level: int, words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """Each entry's word and its bits there. Keeping them in one word makes a probe a single memory access."""
     hashes = scramble(keys * GOLDEN + np.uint64(level))
@@ -39,8 +45,9 @@ def fill_shard(keys: np.ndarray, counts: np.ndarray, base: float, bits_per_entry
     levels = np.searchsorted(level_floors(base), counts, "right")
     words = np.zeros(levels.sum() * bits_per_entry // 64 + 1, np.uint64)
     for level in range(1, levels.max(initial=0) + 1):
-        keys, levels = keys[levels >= level], levels[levels >= level]
-        np.bitwise_or.at(words, *_entries(keys, level, len(words)))
+        for some in _in_steps(keys):
+            np.bitwise_or.at(words, *_entries(some, level, len(words)))
+        keys, levels = keys[levels > level], levels[levels > level]
     return words
 
 
@@ -56,10 +63,14 @@ class Filter(NamedTuple):
         """How many probes in a row succeed for each key, which must belong to one of these shards."""
         shard = hash_range(keys, self.n_shards) - self.first
         begins, sizes = self.bounds[shard], np.diff(self.bounds)[shard]
+
+        def reaching(places: np.ndarray, level: int) -> np.ndarray:
+            word, bits = _entries(keys[places], level, sizes[places])
+            return places[self.words[begins[places] + word] & bits == bits]
+
         levels, rising = np.zeros(len(keys), np.uint16), np.arange(len(keys))
         for level in range(1, highest + 1):
-            word, bits = _entries(keys[rising], level, sizes[rising])
-            rising = rising[self.words[begins[rising] + word] & bits == bits]
+            rising = np.concatenate([reaching(some, level) for some in _in_steps(rising)])
             if not len(rising):
                 break
             levels[rising] = level

@@ -11,14 +11,26 @@ They are told apart by 64-bit hashes.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtally.llm.arrays import GOLDEN, bounds_of, hash_range, pack, run_bounds, scramble, text_slices, unpack
+from railtally.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    hash_range,
+    pack,
+    portions,
+    run_bounds,
+    scramble,
+    text_slices,
+    unpack,
+)
 from railtally.llm.bloom import Filter, fill_shard, typical_counts
 from railtally.llm.documents import text_bytes
 from railtally.llm.words import split_words, word_hashes
@@ -30,7 +42,7 @@ _END = GOLDEN
 _TEXT_BYTES_PER_SHARD = 8 << 20
 _KEYS_AT_ONCE = 1 << 21
 _BLOCK_BYTES = 1 << 20
-_PARTIAL_COUNTS = "shard int, of_tokens boolean, keys binary, counts binary"
+_PARTIAL_COUNTS = "shard int, of_tokens boolean, singles binary, keys binary, counts binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -70,46 +82,68 @@ def _n_grams(tokens: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
     return grams
 
 
+def _counted(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys of all parts, and how often each occurs."""
+    keys = np.concatenate(parts)
+    keys.sort()
+    runs = run_bounds(keys)
+    return keys[runs[:-1]], np.diff(runs)
+
+
 class _Tally:
-    """Counts of keys. It adds up what it has gathered now and then, so a key's many parts take little room."""
+    """The sum of some partial counts. It is added up now and then, so a key's many parts take little room."""
 
     def __init__(self) -> None:
-        self._keys, self._counts, self._loose = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
+        self._restart(np.empty(0, np.uint64), np.empty(0, np.int64))
 
-    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        self._keys.append(keys)
-        self._counts.append(counts)
-        self._loose += len(keys)
+    def _restart(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self._singles, self._keys, self._counts, self._loose = [], [keys], [counts], 0
+
+    def add(self, rows: pa.RecordBatch) -> None:
+        self._singles.append(unpack(rows["singles"], np.uint64))
+        self._keys.append(unpack(rows["keys"], np.uint64))
+        self._counts.append(unpack(rows["counts"], np.uint32))
+        self._loose += len(self._singles[-1]) + len(self._keys[-1])
         if self._loose > _KEYS_AT_ONCE:
             self.totals()
 
     def totals(self) -> tuple[np.ndarray, np.ndarray]:
-        keys = np.concatenate(self._keys)
-        order = np.argsort(keys)
-        firsts = run_bounds(keys[order])[:-1]
-        keys, counts = keys[order[firsts]], np.add.reduceat(np.concatenate(self._counts)[order], firsts)
-        self._keys, self._counts, self._loose = [keys], [counts], 0
+        keys, counts = _counted(self._singles + self._keys)
+        np.add.at(counts, np.searchsorted(keys, np.concatenate(self._keys)), np.concatenate(self._counts) - 1)
+        self._restart(keys, counts)
         return keys, counts
 
 
+def _dealt(keys: np.ndarray, counts: np.ndarray, of_tokens: bool, n_shards: int) -> pa.RecordBatch:
+    """A row for each shard's part of sorted keys. Most were seen once, and these `singles` travel without a count."""
+    shard = hash_range(keys, n_shards).astype(np.int32)
+    cells, repeated = run_bounds(shard), np.flatnonzero(counts > 1)
+    repeated_cells = np.searchsorted(repeated, cells)
+    return pa.record_batch(
+        {
+            "shard": shard[cells[:-1]],
+            "of_tokens": np.full(len(cells) - 1, of_tokens),
+            "singles": pack(keys[counts == 1], cells - repeated_cells),
+            "keys": pack(keys[repeated], repeated_cells),
+            "counts": pack(counts[repeated].astype(np.uint32), repeated_cells),
+        }
+    )
+
+
 def _partial_counts(batches: Iterable[pa.RecordBatch], order: int, n_shards: int) -> Iterator[pa.RecordBatch]:
     """Count two million n-grams at a time, and give each shard its part of each order in one row."""
 
-    def dealt(gathered: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def by_order(gathered: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         for n in range(order if gathered else 0):
-            keys, counts = np.unique(np.concatenate([grams[n] for grams in gathered]), return_counts=True)
-            shard = hash_range(keys, n_shards).astype(np.int32)
-            cells = run_bounds(shard)
-            packed = {"keys": pack(keys, cells), "counts": pack(counts.astype(np.uint32), cells)}
-            yield pa.record_batch({"shard": shard[cells[:-1]], "of_tokens": np.full(len(cells) - 1, n == 0), **packed})
+            yield _dealt(*_counted([grams[n] for grams in gathered]), n == 0, n_shards)
 
     gathered = []
     for rows in text_slices(batches):
         gathered.append(_n_grams(*_tokens(rows["text"]), order))
         if sum(grams.size for grams in gathered) > _KEYS_AT_ONCE:
-            yield from dealt(gathered)
+            yield from by_order(gathered)
             gathered = []
-    yield from dealt(gathered)
+    yield from by_order(gathered)
 
 
 def fit_language_model(docs: DataFrame, order: int = 2, base: float = 1.5, bits_per_entry: int = 12) -> LanguageModel:
@@ -125,9 +159,10 @@ def fit_language_model(docs: DataFrame, order: int = 2, base: float = 1.5, bits_
     def build(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = {True: _Tally(), False: _Tally()}
         for batch in batches:
-            for of_tokens, tally in tallies.items():
-                own = batch.filter(batch["of_tokens"].to_numpy(zero_copy_only=False) == of_tokens)
-                tally.add(unpack(own["keys"], np.uint64), unpack(own["counts"], np.uint32))
+            sizes = sum(pc.binary_length(batch[name]).to_numpy() for name in ("singles", "keys"))
+            kinds = batch["of_tokens"].to_numpy(zero_copy_only=False)
+            for some, of_tokens in product(portions(sizes, _BLOCK_BYTES), tallies):
+                tallies[of_tokens].add(batch[some].filter(kinds[some] == of_tokens))
         (tokens, counts), (longer, longer_counts) = (tally.totals() for tally in tallies.values())
         words = fill_shard(np.append(tokens, longer), np.append(counts, longer_counts), base, bits_per_entry)
         cells = {"words": [words.tobytes()], "tokens": [tokens.tobytes()], "counts": [counts.tobytes()]}
