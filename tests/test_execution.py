@@ -80,6 +80,23 @@ def test_landing_and_its_audit_take_one_look_at_each_body(spark, data_dir, store
     assert looks.value == bodies.count()
 
 
+def test_the_records_of_one_large_input_split_are_stored_by_several_tasks(spark, store):
+    # Made-up ids, long and random enough to fill several row groups.
+    long_id = F.expr("array_join(transform(sequence(1, 500), n -> sha2(concat(id, '-', n), 512)), '')")
+    start = '{"RESPONSE":{"RESULT":[{"TrainAnnouncement":[{"AdvertisedTimeAtLocation":"2026-10-20T08:30:00.000+02:00"'
+    responses = spark.range(400, numPartitions=1).select(
+        F.lit("2026-10-21 01:00:00").cast("timestamp_ntz").alias("fetched_at"),
+        F.lit("2026-10-20").cast("date").alias("ingest_date"),
+        F.lit(8).alias("window_hour"),
+        F.lit(200).alias("http_status"),
+        F.concat(F.lit(start + ',"ActivityId":"'), long_id, F.lit('"}]}]}}')).alias("body"),
+    )
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        assert landing.keep_in_window(responses, store).first().in_window == 400
+    per_file = [row["count"] for row in store.window_events.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 400 and max(per_file) <= 200
+
+
 def test_planned_stops_meet_their_announcements_in_one_narrowed_shuffle(spark, data_dir):
     with settings(spark, AS_AT_SCALE):
         plan = final_plan(all_queries()["planned_stop_outcomes"](spark, data_dir))
