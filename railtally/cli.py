@@ -260,7 +260,7 @@ def _parser() -> argparse.ArgumentParser:
     command = job("train", _train, reads_inputs=False)
     command.add_argument("--grid", type=_grid, default=FULL_GRID, help="'full', 'quick', or a JSON object of lists")
     command.add_argument("--seed", type=int, default=SEED)
-    command.add_argument("--partitions", type=int, help="tasks in each pass of a fit (default: one per core)")
+    command.add_argument("--partitions", type=int, help="tasks in each pass of a fit (default: at least one per core)")
     command.add_argument("--model", help="model folder (default: the store's)")
 
     command = job("evaluate", _evaluate, reads_inputs=False)

@@ -308,6 +308,13 @@ def test_fits_use_every_core_unless_told_otherwise(spark, dataset):
     assert chosen.rows.rdd.getNumPartitions() == 3
 
 
+@pytest.mark.parametrize("folds", [False, True])
+def test_a_long_history_gets_more_tasks_and_not_longer_ones(monkeypatch, folds):
+    monkeypatch.setattr("railtally.models.dataset.TRIPS_PER_TASK", 20)
+    rows = Dataset.prepare(table(schemas.TRIPS, HISTORY[:90]), folds=folds).rows
+    assert rows.rdd.getNumPartitions() == 5 and rows.count() == 90
+
+
 def test_trees_are_cut_only_on_request(dataset):
     assert classifiers.fit_forest(dataset.training, trees=1).trees[0].depth > 12
     assert classifiers.fit_forest(dataset.training, trees=1, max_depth=3).trees[0].depth == 3
