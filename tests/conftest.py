@@ -16,6 +16,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # A fit makes hundreds of passes, and on small tables each task of a pass is pure overhead.
         "spark.default.parallelism": "2",
         "spark.driver.memory": "6g",
+        # `work_of` reads the records of stages, which a session otherwise drops once it has run a thousand.
+        "spark.ui.retainedStages": "50000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone that is neither UTC nor the railway's shows up any result that leans on the session's.
         "spark.sql.session.timeZone": "America/New_York",

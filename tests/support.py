@@ -3,13 +3,14 @@
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from inspect import signature
 from pathlib import Path
 from typing import NamedTuple
 
 import duckdb
 import numpy as np
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from railtally import schemas
@@ -73,11 +74,20 @@ def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
         context.listenerBus().waitUntilEmpty()
         return context.dagScheduler().numTotalJobs()
 
+    def stages_run(job: int) -> dict:
+        """A long session forgets skipped stages first. They did no work, but every stage that ran must be found."""
+        found = {}
+        for stage in spark.sparkContext.statusTracker().getJobInfo(job).stageIds:
+            with suppress(Py4JJavaError):
+                found[stage] = context.statusStore().lastStageAttempt(stage)
+        complete = sum(stage.status().toString() == "COMPLETE" for stage in found.values())
+        assert complete >= context.statusStore().job(job).numCompletedStages()
+        return found
+
     first = next_job()
     action()
     jobs = range(first, next_job())
-    stage_ids = {stage for job in jobs for stage in spark.sparkContext.statusTracker().getJobInfo(job).stageIds}
-    stages = [context.statusStore().lastStageAttempt(stage) for stage in stage_ids]
+    stages = {number: stage for job in jobs for number, stage in stages_run(job).items()}.values()
     counts = [(stage.inputRecords(), stage.shuffleWriteRecords(), stage.outputRecords()) for stage in stages]
     return Work(len(jobs), *map(sum, zip((0, 0, 0), *counts)))
 
