@@ -21,7 +21,7 @@ from railtally.models.dataset import Dataset
 from railtally.models.features import FEATURES
 from railtally.plans.catalog import sql_definition
 from tests.builders import STATIONS, at, day_file, register, table, trip, write_inputs
-from tests.support import AS_AT_SCALE, assert_rows, database_over, pairwise_auc, running, settings
+from tests.support import AS_AT_SCALE, assert_rows, database_over, pairwise_auc, running, settings, work_of
 
 FIRST_DAY = date(2026, 9, 1)
 OPERATOR_RISK = {"Able": -1.0, "Middling": 0.0, "Tardy": 1.2, "": 0.0, None: 0.0}
@@ -315,6 +315,13 @@ def test_a_long_history_gets_more_tasks_and_not_longer_ones(monkeypatch, folds):
     assert rows.rdd.getNumPartitions() == 5 and rows.count() == 90
 
 
+def test_only_training_trips_are_shuffled_to_deal_the_folds(spark):
+    history = table(schemas.TRIPS, HISTORY)
+    work = work_of(spark, lambda: Dataset.prepare(history, test_share=0.5, folds=True))
+    # Every trip moves once with its features, and a training trip three times for its fold.
+    assert 2.4 * len(HISTORY) < work.rows_shuffled < 2.8 * len(HISTORY)
+
+
 def test_trees_are_cut_only_on_request(dataset):
     assert classifiers.fit_forest(dataset.training, trees=1).trees[0].depth > 12
     assert classifiers.fit_forest(dataset.training, trees=1, max_depth=3).trees[0].depth == 3
