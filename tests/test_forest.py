@@ -1,7 +1,10 @@
-"""Forests that are kept as a table, on made-up trips."""
+"""Forests that fit in little memory, on made-up trips."""
+
+import re
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
@@ -21,6 +24,33 @@ def noisy_trips(spark, count):
     return spark.range(count).select("id", label, array_to_vector(F.array(*values)).alias("features"))
 
 
+@pytest.fixture
+def large_tasks(spark):
+    """The MiB of each task that Spark has so far warned of as too large to send."""
+    log4j, text = spark._jvm.org.apache.logging.log4j, spark._jvm.java.io.StringWriter()
+    appender = log4j.core.appender.WriterAppender.createAppender(None, None, text, "large_tasks", False, True)
+    scheduler = log4j.LogManager.getLogger("org.apache.spark.scheduler.DAGScheduler")
+    level = scheduler.getLevel()
+    appender.start()
+    scheduler.addAppender(appender)
+    scheduler.setLevel(log4j.Level.WARN)
+    yield lambda: [float(size) for size in re.findall(r"task binary with size ([\d.]+) MiB", text.toString())]
+    scheduler.removeAppender(appender)
+    scheduler.setLevel(level)
+
+
+def test_a_small_forest_grows_alike_without_being_copied_for_every_level(spark, large_tasks):
+    trips = noisy_trips(spark, 2000)
+    forest = classifiers.fit_forest(trips)
+    assert large_tasks() == []
+
+    late = trips.where("label = 1").count()
+    weighted = trips.withColumn("weight", F.when(F.col("label") == 1, 1000 / late).otherwise(1000 / (2000 - late)))
+    copied = RandomForestClassifier(numTrees=100, maxDepth=30, weightCol="weight", seed=42).fit(weighted)
+    assert len(large_tasks()) > 5
+    assert classifiers.predict(forest, trips).collect() == classifiers.predict(copied, trips).collect()
+
+
 def test_a_forest_of_many_trips_keeps_its_nodes_in_a_table_and_is_not_cut(spark):
     trips = noisy_trips(spark, 8000)
     forest = classifiers.fit_forest(trips.where("id < 6000"))
